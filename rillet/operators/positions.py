@@ -29,3 +29,21 @@ def with_positions(df: DataFrame, order: list[Column], pos_col: str = "pos") ->
     return (tagged.join(F.broadcast(offsets.select("_part", "_first", "_offset")), "_part")
             .withColumn(pos_col, (F.col("_rid") - F.col("_first") + F.col("_offset") + 1).cast("bigint"))
             .drop("_part", "_rid", "_first", "_offset"))
+
+
+def running_total(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
+    """``df`` plus the running sum of ``value_col`` in ``order_col`` order.
+
+    Same two-level scheme as positions: per-partition sums give each range
+    partition its starting offset, and a window inside each partition adds
+    the local running sum.
+    """
+    checkpoint_root(df.sparkSession)
+    tagged = df.orderBy(order_col).checkpoint(eager=True).withColumn("_part", F.spark_partition_id())
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (tagged.groupBy("_part").agg(F.sum(value_col).alias("_s"))
+               .withColumn("_offset", F.coalesce(F.sum("_s").over(earlier), F.lit(0))))
+    local = Window.partitionBy("_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    return (tagged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
+            .withColumn(out_col, (F.col("_offset") + F.sum(value_col).over(local)).cast("bigint"))
+            .drop("_part", "_offset"))

@@ -13,8 +13,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
+from rillet.operators.latest import latest_per_key
 from rillet.operators.mergelog import MergeLog
 
 
@@ -43,3 +46,36 @@ def stream_into_log(spark: SparkSession, stream: DataFrame, log_root: str,
     log = MergeLog(spark, log_root)
     run_available(stream, checkpoint_dir, lambda batch, batch_id: log.append(batch_id, batch))
     return log
+
+
+def run_update_aggregate(spark: SparkSession, aggregated: DataFrame, key_cols: list[str],
+                         root: str) -> tuple[DataFrame, list[dict]]:
+    """Run a streaming aggregate over everything available; return its final state.
+
+    The aggregate runs in update mode: each micro-batch emits the keys whose
+    values changed, and they are committed to a merge log under the batch
+    id. The state store (and its watermark, if any) lives in the checkpoint,
+    so a restart continues the running values instead of starting over. The
+    current value of a key is the one from its latest batch. Also returns
+    the stream's progress reports (for counts such as rows dropped as late).
+    """
+    log = MergeLog(spark, f"{root}/state")
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        log.append(batch_id, batch.withColumn("_batch_id", F.lit(batch_id).cast("bigint")))
+
+    query = (aggregated.writeStream.outputMode("update").foreachBatch(commit)
+             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    schema = T.StructType([*aggregated.schema.fields, T.StructField("_batch_id", T.LongType())])
+    final = latest_per_key(log.read(schema), key_cols, "_batch_id").drop("_batch_id")
+    return final, list(query.recentProgress)
+
+
+def rows_dropped_as_late(progress: list[dict]) -> int:
+    """Rows that stateful operators dropped because they arrived after the watermark."""
+    def field(obj, name, default):
+        return obj.get(name, default) if isinstance(obj, dict) else getattr(obj, name, default)
+
+    return sum(field(op, "numRowsDroppedByWatermark", 0) or 0
+               for report in progress for op in field(report, "stateOperators", []) or [])
