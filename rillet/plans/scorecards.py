@@ -25,8 +25,14 @@ LINE_ID = ["source", "line_no"]
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (source, line_no); repeated rows of a reloaded file are copies."""
-    return lines.select("source", "line_no", "line").dropDuplicates(LINE_ID)
+    """One row per (source, line_no); repeated rows of a reloaded file are copies.
+
+    Rows are hash-partitioned by line identity and de-duplicated with a hash
+    aggregate over the whole row (copies are identical), so there is one
+    exchange and no sort, and later per-line aggregates reuse the
+    partitioning.
+    """
+    return lines.select("source", "line_no", "line").repartition(*LINE_ID).distinct()
 
 
 def scorecard_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,28 +92,35 @@ def scorecard_value_sum_product(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def scorecard_goal_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lines whose Goals field disagrees with the sum of their player values."""
-    lines = scorecard_lines(spark, base_dir).select(
-        *LINE_ID, "line",
-        first_value_of_key("Game").alias("game"),
-        first_value_of_key("Goals").alias("goals"))
-    sums = (counted_tokens(lines).groupBy(*LINE_ID)
-            .agg(F.sum("value").cast("bigint").alias("player_sum")))
-    return (lines.where(F.col("goals").isNotNull())
-            .join(sums, LINE_ID, "left")
-            .select(*LINE_ID, "game", "goals",
-                    F.coalesce(F.col("player_sum"), F.lit(0).cast("bigint")).alias("player_sum"))
+    """Lines whose Goals field disagrees with the sum of their player values.
+
+    Game and Goals are read from the raw line and carried through the
+    unpivot as grouping keys, so the per-line sum needs neither a second scan
+    nor a join, and reuses the partitioning of the de-duplication.
+    """
+    lines = (scorecard_lines(spark, base_dir)
+             .select(*LINE_ID, "line", first_value_of_key("Game").alias("game"),
+                     first_value_of_key("Goals").alias("goals"))
+             .where(F.col("goals").isNotNull()))
+    counted = F.when(F.col("status") == STATUS_COUNTED, F.col("value"))
+    return (explode_pieces(lines, [*LINE_ID, "game", "goals"])
+            .groupBy(*LINE_ID, "game", "goals")
+            .agg(F.coalesce(F.sum(counted), F.lit(0)).cast("bigint").alias("player_sum"))
             .where(F.col("goals") != F.col("player_sum")))
 
 
 def scorecard_player_games(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Number of distinct games in which each player key has a counted piece."""
+    """Number of distinct games in which each player key has a counted piece.
+
+    The line's game travels with its pieces; (key, game) pairs are reduced
+    map-side before the exchange, so a player on many lines costs one row
+    per game and task.
+    """
     lines = (scorecard_lines(spark, base_dir)
              .withColumn("game", first_value_of_key("Game"))
              .where(F.col("game").isNotNull()))
-    tokens = pieces(lines.select(*LINE_ID, "line")).where(F.col("status") == STATUS_COUNTED)
-    keyed = tokens.join(lines.select(*LINE_ID, "game"), LINE_ID)
-    return (keyed.select("key", "game").distinct()
+    tokens = explode_pieces(lines, [*LINE_ID, "game"]).where(F.col("status") == STATUS_COUNTED)
+    return (tokens.select("key", "game").distinct()
             .groupBy("key").agg(F.count(F.lit(1)).alias("games")))
 
 

@@ -30,7 +30,9 @@ FEATURES = ["doors_code", "body_code", "hp", "rpm", "mpg_city"]
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    return lines.select("file_name", "line_no", "line").dropDuplicates(LINE_ID)
+    """One row per (file_name, line_no): one exchange by line identity and a
+    hash de-duplication of the identical copies."""
+    return lines.select("file_name", "line_no", "line").repartition(*LINE_ID).distinct()
 
 
 def vehicle_lines(spark: SparkSession, base_dir: str) -> DataFrame:
