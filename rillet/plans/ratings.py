@@ -22,8 +22,9 @@ from rillet.learn.evaluation import root_mean_squared_error
 from rillet.operators.latest import latest_per_key
 from rillet.operators.mergelog import MergeLog
 from rillet.operators.positions import with_positions
+from rillet.learn.store import model_root, save_committed, stored_model
 from rillet.session import work_dir
-from rillet.sources.tables import read_table
+from rillet.sources.tables import read_table, table_path
 from rillet.streaming.feeds import file_stream, stream_into_log
 
 PAIR = ["user_id", "item_id"]
@@ -195,9 +196,22 @@ def fit_factors(spark: SparkSession, base_dir: str) -> ALSModel:
     return als.fit(factor_input(spark, base_dir))
 
 
+def factor_model_root(spark: SparkSession, base_dir: str) -> str:
+    return model_root(spark, "rating-factors", [table_path(base_dir, "ratings")])
+
+
+def stored_factors(spark: SparkSession, base_dir: str) -> ALSModel:
+    """The stored factor model for these ratings, fitted and stored if absent."""
+    model, _ = stored_model(spark, "rating-factors", [table_path(base_dir, "ratings")],
+                            lambda: fit_factors(spark, base_dir), ALSModel.load)
+    return model
+
+
 def title_rating_factors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rank-10 user factors of the rating matrix."""
-    return fit_factors(spark, base_dir).userFactors.select(
+    """Rank-10 user factors of the rating matrix; the fitted model is stored."""
+    model = fit_factors(spark, base_dir)
+    save_committed(spark, model, factor_model_root(spark, base_dir))
+    return model.userFactors.select(
         F.col("id").cast("bigint").alias("user_id"), F.col("features").cast("array<float>").alias("features"))
 
 
@@ -219,7 +233,7 @@ def title_rating_predictions(spark: SparkSession, base_dir: str, n: int = PROBE_
     The ``n`` title ids are a bounded summary brought to the driver and
     exploded per user as literals, so no join of users with titles is needed.
     """
-    model = fit_factors(spark, base_dir)
+    model = stored_factors(spark, base_dir)
     top_ids = [r["item_id"] for r in most_rated(spark, base_dir, n).select("item_id").collect()]
     catalogue = titles(spark, base_dir).select("item_id")
     known_pairs = pairs(spark, base_dir).join(catalogue, "item_id", "left_semi")

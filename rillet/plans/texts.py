@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from rillet.functions.sampling import is_held_out
 from rillet.learn.evaluation import accuracy, confusion_matrix
 from rillet.operators.udf import map_text
-from rillet.session import work_dir
-from rillet.sources.tables import read_table
+from rillet.learn.store import model_root, save_committed, stored_model
+from rillet.sources.tables import read_table, table_path
 
 # Separators of word tokens: space, tab, newline, carriage return.
 WORD_GAPS = r"[ \t\n\r]+"
@@ -167,8 +167,10 @@ def fit_spam_filter(spark: SparkSession, base_dir: str) -> TextModelResult:
 
 
 def sms_spam_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Held-out predictions of the SMS spam filter."""
-    return fit_spam_filter(spark, base_dir).predictions
+    """Held-out predictions of the SMS spam filter; the fitted pipeline is stored."""
+    result = fit_spam_filter(spark, base_dir)
+    save_committed(spark, result.model, spam_model_root(spark, base_dir))
+    return result.predictions
 
 
 def spam_filter_job(spark: SparkSession, base_dir: str, model_path: str) -> dict:
@@ -186,11 +188,20 @@ def score_sms(spark: SparkSession, base_dir: str, model_path: str) -> DataFrame:
     return model.transform(messages).select("msg_id", "prediction")
 
 
+def spam_model_root(spark: SparkSession, base_dir: str) -> str:
+    return model_root(spark, "spam-filter", [table_path(base_dir, "sms_messages")])
+
+
+def stored_spam_model(spark: SparkSession, base_dir: str) -> str:
+    """Path of the stored spam model for these messages, fitted if absent."""
+    _, path = stored_model(spark, "spam-filter", [table_path(base_dir, "sms_messages")],
+                           lambda: fit_spam_filter(spark, base_dir).model, PipelineModel.load)
+    return path
+
+
 def sms_score_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train and store the spam model, then score all messages with the stored copy."""
-    path = work_dir(spark, "spam-model")
-    fit_spam_filter(spark, base_dir).model.write().save(path)
-    return score_sms(spark, base_dir, path)
+    """Score all messages with the stored spam model (fitted and stored first if absent)."""
+    return score_sms(spark, base_dir, stored_spam_model(spark, base_dir))
 
 
 # --- character-level sentiment model ----------------------------------------------
@@ -228,17 +239,21 @@ def sentiment_model_job(spark: SparkSession, base_dir: str, model_path: str) ->
             "confusion": [tuple(r) for r in confusion_matrix(result.predictions).collect()]}
 
 
+def sentiment_model_root(spark: SparkSession, base_dir: str) -> str:
+    return model_root(spark, "sentiment", [table_path(base_dir, "opinion_posts")])
+
+
 def sentiment_model_train(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train the sentiment model, store it, and return its held-out predictions."""
     result = fit_sentiment_model(spark, base_dir)
-    result.model.write().save(work_dir(spark, "sentiment-model"))
+    save_committed(spark, result.model, sentiment_model_root(spark, base_dir))
     return result.predictions
 
 
 def trained_sentiment_model(spark: SparkSession, base_dir: str) -> str:
-    """Fit and store the sentiment model; return where it is stored."""
-    path = work_dir(spark, "sentiment-model")
-    fit_sentiment_model(spark, base_dir).model.write().save(path)
+    """Path of the stored sentiment model for these posts, fitted if absent."""
+    _, path = stored_model(spark, "sentiment", [table_path(base_dir, "opinion_posts")],
+                           lambda: fit_sentiment_model(spark, base_dir).model, PipelineModel.load)
     return path
 
 
