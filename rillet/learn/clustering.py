@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_REFINE_STEPS = 100
+FIT_TOLERANCE = 0.0
 CENTRE_TOLERANCE = 1e-12
 
 
@@ -44,7 +45,7 @@ def kmeans_assign(df: DataFrame, id_cols: list[str], cols: list[str], k: int = 3
               .repartition(parts, *id_cols).sortWithinPartitions(*id_cols)).persist()
     try:
         vectors = VectorAssembler(inputCols=cols, outputCol="_features").transform(points)
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features",
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=FIT_TOLERANCE, featuresCol="_features",
                        initMode="k-means||").fit(vectors)
         centres = [[float(v) for v in c] for c in model.clusterCenters()]
         for _ in range(MAX_REFINE_STEPS):

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.sampling import is_held_out
 from rillet.learn.evaluation import accuracy, confusion_matrix
+from rillet.learn.pipelines import fit_cached
 from rillet.operators.udf import map_text
 from rillet.learn.store import model_root, save_committed, stored_model
 from rillet.sources.tables import read_table, table_path
@@ -161,7 +162,7 @@ def spam_pipeline(num_features: int = WORD_FEATURES) -> Pipeline:
 
 def fit_spam_filter(spark: SparkSession, base_dir: str) -> TextModelResult:
     rows = labelled_sms(spark, base_dir)
-    model = spam_pipeline().fit(rows.where(~F.col("_test")))
+    model = fit_cached(spam_pipeline(), rows.where(~F.col("_test")))
     predictions = model.transform(rows.where(F.col("_test"))).select("msg_id", "label", "prediction")
     return TextModelResult(model, predictions)
 
@@ -226,7 +227,7 @@ def sentiment_pipeline(num_features: int = CHAR_FEATURES) -> Pipeline:
 
 def fit_sentiment_model(spark: SparkSession, base_dir: str) -> TextModelResult:
     rows = labelled_posts(spark, base_dir)
-    model = sentiment_pipeline().fit(rows.where(~F.col("_test")))
+    model = fit_cached(sentiment_pipeline(), rows.where(~F.col("_test")))
     predictions = model.transform(rows.where(F.col("_test"))).select("post_id", "label", "prediction")
     return TextModelResult(model, predictions)
 

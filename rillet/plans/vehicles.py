@@ -17,6 +17,7 @@ from rillet.functions.csvline import CSV_FIELD_PATTERN, quote_csv_field, split_c
 from rillet.functions.numbers import digits_int, digits_or_zero, floor_div
 from rillet.learn.clustering import kmeans_assign
 from rillet.operators.stats import column_stats, mean_and_sd, standardize
+from rillet.session import checkpoint_root
 from rillet.sources.tables import read_table
 
 # The header line of a listings export, and the names of its twelve fields.
@@ -184,7 +185,14 @@ def vehicle_feature_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def standardized_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict]:
-    rows = feature_rows(listings(spark, base_dir))
+    """Standardised feature rows and the (mean, sd) summary used.
+
+    The five-column feature table is checkpointed once to the shared
+    checkpoint folder, so the raw lines are parsed a single time although
+    the summary, the scaling and any clustering read the rows again.
+    """
+    checkpoint_root(spark)
+    rows = feature_rows(listings(spark, base_dir)).checkpoint(eager=True)
     summary = mean_and_sd(rows, FEATURES)
     return standardize(rows, FEATURES, summary=summary), summary
 
