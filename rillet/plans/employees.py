@@ -31,6 +31,15 @@ FEED_SCHEMA = T.StructType([
 ])
 
 
+def read_feed_json(spark: SparkSession, path: str) -> DataFrame:
+    """Read feed records from JSON lines with the feed's explicit schema.
+
+    Numbers stay text, as the feed sends them (quoted); they are typed by
+    the jobs that need them, so one odd value never fails the read.
+    """
+    return spark.read.schema(FEED_SCHEMA).json(path)
+
+
 def employee_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "employees").select(*COLUMNS)
 
@@ -126,6 +135,14 @@ def validate_feed(feed: DataFrame, depts: DataFrame) -> DataFrame:
                          plain_decimal("salary").alias("salary_num"), problems.alias("problems"))
 
 
+def employee_valid_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed versions that pass every check, with typed age and salary."""
+    return (validate_feed(employee_feed(spark, base_dir), departments(spark, base_dir))
+            .where(F.size("problems") == 0)
+            .select("emp_id", "name", "gender", F.trim("deptid").alias("deptid"),
+                    F.col("age_num").alias("age"), F.col("salary_num").alias("salary"), "updated_at"))
+
+
 def employee_feed_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per distinct (emp_id, updated_at): typed age and salary and problem codes."""
     return validate_feed(employee_feed(spark, base_dir), departments(spark, base_dir)) \
@@ -211,6 +228,19 @@ FROM cur c JOIN departments d ON trim(c.deptid, ' ') = d.dept_id
 
 EMPLOYEE_SNAPSHOT_SQL = _CURRENT_SQL + "SELECT * FROM cur"
 
+EMPLOYEE_VALID_RECORDS_SQL = """
+WITH v AS (SELECT DISTINCT ON (emp_id, updated_at) * FROM employees),
+num AS (
+  SELECT v.*, trim(v.deptid, ' ') AS d,
+    CASE WHEN regexp_full_match(trim(age, ' '), '[0-9]+(\\.[0-9]+)?') THEN CAST(trim(age, ' ') AS DOUBLE) END AS age_num,
+    CASE WHEN regexp_full_match(trim(salary, ' '), '[0-9]+(\\.[0-9]+)?') THEN CAST(trim(salary, ' ') AS DOUBLE) END AS salary_num
+  FROM v
+)
+SELECT emp_id, name, gender, d AS deptid, age_num AS age, salary_num AS salary, updated_at
+FROM num JOIN departments ON num.d = departments.dept_id
+WHERE age_num IS NOT NULL AND salary_num IS NOT NULL AND gender IN ('male', 'female')
+"""
+
 EMPLOYEE_FEED_VALIDATE_SQL = """
 WITH v AS (SELECT DISTINCT ON (emp_id, updated_at) * FROM employees),
 num AS (

@@ -191,8 +191,10 @@ def factor_input(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fit_factors(spark: SparkSession, base_dir: str) -> ALSModel:
     """Explicit-feedback ALS (rank 10, 5 iterations, regularisation 0.1) on pair ratings."""
+    blocks = max(spark.sparkContext.defaultParallelism, 1)
     als = ALS(rank=ALS_RANK, maxIter=ALS_ITERATIONS, regParam=ALS_REG, userCol="user", itemCol="item",
-              ratingCol="rating", implicitPrefs=False, seed=ALS_SEED, coldStartStrategy="nan")
+              ratingCol="rating", implicitPrefs=False, seed=ALS_SEED, coldStartStrategy="nan",
+              numUserBlocks=blocks, numItemBlocks=blocks)
     return als.fit(factor_input(spark, base_dir))
 
 
@@ -227,6 +229,14 @@ def factors_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     return {"rmse": rmse, "out_dir": out_dir}
 
 
+def ratings_factor_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit error of the stored rank-10 factors: pairs and root mean square error."""
+    model = stored_factors(spark, base_dir)
+    scored = model.transform(factor_input(spark, base_dir))
+    return scored.agg(F.count(F.lit(1)).alias("pairs"),
+                      F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2)).alias("rmse"))
+
+
 def title_rating_predictions(spark: SparkSession, base_dir: str, n: int = PROBE_TITLES) -> DataFrame:
     """Predicted rating of every rating user for each of the ``n`` most rated titles.
 

@@ -9,7 +9,7 @@ twelve fields, or it is set aside with its field count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,7 @@ from rillet.functions.numbers import digits_int, digits_or_zero, floor_div
 from rillet.learn.clustering import kmeans_assign
 from rillet.operators.stats import column_stats, mean_and_sd, standardize
 from rillet.session import checkpoint_root
+from rillet.sources.lines import read_numbered_lines
 from rillet.sources.tables import read_table
 
 # The header line of a listings export, and the names of its twelve fields.
@@ -256,6 +257,40 @@ def _unquote(field: str) -> str:
     return inner.replace('""', '"')
 
 
+def listings_job(spark: SparkSession, lines_folder: str, listings_path: str, rejects_path: str,
+                 terms: tuple[str, ...] = ("sedan", "hatchback")) -> dict[str, int]:
+    """Parse a folder of dealer CSV files into a typed listings table.
+
+    Reads the files as numbered text lines (schema: file_name, line_no,
+    line), drops every header line and blank line, writes accepted lines
+    as typed listings and lines without twelve fields to a quarantine table
+    with their field count. Lines mentioning each term are counted by
+    ``observe`` during the same pass that writes the listings, like counters
+    kept beside a parse. Returns the counters.
+    """
+    lines = distinct_lines(read_numbered_lines(spark, lines_folder, source_col="file_name")).persist()
+    try:
+        counters = Observation("term_counts")
+        observed = lines.observe(counters, *[F.count_if(F.contains(F.col("line"), F.lit(t))).alias(t)
+                                             for t in terms])
+        parse_listings(observed).write.mode("errorifexists").parquet(listings_path)
+        rejected_lines(lines).write.mode("errorifexists").parquet(rejects_path)
+        return {t: int(counters.get[t]) for t in terms}
+    finally:
+        lines.unpersist()
+
+
+def vehicle_rejected_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine: data lines without twelve CSV fields, with their field count."""
+    return rejected_lines(vehicle_lines(spark, base_dir))
+
+
+def vehicle_cluster_centres(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three k-means centres in original units, one row per cluster."""
+    _, centres = vehicle_clusters(spark, base_dir)
+    return centres
+
+
 def vehicle_field_pairs_udtf(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per named field of each accepted line, via a flat-map function."""
     return field_pairs(vehicle_lines(spark, base_dir))
@@ -294,6 +329,10 @@ VEHICLE_HIGH_HP_SQL = _SPLIT_SQL + "SELECT * FROM parsed WHERE hp > 200"
 
 VEHICLE_DISTINCT_MAKES_SQL = _SPLIT_SQL + "SELECT DISTINCT make FROM parsed"
 
+VEHICLE_REJECTED_LINES_SQL = _SPLIT_SQL + """
+SELECT file_name, line_no, CAST(len(fields) AS INTEGER) AS field_count, line FROM data WHERE len(fields) <> 12
+"""
+
 VEHICLE_HP_BY_MAKE_SQL = _SPLIT_SQL + """
 SELECT make, CAST(sum(hp) AS BIGINT) AS hp_sum, count(*) AS listings, sum(hp) / count(*) AS hp_mean,
        CAST(floor(sum(hp) / count(*)) AS BIGINT) AS hp_mean_floor

@@ -80,3 +80,22 @@ def test_validate_job_writes_both_tables(spark, small_dir, scratch):
     total = e.employee_feed_validate(spark, small_dir).count()
     assert spark.read.parquet(valid).count() + spark.read.parquet(bad).count() == total
     assert spark.read.parquet(bad).where(F.size("problems") == 0).count() == 0
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_valid_records_match_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same_rows(e.employee_valid_records(spark, base), e.EMPLOYEE_VALID_RECORDS_SQL, base,
+                     ["employees", "departments"])
+
+
+def test_read_feed_json_keeps_text(spark, scratch):
+    path = os.path.join(scratch, "feed.json")
+    with open(path, "w") as fh:
+        # Made-up feed records for the test.
+        fh.write('{"emp_id": 7, "name": "A", "gender": "male", "deptid": "100", "age": "40", '
+                 '"salary": "4,500", "updated_at": "2026-01-01T00:00:00Z"}\n')
+        fh.write('{"emp_id": 8, "name": "B", "age": "n/a", "updated_at": "2026-01-02T00:00:00Z"}\n')
+    rows = {r.emp_id: r for r in e.read_feed_json(spark, path).collect()}
+    assert rows[7].salary == "4,500" and rows[8].age == "n/a" and rows[8].deptid is None
+    assert rows[7].updated_at == datetime(2026, 1, 1)

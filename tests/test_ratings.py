@@ -117,3 +117,8 @@ def test_replay_equals_batch_whatever_the_slicing(spark, scratch, small_dir):
     two = r.replay_title_totals(spark, src, os.path.join(scratch, "b"), files_per_batch=3)
     want = duck_rows(r.RATINGS_STREAM_REPLAY_SQL, small_dir, ["ratings"])
     assert normalised(one.collect()) == normalised(want) == normalised(two.collect())
+
+
+def test_factor_fit_report(spark, small_dir):
+    row = r.ratings_factor_fit(spark, small_dir).first()
+    assert row.pairs == r.pairs(spark, small_dir).count() and row.rmse <= 2.0

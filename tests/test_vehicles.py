@@ -87,3 +87,34 @@ def test_kmeans_independent_of_row_order(spark):
     two, _ = kmeans_assign(df.orderBy(F.rand(5)).repartition(3), ["id"], ["a", "b"], k=3)
     groups = lambda d: sorted(sorted(r.ids) for r in d.groupBy("cluster").agg(F.collect_list("id").alias("ids")).collect())
     assert groups(one) == groups(two)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_rejected_lines_match_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same_rows(v.vehicle_rejected_lines(spark, base), v.VEHICLE_REJECTED_LINES_SQL, base, ["vehicle_lines"])
+
+
+def test_cluster_centres_are_assignment_means(spark, small_dir):
+    assigned, centres = v.vehicle_clusters(spark, small_dir)
+    rows = v.feature_rows(v.listings(spark, small_dir)).join(assigned, v.LINE_ID)
+    means = {r["cluster"]: r for r in rows.groupBy("cluster").agg(
+        *[F.avg(c).alias(c) for c in v.FEATURES]).collect()}
+    for c in centres.collect():
+        for f in v.FEATURES:
+            assert c[f] == pytest.approx(means[c["cluster"]][f], rel=1e-9, abs=1e-9)
+
+
+def test_listings_job_from_files(spark, scratch):
+    import os
+    folder = os.path.join(scratch, "exports", "dealer-1")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write(v.HEADER + "\n" + '"ostrava, works",gas,std,two,sedan,fwd,four,95,5000,31,38,9000\n'
+                 + "\n" + v.HEADER + "\n" + "x,hatchback\n" + "velora,gas,std,four,hatchback,rwd,six,99,1,2,3,4\n")
+    out, rej = os.path.join(scratch, "listings"), os.path.join(scratch, "rejects")
+    counters = v.listings_job(spark, os.path.join(scratch, "exports"), out, rej)
+    assert counters == {"sedan": 1, "hatchback": 2}
+    got = sorted((r.file_name, r.line_no, r.make) for r in spark.read.parquet(out).collect())
+    assert got == [("dealer-1/a.csv", 2, "ostrava, works"), ("dealer-1/a.csv", 6, "velora")]
+    assert [(r.line_no, r.field_count) for r in spark.read.parquet(rej).collect()] == [(5, 2)]
