@@ -19,7 +19,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 BATCH_PREFIX = "batch="
+SNAPSHOT_PREFIX = "snapshot="
 SUCCESS_MARKER = "_SUCCESS"
+COVERED_FILE = "_covered"
 
 
 class MergeLog:
@@ -67,9 +69,49 @@ class MergeLog:
         batch.write.mode("errorifexists").parquet(attempt)
         return True
 
-    def read(self, schema) -> DataFrame:
-        """Every committed batch, unioned (empty with ``schema`` when none)."""
-        paths = sorted(self.committed().values())
+    def _snapshot(self) -> tuple[str, set[str]] | None:
+        """Newest complete snapshot: (path, covered batch ids)."""
+        root = self._Path(self.root)
+        if not self._fs.exists(root):
+            return None
+        names = sorted(s.getPath().getName() for s in self._fs.listStatus(root)
+                       if s.isDirectory() and s.getPath().getName().startswith(SNAPSHOT_PREFIX))
+        for name in reversed(names):
+            path = self._Path(self.root + "/" + name)
+            covered = self._Path(path, COVERED_FILE)
+            if self._fs.exists(self._Path(path, SUCCESS_MARKER)) and self._fs.exists(covered):
+                stream = self._fs.open(covered)
+                try:
+                    text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(
+                        stream, "UTF-8")
+                finally:
+                    stream.close()
+                return f"{self.root}/{name}", {b for b in text.split("\n") if b}
+        return None
+
+    def _read(self, schema, snapshot, committed: dict[str, str]) -> DataFrame:
+        covered = snapshot[1] if snapshot else set()
+        paths = sorted(p for b, p in committed.items() if b not in covered)
+        if snapshot:
+            paths.insert(0, snapshot[0])
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+    def read(self, schema) -> DataFrame:
+        """The newest snapshot (if any) and every committed batch it does not cover."""
+        return self._read(schema, self._snapshot(), self.committed())
+
+    def compact(self, schema, merge) -> str:
+        """Write ``merge(read(schema))`` as a new snapshot covering exactly the
+        batches it read; return its path. Nothing is deleted."""
+        snapshot, committed = self._snapshot(), self.committed()
+        covered = (set(snapshot[1]) if snapshot else set()) | set(committed)
+        path = f"{self.root}/{SNAPSHOT_PREFIX}{len(covered):012d}-{uuid.uuid4().hex[:8]}"
+        merge(self._read(schema, snapshot, committed)).write.mode("errorifexists").parquet(path)
+        out = self._fs.create(self._Path(self._Path(path), COVERED_FILE), False)
+        try:
+            out.write(bytearray("\n".join(sorted(covered)).encode("utf-8")))
+        finally:
+            out.close()
+        return path

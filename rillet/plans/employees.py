@@ -170,6 +170,11 @@ def snapshot(log: MergeLog, schema) -> DataFrame:
     return current_records(log.read(schema))
 
 
+def compact_snapshot(log: MergeLog) -> str:
+    """Fold every committed feed batch into a new snapshot of current records."""
+    return log.compact(FEED_SCHEMA, current_records)
+
+
 def merge_feed(spark: SparkSession, feed_dir: str, log_root: str, checkpoint_dir: str,
                glob: str | None = None, files_per_batch: int = 1) -> MergeLog:
     """Stream feed files into the snapshot's merge log, a bounded batch at a time."""

@@ -25,7 +25,7 @@ from rillet.operators.positions import with_positions
 from rillet.learn.store import model_root, save_committed, stored_model
 from rillet.session import work_dir
 from rillet.sources.tables import read_table, table_path
-from rillet.streaming.feeds import file_stream, stream_into_log
+from rillet.streaming.feeds import file_stream, run_available
 
 PAIR = ["user_id", "item_id"]
 RATINGS_SCHEMA = T.StructType([
@@ -262,20 +262,52 @@ def title_rating_predictions(spark: SparkSession, base_dir: str, n: int = PROBE_
 
 # --- merging rating batches ----------------------------------------------------------
 
+STATE_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()),
+    T.StructField("rated_at", T.TimestampType()), T.StructField("rating_sum", T.DoubleType()),
+    T.StructField("rating_rows", T.LongType()),
+])
+
+
+def merge_states(states: DataFrame) -> DataFrame:
+    """Combine pair states: sums and counts at equal times add, the latest time wins.
+
+    Associative and commutative, so batches and snapshots merge in any order
+    and grouping.
+    """
+    per_time = (states.repartition(*PAIR).groupBy(*PAIR, "rated_at")
+                .agg(F.sum("rating_sum").alias("rating_sum"),
+                     F.sum("rating_rows").cast("bigint").alias("rating_rows")))
+    return latest_per_key(per_time, PAIR, "rated_at").select(*STATE_SCHEMA.fieldNames())
+
+
+def state_ratings(states: DataFrame) -> DataFrame:
+    return states.select(*PAIR, (F.col("rating_sum") / F.col("rating_rows")).alias("rating"), "rated_at")
+
+
 def merged_pairs(log: MergeLog) -> DataFrame:
-    """The current-ratings table over every committed batch."""
-    return pair_ratings(log.read(RATINGS_SCHEMA))
+    """The current-ratings table over the newest snapshot and later batches."""
+    return state_ratings(merge_states(log.read(STATE_SCHEMA)))
+
+
+def compact_ratings(log: MergeLog) -> str:
+    """Fold every committed batch into a new snapshot of pair states."""
+    return log.compact(STATE_SCHEMA, merge_states)
 
 
 def merge_rating_files(spark: SparkSession, source_dir: str, log_root: str, checkpoint_dir: str,
                        glob: str | None = None, files_per_batch: int = 1) -> MergeLog:
     """Stream rating files into the current-ratings merge log, a bounded batch at a time.
 
-    Only usable rows are kept; each batch is committed once under its id.
+    Each micro-batch is reduced to pair states (latest time, rating sum and
+    row count there) before it is committed once under its batch id.
     """
     stream = usable(file_stream(spark, source_dir, RATINGS_SCHEMA, glob=glob,
                                 max_files_per_trigger=files_per_batch))
-    return stream_into_log(spark, stream, log_root, checkpoint_dir)
+    log = MergeLog(spark, log_root)
+    run_available(stream, checkpoint_dir,
+                  lambda batch, batch_id: log.append(batch_id, pair_state(batch).select(*STATE_SCHEMA.fieldNames())))
+    return log
 
 
 def ratings_upsert_merge(spark: SparkSession, base_dir: str) -> DataFrame:

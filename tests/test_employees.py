@@ -72,6 +72,8 @@ def test_snapshot_laws(spark, scratch):
     log = e.merge_feed(spark, feed_dir + "/*", f"{root}/log", f"{root}/ckpt")
     names = sorted((r["emp_id"], r["name"]) for r in e.snapshot(log, e.FEED_SCHEMA).collect())
     assert names == [(1, "new"), (2, "newer")] and len(log.committed()) == 4
+    e.compact_snapshot(log)
+    assert sorted((r["emp_id"], r["name"]) for r in e.snapshot(log, e.FEED_SCHEMA).collect()) == names
 
 
 def test_validate_job_writes_both_tables(spark, small_dir, scratch):

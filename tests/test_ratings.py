@@ -108,6 +108,14 @@ def test_merge_laws(spark, scratch):
     assert log.append(1, spark.createDataFrame([(1, 10, 1.0, T2)], r.RATINGS_SCHEMA)) is False
     log = r.merge_rating_files(spark, src + "/*", f"{root}/log", f"{root}/ckpt")
     assert sorted((x.user_id, x.item_id, x.rating) for x in r.merged_pairs(log).collect()) == got
+    # Compaction keeps the result; batches after the snapshot still merge in.
+    r.compact_ratings(log)
+    assert sorted((x.user_id, x.item_id, x.rating) for x in r.merged_pairs(log).collect()) == got
+    spark.createDataFrame([(1, 10, 2.0, T2), (3, 11, 4.0, T1)], r.RATINGS_SCHEMA).coalesce(1) \
+        .write.parquet(os.path.join(src, "b9"))
+    log = r.merge_rating_files(spark, src + "/*", f"{root}/log", f"{root}/ckpt")
+    assert sorted((x.user_id, x.item_id, x.rating) for x in r.merged_pairs(log).collect()) == \
+        [(1, 10, 14.0 / 3), (2, 10, 3.0), (3, 11, 4.0)]
 
 
 def test_replay_equals_batch_whatever_the_slicing(spark, scratch, small_dir):
