@@ -1,6 +1,8 @@
 """k-means clustering whose result is a fixed point of the assignment.
 
-``pyspark.ml.clustering.KMeans`` gives the starting centres. The rows are
+``pyspark.ml.clustering.KMeans`` gives the starting centres. A cluster
+that loses all its points is reseeded with the point farthest from its own
+centre, so with at least k distinct points no cluster ends empty. The rows are
 first hash-partitioned and sorted by their id, so the partition contents, and
 with a fixed seed the fitted model, do not depend on input file order. A
 short refinement then alternates assignment (a native expression over the k
@@ -33,6 +35,17 @@ def _centre_rows(df: DataFrame, cols: list[str]) -> dict[int, list[float]]:
     return {r["cluster"]: [r[c] for c in cols] for r in rows}
 
 
+def _farthest_point(labelled: DataFrame, id_cols: list[str], cols: list[str],
+                    centres: list[list[float]]) -> list[float] | None:
+    """The point farthest from its own centre (ties by id): a deterministic
+    seed for a cluster that lost all its points. A distributed top-1."""
+    own = sum(((F.col(c) - F.element_at(F.array(*[F.lit(float(ctr[j])) for ctr in centres]),
+                                        F.col("cluster") + 1)) ** 2 for j, c in enumerate(cols)),
+              F.lit(0.0))
+    row = (labelled.withColumn("_d", own).orderBy(F.desc("_d"), *id_cols).select(*cols).first())
+    return None if row is None else [float(row[c]) for c in cols]
+
+
 def kmeans_assign(df: DataFrame, id_cols: list[str], cols: list[str], k: int = 3,
                   seed: int = 1, max_iter: int = 50) -> tuple[DataFrame, DataFrame]:
     """Cluster rows on ``cols``; return (id_cols + cluster, centres).
@@ -49,8 +62,14 @@ def kmeans_assign(df: DataFrame, id_cols: list[str], cols: list[str], k: int = 3
                        initMode="k-means||").fit(vectors)
         centres = [[float(v) for v in c] for c in model.clusterCenters()]
         for _ in range(MAX_REFINE_STEPS):
-            means = _centre_rows(points.withColumn("cluster", nearest_centre(cols, centres)), cols)
+            labelled = points.withColumn("cluster", nearest_centre(cols, centres))
+            means = _centre_rows(labelled, cols)
             updated = [means.get(i, centre) for i, centre in enumerate(centres)]
+            for empty in [i for i in range(len(centres)) if i not in means]:
+                seed_point = _farthest_point(labelled, id_cols, cols, updated)
+                if seed_point is None or seed_point in updated:
+                    break
+                updated[empty] = seed_point
             shift = max(max(abs(a - b) for a, b in zip(old, new))
                         for old, new in zip(centres, updated))
             centres = updated

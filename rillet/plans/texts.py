@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
+from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, RegexTokenizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -214,12 +214,17 @@ def labelled_posts(spark: SparkSession, base_dir: str) -> DataFrame:
             .withColumn("_test", is_held_out("post_id", TEST_PERCENT, SPLIT_SEED)))
 
 
-def sentiment_pipeline(num_features: int = CHAR_FEATURES) -> Pipeline:
-    """Code-point counts, IDF (terms in fewer than two texts weigh 0), naive Bayes."""
+def sentiment_pipeline(max_chars: int = CHAR_FEATURES) -> Pipeline:
+    """Code-point counts, IDF (terms in fewer than two texts weigh 0), naive Bayes.
+
+    Characters form a small, bounded alphabet, so each code point gets its
+    own feature (a fitted vocabulary) rather than a hashed bucket shared with
+    others; characters never seen in training carry no weight.
+    """
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="chars", pattern=CHAR_PATTERN, gaps=False,
                        toLowercase=False, minTokenLength=1),
-        HashingTF(inputCol="chars", outputCol="tf", numFeatures=num_features),
+        CountVectorizer(inputCol="chars", outputCol="tf", vocabSize=max_chars, minDF=1.0),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
         NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial"),
     ])

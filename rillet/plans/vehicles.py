@@ -110,6 +110,13 @@ def vehicle_cleanse_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return split.select(*LINE_ID, F.array_join(F.transform(cleansed, quote_csv_field), ",").alias("line"))
 
 
+def cleanse_export_job(spark: SparkSession, base_dir: str, path: str) -> None:
+    """Write the cleansed lines as text files, in (file_name, line_no) order
+    across the part files."""
+    (vehicle_cleanse_export(spark, base_dir).orderBy(*LINE_ID).select("line")
+     .write.mode("errorifexists").text(path))
+
+
 def vehicle_hp_by_make(spark: SparkSession, base_dir: str) -> DataFrame:
     """Horsepower sum, count, mean and floored mean per make."""
     return (listings(spark, base_dir).where(F.col("hp").isNotNull())

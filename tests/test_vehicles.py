@@ -118,3 +118,20 @@ def test_listings_job_from_files(spark, scratch):
     got = sorted((r.file_name, r.line_no, r.make) for r in spark.read.parquet(out).collect())
     assert got == [("dealer-1/a.csv", 2, "ostrava, works"), ("dealer-1/a.csv", 6, "velora")]
     assert [(r.line_no, r.field_count) for r in spark.read.parquet(rej).collect()] == [(5, 2)]
+
+
+def test_cleanse_export_job_writes_ordered_text(spark, small_dir, scratch):
+    import os
+    path = os.path.join(scratch, "cleansed")
+    v.cleanse_export_job(spark, small_dir, path)
+    written = [r.value for r in spark.read.text(path).collect()]
+    want = [r.line for r in v.vehicle_cleanse_export(spark, small_dir).orderBy(*v.LINE_ID).collect()]
+    assert sorted(written) == sorted(want)
+
+
+def test_kmeans_keeps_clusters_non_empty(spark):
+    # Far outliers plus a dense blob: a poor start can empty a cluster.
+    pts = [(i, 0.0 + (i % 5) * 1e-3, 0.0) for i in range(100)] + [(1000, 50.0, 50.0), (1001, -50.0, 50.0)]
+    df = spark.createDataFrame(pts, "id long, a double, b double")
+    assigned, centres = kmeans_assign(df, ["id"], ["a", "b"], k=3)
+    assert assigned.select("cluster").distinct().count() == 3
