@@ -25,7 +25,7 @@ from rillet.operators.positions import with_positions
 from rillet.learn.store import model_root, save_committed, stored_model
 from rillet.session import work_dir
 from rillet.sources.tables import read_table, table_path
-from rillet.streaming.feeds import file_stream, run_available
+from rillet.streaming.feeds import file_stream, run_available, run_update_aggregate
 
 PAIR = ["user_id", "item_id"]
 RATINGS_SCHEMA = T.StructType([
@@ -333,18 +333,9 @@ def replay_title_totals(spark: SparkSession, source_dir: str, root: str, glob: s
                          max_files_per_trigger=files_per_batch)
     totals = (stream.where(F.col("rating").isNotNull()).groupBy("item_id")
               .agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum")))
-    log = MergeLog(spark, f"{root}/totals")
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch_id, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-
-    query = (totals.writeStream.outputMode("update").foreachBatch(commit)
-             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    schema = "item_id bigint, ratings bigint, rating_sum double, batch_id bigint"
-    latest = latest_per_key(log.read(T.StructType.fromDDL(schema)), ["item_id"], "batch_id")
-    return latest.select("item_id", "ratings", "rating_sum",
-                         (F.col("rating_sum") / F.col("ratings")).alias("mean_rating"))
+    final, _ = run_update_aggregate(spark, totals, ["item_id"], root)
+    return final.select("item_id", "ratings", "rating_sum",
+                        (F.col("rating_sum") / F.col("ratings")).alias("mean_rating"))
 
 
 def ratings_stream_replay(spark: SparkSession, base_dir: str) -> DataFrame:

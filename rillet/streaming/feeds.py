@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rillet.operators.latest import latest_per_key
@@ -31,13 +32,25 @@ def file_stream(spark: SparkSession, source_dir: str, schema: StructType, fmt: s
     return reader.load(source_dir)
 
 
+def start_stream(stream: DataFrame, checkpoint_dir: str, on_batch: Callable[[DataFrame, int], None],
+                 every: str | None = None, name: str | None = None) -> StreamingQuery:
+    """Start a stream that hands each micro-batch to ``on_batch``.
+
+    With ``every`` (for example "1 second") it keeps running on that
+    processing-time trigger until stopped; without it, it processes what is
+    available now and finishes. Either way it resumes from the checkpoint.
+    """
+    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
+    if name:
+        writer = writer.queryName(name)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def run_available(stream: DataFrame, checkpoint_dir: str,
                   on_batch: Callable[[DataFrame, int], None]) -> None:
     """Process everything available now through ``on_batch`` and stop."""
-    query = (stream.writeStream.foreachBatch(on_batch)
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    start_stream(stream, checkpoint_dir, on_batch).awaitTermination()
 
 
 def stream_into_log(spark: SparkSession, stream: DataFrame, log_root: str,

@@ -24,7 +24,8 @@ from rillet.operators.mergelog import MergeLog
 from rillet.operators.positions import running_total
 from rillet.plans.texts import trained_sentiment_model
 from rillet.session import work_dir
-from rillet.streaming.feeds import file_stream, run_available, run_update_aggregate, rows_dropped_as_late
+from rillet.streaming.feeds import (file_stream, run_available, run_update_aggregate, rows_dropped_as_late,
+                                   start_stream)
 
 POST_SCHEMA = T.StructType([
     T.StructField("post_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
@@ -160,6 +161,40 @@ def live_post_event_time_counts(spark: SparkSession, base_dir: str) -> DataFrame
     return event_time_counts(spark, base_dir, work_dir(spark, "live-event-time")).counts
 
 
+def scored_posts(spark: SparkSession, source_dir: str, model_path: str, glob: str | None = TABLE_GLOB,
+                 files_per_batch: int = 1) -> DataFrame:
+    """The streaming plan: posts with text, copies dropped, scored by the stored model."""
+    model = PipelineModel.load(model_path)
+    stream = without_redeliveries(post_stream(spark, source_dir, glob, files_per_batch)
+                                  .where(F.col("text").isNotNull()))
+    return model.transform(stream.select("post_id", "received_at", "text")) \
+        .select("post_id", "received_at", "prediction", "text")
+
+
+def start_live_scoring(spark: SparkSession, source_dir: str, model_path: str, root: str,
+                       every: str = "1 second", glob: str | None = TABLE_GLOB,
+                       files_per_batch: int = 1):
+    """Keep scoring arriving posts every ``every``; returns the running query.
+
+    Predictions accumulate in the merge log under ``root``/predictions; read
+    them with :func:`read_predictions`.
+    """
+    log = MergeLog(spark, f"{root}/predictions")
+    return start_stream(scored_posts(spark, source_dir, model_path, glob, files_per_batch),
+                        f"{root}/checkpoint", lambda batch, batch_id: log.append(batch_id, batch),
+                        every=every, name="live_post_scoring")
+
+
+PREDICTION_SCHEMA = T.StructType([
+    T.StructField("post_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
+    T.StructField("prediction", T.DoubleType()), T.StructField("text", T.StringType()),
+])
+
+
+def read_predictions(spark: SparkSession, root: str) -> DataFrame:
+    return MergeLog(spark, f"{root}/predictions").read(PREDICTION_SCHEMA).dropDuplicates(["post_id"])
+
+
 def score_stream(spark: SparkSession, source_dir: str, model_path: str, root: str,
                  glob: str | None = TABLE_GLOB, files_per_batch: int = 1) -> DataFrame:
     """Score arriving posts with a stored text model; write predictions per batch.
@@ -168,15 +203,10 @@ def score_stream(spark: SparkSession, source_dir: str, model_path: str, root: st
     classifier) is loaded once and applied row by row, so a post's
     prediction does not depend on what else is in its batch.
     """
-    model = PipelineModel.load(model_path)
-    stream = without_redeliveries(post_stream(spark, source_dir, glob, files_per_batch)
-                                  .where(F.col("text").isNotNull()))
-    scored = model.transform(stream.select("post_id", "received_at", "text")) \
-        .select("post_id", "received_at", "prediction", "text")
     log = MergeLog(spark, f"{root}/predictions")
-    run_available(scored, f"{root}/checkpoint", lambda batch, batch_id: log.append(batch_id, batch))
-    schema = "post_id bigint, received_at timestamp, prediction double, text string"
-    return log.read(T.StructType.fromDDL(schema)).dropDuplicates(["post_id"])
+    run_available(scored_posts(spark, source_dir, model_path, glob, files_per_batch), f"{root}/checkpoint",
+                  lambda batch, batch_id: log.append(batch_id, batch))
+    return read_predictions(spark, root)
 
 
 def live_post_sentiment_scoring(spark: SparkSession, base_dir: str) -> DataFrame:

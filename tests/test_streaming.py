@@ -90,3 +90,23 @@ def test_live_scoring_equals_batch_scoring(spark, small_dir, scratch):
                            .dropDuplicates(["post_id"]).select("post_id", "received_at", "text"))
     assert normalised(live.collect()) == normalised(
         batch.select("post_id", "received_at", "prediction", "text").collect())
+
+
+def test_continuous_scoring_picks_up_new_files(spark, small_dir, scratch):
+    model_path = os.path.join(scratch, "model")
+    tx.sentiment_model_job(spark, small_dir, model_path)
+    posts = spark.read.parquet(f"{small_dir}/live_posts.parquet")
+    src = os.path.join(scratch, "incoming")
+    cut = posts.selectExpr("percentile_approx(received_at, 0.5)").first()[0]
+    first, second = posts.where(F.col("received_at") < cut), posts.where(F.col("received_at") >= cut)
+    first.coalesce(1).write.parquet(os.path.join(src, "f1"))
+    root = os.path.join(scratch, "live")
+    query = lp.start_live_scoring(spark, src + "/*", model_path, root, every="200 milliseconds", glob=None)
+    try:
+        query.processAllAvailable()
+        second.coalesce(1).write.parquet(os.path.join(src, "f2"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    want = posts.where("text IS NOT NULL").select("post_id").distinct().count()
+    assert lp.read_predictions(spark, root).count() == want
