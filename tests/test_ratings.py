@@ -130,3 +130,16 @@ def test_replay_equals_batch_whatever_the_slicing(spark, scratch, small_dir):
 def test_factor_fit_report(spark, small_dir):
     row = r.ratings_factor_fit(spark, small_dir).first()
     assert row.pairs == r.pairs(spark, small_dir).count() and row.rmse <= 2.0
+
+
+def test_replay_resumes_after_stop(spark, scratch, small_dir):
+    rows = r.ratings(spark, small_dir)
+    src = os.path.join(scratch, "arriving")
+    early, late = rows.randomSplit([0.6, 0.4], seed=11)
+    early.repartition(3).write.parquet(os.path.join(src, "part-a"))
+    root = os.path.join(scratch, "replay")
+    r.replay_title_totals(spark, src + "/*", root, files_per_batch=2)
+    late.repartition(2).write.parquet(os.path.join(src, "part-b"))
+    resumed = r.replay_title_totals(spark, src + "/*", root, files_per_batch=2)
+    want = duck_rows(r.RATINGS_STREAM_REPLAY_SQL, small_dir, ["ratings"])
+    assert normalised(resumed.collect()) == normalised(want)
