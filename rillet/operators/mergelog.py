@@ -102,6 +102,16 @@ class MergeLog:
         """The newest snapshot (if any) and every committed batch it does not cover."""
         return self._read(schema, self._snapshot(), self.committed())
 
+    def part_count(self) -> int:
+        """How many committed parts (snapshot and uncovered batches) a read returns.
+
+        With at most one part there is nothing to merge across parts, so
+        callers may skip their merge step.
+        """
+        snapshot = self._snapshot()
+        covered = snapshot[1] if snapshot else set()
+        return (1 if snapshot else 0) + sum(1 for b in self.committed() if b not in covered)
+
     def compact(self, schema, merge) -> str:
         """Write ``merge(read(schema))`` as a new snapshot covering exactly the
         batches it read; return its path. Nothing is deleted."""

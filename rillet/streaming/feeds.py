@@ -81,8 +81,10 @@ def run_update_aggregate(spark: SparkSession, aggregated: DataFrame, key_cols: l
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     schema = T.StructType([*aggregated.schema.fields, T.StructField("_batch_id", T.LongType())])
-    final = latest_per_key(log.read(schema), key_cols, "_batch_id").drop("_batch_id")
-    return final, list(query.recentProgress)
+    state = log.read(schema)
+    if log.part_count() > 1:
+        state = latest_per_key(state, key_cols, "_batch_id")
+    return state.drop("_batch_id"), list(query.recentProgress)
 
 
 def rows_dropped_as_late(progress: list[dict]) -> int:

@@ -51,8 +51,13 @@ def without_redeliveries(stream: DataFrame, lateness: str = ARRIVAL_LATENESS) ->
 
 
 def read_posts_table(log: MergeLog) -> DataFrame:
-    """The posts table from its committed batches, one row per post_id."""
-    return log.read(POST_SCHEMA).dropDuplicates(["post_id"])
+    """The posts table from its committed batches, one row per post_id.
+
+    Each batch is already free of copies; across batches a copy is dropped
+    again here in case it arrived after the de-duplication state expired.
+    """
+    posts = log.read(POST_SCHEMA)
+    return posts.dropDuplicates(["post_id"]) if log.part_count() > 1 else posts
 
 
 def ingest_posts(spark: SparkSession, source_dir: str, root: str, glob: str | None = TABLE_GLOB,
@@ -192,7 +197,10 @@ PREDICTION_SCHEMA = T.StructType([
 
 
 def read_predictions(spark: SparkSession, root: str) -> DataFrame:
-    return MergeLog(spark, f"{root}/predictions").read(PREDICTION_SCHEMA).dropDuplicates(["post_id"])
+    """Committed predictions, one row per post_id."""
+    log = MergeLog(spark, f"{root}/predictions")
+    predictions = log.read(PREDICTION_SCHEMA)
+    return predictions.dropDuplicates(["post_id"]) if log.part_count() > 1 else predictions
 
 
 def score_stream(spark: SparkSession, source_dir: str, model_path: str, root: str,
