@@ -48,9 +48,17 @@ def departments(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "departments").select("dept_id", "dept_name")
 
 
-def current_records(feed: DataFrame) -> DataFrame:
-    """Latest version per emp_id (rows equal in emp_id and updated_at are copies)."""
-    return latest_per_key(feed.select(*COLUMNS), ["emp_id"], "updated_at")
+def current_records(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Latest version per emp_id (rows equal in emp_id and updated_at are copies).
+
+    ``columns`` limits the carried columns to those a job needs; since
+    versions equal in (emp_id, updated_at) are identical, the projection of
+    the latest version equals the latest version of the projection, and the
+    scan reads only those columns.
+    """
+    wanted = set(columns or COLUMNS) | {"emp_id", "updated_at"}
+    keep = [c for c in COLUMNS if c in wanted]
+    return latest_per_key(feed.select(*keep), ["emp_id"], "updated_at")
 
 
 def with_numbers(df: DataFrame) -> DataFrame:
@@ -61,15 +69,15 @@ def dept_key() -> F.Column:
     return F.trim(F.col("deptid"))
 
 
-def current(spark: SparkSession, base_dir: str) -> DataFrame:
-    return current_records(employee_feed(spark, base_dir))
+def current(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return current_records(employee_feed(spark, base_dir), columns)
 
 
 # --- queries -------------------------------------------------------------------
 
 def employee_gender_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current employees per exact gender text (null is its own group)."""
-    return current(spark, base_dir).groupBy("gender").agg(F.count(F.lit(1)).alias("employees"))
+    return current(spark, base_dir, ["gender"]).groupBy("gender").agg(F.count(F.lit(1)).alias("employees"))
 
 
 def employee_age_filter(spark: SparkSession, base_dir: str, age: float = 40) -> DataFrame:
@@ -88,7 +96,7 @@ def employee_high_salary_sql(spark: SparkSession, base_dir: str, min_salary: flo
 
 def employee_dept_salary_age(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean salary and maximum age per trimmed department id, no join."""
-    return (with_numbers(current(spark, base_dir))
+    return (with_numbers(current(spark, base_dir, ["deptid", "age", "salary"]))
             .groupBy(dept_key().alias("deptid"))
             .agg(F.count(F.lit(1)).alias("employees"), F.avg("salary_num").alias("mean_salary"),
                  F.max("age_num").alias("max_age")))
@@ -100,7 +108,8 @@ def employee_department_report(spark: SparkSession, base_dir: str, min_age: floa
     Aggregated by department id first; only the per-department rows meet
     the department table, so the join is tiny whatever the feed size.
     """
-    per_dept = (with_numbers(current(spark, base_dir)).where(F.col("age_num") > F.lit(float(min_age)))
+    per_dept = (with_numbers(current(spark, base_dir, ["deptid", "age", "salary"]))
+                .where(F.col("age_num") > F.lit(float(min_age)))
                 .groupBy(dept_key().alias("dept_id"))
                 .agg(F.count(F.lit(1)).alias("employees"), F.avg("salary_num").alias("mean_salary"),
                      F.max("age_num").alias("max_age")))
