@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.sampling import is_held_out
 from rillet.learn.evaluation import accuracy, confusion_matrix
+from rillet.learn.pipelines import fit_cached
 from rillet.operators.stats import column_stats
 from rillet.sources.tables import read_table
 
@@ -114,7 +115,7 @@ def fit_bank_forest(spark: SparkSession, base_dir: str, num_trees: int = 20,
         RandomForestClassifier(featuresCol="pcs", labelCol="label_idx", numTrees=num_trees,
                                maxDepth=max_depth, seed=SPLIT_SEED, predictionCol="pred_idx"),
     ])
-    model = pipeline.fit(rows.where(~F.col("_test")))
+    model = fit_cached(pipeline, rows.where(~F.col("_test")))
     labels = model.stages[2].labels
     back = IndexToString(inputCol="pred_idx", outputCol="pred_text", labels=labels)
     scored = back.transform(model.transform(rows.where(F.col("_test"))))

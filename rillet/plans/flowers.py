@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.sampling import is_held_out
 from rillet.learn.evaluation import accuracy, confusion_matrix
+from rillet.learn.pipelines import fit_cached
 from rillet.operators.stats import column_stats
 from rillet.sources.tables import read_table
 
@@ -86,7 +87,7 @@ def fit_flower_tree(spark: SparkSession, base_dir: str, max_depth: int = 2) -> T
         DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=max_depth,
                                impurity="gini", maxBins=32, seed=SPLIT_SEED),
     ])
-    model = pipeline.fit(rows.where(~F.col("_test")))
+    model = fit_cached(pipeline, rows.where(~F.col("_test")))
     predictions = model.transform(rows.where(F.col("_test"))).select("sample_id", "label", "prediction")
     tree = model.stages[-1]
     return TreeResult(model, predictions, tree.numNodes, tree.depth)

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from rillet.functions.numbers import decimal_or_fill, trim_spaces
 from rillet.functions.sampling import is_held_out, split_side
 from rillet.learn.evaluation import r_squared
+from rillet.learn.pipelines import fit_cached
 from rillet.operators.stats import column_stats, correlation_matrix, label_correlation
 from rillet.sources.tables import read_table
 
-# Fill value for unreadable horsepower, as the original analysis used.
+# Fill value for unreadable horsepower: a fixed number, not the column mean.
 HORSEPOWER_FILL = 80.0
 MEASURES = ["mpg", "cylinders", "displacement", "horsepower", "weight", "acceleration", "model_year"]
 REGRESSORS = ["cylinders", "horsepower", "model_year"]
@@ -89,7 +90,7 @@ def fit_mpg_regression(spark: SparkSession, base_dir: str) -> RegressionResult:
         LinearRegression(featuresCol="features", labelCol="mpg", regParam=0.0,
                          elasticNetParam=0.0, fitIntercept=True, solver="normal", maxIter=10),
     ])
-    model = pipeline.fit(rows.where(~F.col("_test")))
+    model = fit_cached(pipeline, rows.where(~F.col("_test")))
     predictions = model.transform(rows.where(F.col("_test"))).select("test_id", "mpg", "prediction")
     lr = model.stages[-1]
     return RegressionResult(model=model, predictions=predictions, intercept=float(lr.intercept),
