@@ -56,7 +56,11 @@ def kmeans_assign(df: DataFrame, id_cols: list[str], cols: list[str], k: int = 3
     parts = max(spark.sparkContext.defaultParallelism, 1)
     points = (df.select(*id_cols, *[F.col(c).cast("double").alias(c) for c in cols])
               .repartition(parts, *id_cols).sortWithinPartitions(*id_cols)).persist()
+    centre_schema = ", ".join(["cluster int", *[f"`{c}` double" for c in cols]])
     try:
+        if points.isEmpty():
+            return (df.select(*id_cols, F.lit(None).cast("int").alias("cluster")).limit(0),
+                    spark.createDataFrame([], centre_schema))
         vectors = VectorAssembler(inputCols=cols, outputCol="_features").transform(points)
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=FIT_TOLERANCE, featuresCol="_features",
                        initMode="k-means||").fit(vectors)
@@ -78,7 +82,6 @@ def kmeans_assign(df: DataFrame, id_cols: list[str], cols: list[str], k: int = 3
     finally:
         points.unpersist()
     assigned = df.select(*id_cols, nearest_centre(cols, centres).alias("cluster"))
-    centre_df = spark.createDataFrame(
-        [(i, *centre) for i, centre in enumerate(centres)],
-        ["cluster", *cols]).withColumn("cluster", F.col("cluster").cast("int"))
+    centre_df = spark.createDataFrame([(i, *map(float, centre)) for i, centre in enumerate(centres)],
+                                      centre_schema)
     return assigned, centre_df

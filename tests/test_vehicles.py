@@ -135,3 +135,12 @@ def test_kmeans_keeps_clusters_non_empty(spark):
     df = spark.createDataFrame(pts, "id long, a double, b double")
     assigned, centres = kmeans_assign(df, ["id"], ["a", "b"], k=3)
     assert assigned.select("cluster").distinct().count() == 3
+
+
+def test_kmeans_tiny_inputs(spark):
+    empty = spark.createDataFrame([], "id long, a double, b double")
+    assigned, centres = kmeans_assign(empty, ["id"], ["a", "b"], k=3)
+    assert assigned.count() == 0 and centres.count() == 0
+    same = spark.createDataFrame([(i, 1.0, 1.0) for i in range(4)], "id long, a double, b double")
+    assigned, _ = kmeans_assign(same, ["id"], ["a", "b"], k=3)
+    assert assigned.select("cluster").distinct().count() == 1
