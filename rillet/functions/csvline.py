@@ -24,6 +24,7 @@ def split_csv(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
+    """Remove the enclosing quotes of a quoted field and undouble its inner quotes."""
     quoted = F.startswith(field, F.lit('"'))
     closed = quoted & (F.length(field) >= 2) & F.endswith(field, F.lit('"'))
     inner = (F.when(closed, F.substring(field, F.lit(2), F.length(field) - 2))

@@ -53,6 +53,7 @@ def save_committed(spark: SparkSession, model, root: str) -> str:
 
 
 def latest_committed(spark: SparkSession, root: str) -> str | None:
+    """The newest committed version folder under ``root``, or None."""
     fs, hroot, jvm = _fs(spark, root)
     if not fs.exists(hroot):
         return None
@@ -64,6 +65,7 @@ def latest_committed(spark: SparkSession, root: str) -> str | None:
 
 
 def model_root(spark: SparkSession, name: str, inputs: list[str]) -> str:
+    """Folder for models of ``name`` fitted on exactly these inputs."""
     return f"{checkpoint_root(spark)}/models/{name}-{table_fingerprint(spark, inputs)}"
 
 

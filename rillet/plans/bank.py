@@ -31,6 +31,7 @@ SPLIT_SEED = 42
 
 
 def norm(col: str) -> F.Column:
+    """Text trimmed of spaces and lower-cased."""
     return F.lower(F.trim(F.col(col)))
 
 
@@ -55,6 +56,7 @@ def feature_table(contacts: DataFrame) -> DataFrame:
 
 
 def features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feature table of the stored contacts."""
     return feature_table(read_table(spark, base_dir, "bank_contacts"))
 
 

@@ -62,14 +62,17 @@ def current_records(feed: DataFrame, columns: list[str] | None = None) -> DataFr
 
 
 def with_numbers(df: DataFrame) -> DataFrame:
+    """Add age_num and salary_num (plain decimal text, else null)."""
     return df.withColumns({"age_num": plain_decimal("age"), "salary_num": plain_decimal("salary")})
 
 
 def dept_key() -> F.Column:
+    """The department id a record points to: deptid trimmed of spaces."""
     return F.trim(F.col("deptid"))
 
 
 def current(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Current records of the stored feed, limited to ``columns`` when given."""
     return current_records(employee_feed(spark, base_dir), columns)
 
 

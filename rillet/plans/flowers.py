@@ -68,6 +68,7 @@ class TreeResult:
 
 
 def labelled_flowers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flowers with a known species label and all tree features, with split side."""
     species = F.lower(F.trim(F.col("species")))
     label = F.lit(None).cast("double")
     for name, code in SPECIES_CODES.items():

@@ -48,6 +48,7 @@ def titles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def usable(df: DataFrame) -> DataFrame:
+    """Ratings that are present and within 1..10."""
     return df.where(F.col("rating").isNotNull() & (F.col("rating") >= 1) & (F.col("rating") <= 10))
 
 
@@ -70,6 +71,7 @@ def pair_ratings(raw: DataFrame) -> DataFrame:
 
 
 def pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current pair ratings of the stored ratings table."""
     return pair_ratings(ratings(spark, base_dir))
 
 
@@ -199,6 +201,7 @@ def fit_factors(spark: SparkSession, base_dir: str) -> ALSModel:
 
 
 def factor_model_root(spark: SparkSession, base_dir: str) -> str:
+    """Where factor models fitted on these ratings are stored."""
     return model_root(spark, "rating-factors", [table_path(base_dir, "ratings")])
 
 
@@ -282,6 +285,7 @@ def merge_states(states: DataFrame) -> DataFrame:
 
 
 def state_ratings(states: DataFrame) -> DataFrame:
+    """Pair states to (user_id, item_id, rating, rated_at)."""
     return states.select(*PAIR, (F.col("rating_sum") / F.col("rating_rows")).alias("rating"), "rated_at")
 
 

@@ -99,6 +99,7 @@ def sms_tf_idf(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- vocabularies ------------------------------------------------------------------
 
 def vocabulary(docs: DataFrame, text_col: str) -> DataFrame:
+    """One row per word token of every document (duplicates kept)."""
     return docs.select(F.explode(word_tokens(F.col(text_col))).alias("term"))
 
 
@@ -143,6 +144,7 @@ class TextModelResult:
 
 
 def labelled_sms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages with a label (ham 0, anything else 1) and their split side."""
     label = F.when(F.lower(F.trim(F.col("label"))) == "ham", 0.0).otherwise(1.0)
     return (sms(spark, base_dir).where(F.col("label").isNotNull() & F.col("message").isNotNull())
             .select("msg_id", "message", label.alias("label"),
@@ -161,6 +163,7 @@ def spam_pipeline(num_features: int = WORD_FEATURES) -> Pipeline:
 
 
 def fit_spam_filter(spark: SparkSession, base_dir: str) -> TextModelResult:
+    """Fit the spam pipeline on the training side; predict the held-out messages."""
     rows = labelled_sms(spark, base_dir)
     model = fit_cached(spam_pipeline(), rows.where(~F.col("_test")))
     predictions = model.transform(rows.where(F.col("_test"))).select("msg_id", "label", "prediction")
@@ -190,6 +193,7 @@ def score_sms(spark: SparkSession, base_dir: str, model_path: str) -> DataFrame:
 
 
 def spam_model_root(spark: SparkSession, base_dir: str) -> str:
+    """Where spam models fitted on these messages are stored."""
     return model_root(spark, "spam-filter", [table_path(base_dir, "sms_messages")])
 
 
@@ -208,6 +212,7 @@ def sms_score_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- character-level sentiment model ----------------------------------------------
 
 def labelled_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts labelled positive (0) or negative (1), with their split side."""
     sentiment = F.lower(F.trim(F.col("sentiment")))
     label = F.when(sentiment == "positive", 0.0).when(sentiment == "negative", 1.0)
     return (posts(spark, base_dir).withColumn("label", label).where(F.col("label").isNotNull())
@@ -231,6 +236,7 @@ def sentiment_pipeline(max_chars: int = CHAR_FEATURES) -> Pipeline:
 
 
 def fit_sentiment_model(spark: SparkSession, base_dir: str) -> TextModelResult:
+    """Fit the sentiment pipeline on the training side; predict the held-out posts."""
     rows = labelled_posts(spark, base_dir)
     model = fit_cached(sentiment_pipeline(), rows.where(~F.col("_test")))
     predictions = model.transform(rows.where(F.col("_test"))).select("post_id", "label", "prediction")
@@ -246,6 +252,7 @@ def sentiment_model_job(spark: SparkSession, base_dir: str, model_path: str) ->
 
 
 def sentiment_model_root(spark: SparkSession, base_dir: str) -> str:
+    """Where sentiment models fitted on these posts are stored."""
     return model_root(spark, "sentiment", [table_path(base_dir, "opinion_posts")])
 
 

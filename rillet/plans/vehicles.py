@@ -42,10 +42,12 @@ def vehicle_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def is_header(line: str = "line"):
+    """True for a line that is exactly the export header."""
     return F.col(line) == F.lit(HEADER)
 
 
 def is_blank(line: str = "line"):
+    """True for an empty or white-space-only line."""
     return F.col(line).rlike(r"^\s*$")
 
 
@@ -75,6 +77,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed listings of the stored export lines."""
     return parse_listings(vehicle_lines(spark, base_dir))
 
 

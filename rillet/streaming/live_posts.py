@@ -42,6 +42,7 @@ POSTING_LATENESS = "12 hours"
 
 def post_stream(spark: SparkSession, source_dir: str, glob: str | None = TABLE_GLOB,
                 files_per_batch: int = 1) -> DataFrame:
+    """Live posts as a file stream with the post schema."""
     return file_stream(spark, source_dir, POST_SCHEMA, glob=glob, max_files_per_trigger=files_per_batch)
 
 
