@@ -3,12 +3,12 @@ approximate statistics, ordered export and matrix factorisation.
 
 Usable ratings are non-null and within 1..10. A user may re-rate a title;
 the pair's rating is the mean of its usable rows at the latest ``rated_at``.
-The pair table is computed with one exchange: rows are hash-partitioned by
-(user_id, item_id), and both aggregation steps (per timestamp, then per
-pair) run inside that partitioning. One title draws about a tenth of all
-rows, but (user, title) keys spread it evenly; title-level summaries are
-partial aggregates, so the hot title is pre-summed in every task, and the
-title catalogue joins only aggregated rows.
+The pair table is two partial aggregates: per (user, title, time), which
+collapses exact repeats in every task before its exchange, then latest time
+per (user, title) over those already reduced rows. One title draws about a
+tenth of all rows, but (user, title) keys spread it evenly; title-level
+summaries are partial aggregates, so the hot title is pre-summed in every
+task, and the title catalogue joins only aggregated rows.
 """
 
 from __future__ import annotations
@@ -58,8 +58,7 @@ def pair_state(rows: DataFrame) -> DataFrame:
     Sums and counts (not the mean) are kept so states of separately merged
     batches combine exactly.
     """
-    per_time = (rows.repartition(*PAIR)
-                .groupBy(*PAIR, "rated_at")
+    per_time = (rows.groupBy(*PAIR, "rated_at")
                 .agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_rows")))
     return latest_per_key(per_time, PAIR, "rated_at")
 
@@ -278,7 +277,7 @@ def merge_states(states: DataFrame) -> DataFrame:
     Associative and commutative, so batches and snapshots merge in any order
     and grouping.
     """
-    per_time = (states.repartition(*PAIR).groupBy(*PAIR, "rated_at")
+    per_time = (states.groupBy(*PAIR, "rated_at")
                 .agg(F.sum("rating_sum").alias("rating_sum"),
                      F.sum("rating_rows").cast("bigint").alias("rating_rows")))
     return latest_per_key(per_time, PAIR, "rated_at").select(*STATE_SCHEMA.fieldNames())

@@ -3,10 +3,10 @@
 Input is a line table (source, line_no, line) of ``key=value`` score cards
 such as ``Game=17,Date=230515,Goals=3,Ben=2,Tom=1``. A file loaded twice
 repeats whole rows, so every job first keeps one row per (source, line_no).
-That de-duplication is the only shuffle of raw text; everything after it is
-either a per-line expression or a key aggregate with map-side partial
-aggregation, so a player present on a tenth of all lines is pre-summed in
-every task before the exchange.
+That de-duplication is the only shuffle of raw text, pre-aggregated in each
+task; everything after it is either a per-line expression or an aggregate
+with map-side partial aggregation, so a player present on a tenth of all
+lines is pre-summed in every task before the exchange.
 """
 
 from __future__ import annotations
@@ -27,12 +27,12 @@ LINE_ID = ["source", "line_no"]
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (source, line_no); repeated rows of a reloaded file are copies.
 
-    Rows are hash-partitioned by line identity and de-duplicated with a hash
-    aggregate over the whole row (copies are identical), so there is one
-    exchange and no sort, and later per-line aggregates reuse the
-    partitioning.
+    Copies are identical, so a hash ``distinct`` over the whole row removes
+    them. Its partial aggregate runs in every task before the exchange, so
+    even a group of copies holding a large share of all rows reaches the
+    exchange as at most one row per task.
     """
-    return lines.select("source", "line_no", "line").repartition(*LINE_ID).distinct()
+    return lines.select("source", "line_no", "line").distinct()
 
 
 def scorecard_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,8 +82,8 @@ def scorecard_rejected_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def scorecard_value_sum_product(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per line: count, sum and product of its counted values, in one pass.
 
-    The per-line aggregate reuses the partitioning of the de-duplication, so
-    it adds no exchange.
+    A line's pieces come from one row, so the partial aggregate in each task
+    already yields the final values; the exchange carries one row per line.
     """
     return (scorecard_tokens(spark, base_dir).groupBy(*LINE_ID)
             .agg(F.count(F.lit(1)).alias("pieces"),
@@ -96,7 +96,7 @@ def scorecard_goal_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Game and Goals are read from the raw line and carried through the
     unpivot as grouping keys, so the per-line sum needs neither a second scan
-    nor a join, and reuses the partitioning of the de-duplication.
+    nor a join.
     """
     lines = (scorecard_lines(spark, base_dir)
              .select(*LINE_ID, "line", first_value_of_key("Game").alias("game"),

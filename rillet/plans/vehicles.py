@@ -32,9 +32,9 @@ FEATURES = ["doors_code", "body_code", "hp", "rpm", "mpg_city"]
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no): one exchange by line identity and a
-    hash de-duplication of the identical copies."""
-    return lines.select("file_name", "line_no", "line").repartition(*LINE_ID).distinct()
+    """One row per (file_name, line_no): a hash ``distinct`` of the identical
+    copies, pre-aggregated in every task before the exchange."""
+    return lines.select("file_name", "line_no", "line").distinct()
 
 
 def vehicle_lines(spark: SparkSession, base_dir: str) -> DataFrame:
