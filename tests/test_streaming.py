@@ -110,3 +110,35 @@ def test_continuous_scoring_picks_up_new_files(spark, small_dir, scratch):
         query.stop()
     want = posts.where("text IS NOT NULL").select("post_id").distinct().count()
     assert lp.read_predictions(spark, root).count() == want
+
+
+def _halves(spark, small_dir, folder):
+    posts = spark.read.parquet(f"{small_dir}/live_posts.parquet")
+    cut = posts.selectExpr("percentile_approx(received_at, 0.5)").first()[0]
+    early = posts.where(F.col("received_at") < cut)
+    late = posts.where(F.col("received_at") >= cut)
+    return early, late
+
+
+def test_ingest_resumes_without_loss_or_duplicates(spark, small_dir, scratch):
+    early, late = _halves(spark, small_dir, scratch)
+    src = os.path.join(scratch, "in")
+    early.coalesce(1).write.parquet(os.path.join(src, "a"))
+    root = os.path.join(scratch, "ingest")
+    lp.ingest_posts(spark, src + "/*", root, glob=None)
+    late.coalesce(1).write.parquet(os.path.join(src, "b"))
+    table = lp.ingest_posts(spark, src + "/*", root, glob=None)
+    want = duck_rows(lp.LIVE_POST_INGEST_SQL, small_dir, ["live_posts"])
+    assert normalised(table.collect()) == normalised(want)
+
+
+def test_running_total_survives_restart(spark, small_dir, scratch):
+    early, late = _halves(spark, small_dir, scratch)
+    src = os.path.join(scratch, "in")
+    early.coalesce(1).write.parquet(os.path.join(src, "a"))
+    root = os.path.join(scratch, "lines")
+    lp.running_line_count(spark, src + "/*", root, glob=None)
+    late.coalesce(1).write.parquet(os.path.join(src, "b"))
+    resumed = lp.running_line_count(spark, src + "/*", root, glob=None)
+    want = duck_rows(lp.LIVE_POST_RUNNING_LINE_COUNT_SQL, small_dir, ["live_posts"])
+    assert normalised(resumed.collect()) == normalised(want)
