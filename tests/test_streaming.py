@@ -142,3 +142,18 @@ def test_running_total_survives_restart(spark, small_dir, scratch):
     resumed = lp.running_line_count(spark, src + "/*", root, glob=None)
     want = duck_rows(lp.LIVE_POST_RUNNING_LINE_COUNT_SQL, small_dir, ["live_posts"])
     assert normalised(resumed.collect()) == normalised(want)
+
+
+def test_micro_batch_word_counts_reset_every_batch(spark, scratch):
+    from rillet.streaming.text_lines import micro_batch_word_counts
+    src = os.path.join(scratch, "lines")
+    os.makedirs(src)
+    # Made-up lines for the test, one file per arrival.
+    for i, text in enumerate(["a b a\n", "b  b\n", "A, a\n"]):
+        path = os.path.join(src, f"f{i}.txt")
+        with open(path, "w") as fh:
+            fh.write(text)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    counts = micro_batch_word_counts(spark, src, os.path.join(scratch, "wc"))
+    got = sorted((r.batch_id, r.word, r["count"]) for r in counts.collect())
+    assert got == [(0, "a", 2), (0, "b", 1), (1, "", 1), (1, "b", 2), (2, "A,", 1), (2, "a", 1)]
