@@ -72,9 +72,12 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
 
 def read_key_value_text(spark: SparkSession, path: str, key_type: str = "string",
                         value_type: str = "bigint", sep: str = "\t") -> DataFrame:
-    """Read ``key<sep>value`` lines written by :func:`write_key_value_text`."""
-    lines = spark.read.text(path)
-    cut = F.instr(F.col("value"), sep)
-    return lines.select(
-        F.substring(F.col("value"), F.lit(1), cut - 1).cast(key_type).alias("key"),
-        F.expr(f"substr(value, instr(value, '{sep}') + 1)").cast(value_type).alias("total"))
+    """Read ``key<sep>value`` lines written by :func:`write_key_value_text`.
+
+    The value is the text after the last separator, so a key may itself
+    contain the separator.
+    """
+    value = F.substring_index(F.col("value"), sep, -1)
+    key = F.expr(f"substr(value, 1, length(value) - length(substring_index(value, '{sep}', -1)) - 1)")
+    return spark.read.text(path).select(key.cast(key_type).alias("key"),
+                                        value.cast(value_type).alias("total"))
