@@ -9,6 +9,8 @@ twelve fields, or it is set aside with its field count.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,7 @@ from rillet.functions.csvline import CSV_FIELD_PATTERN, quote_csv_field, split_c
 from rillet.functions.numbers import digits_int, digits_or_zero, floor_div
 from rillet.learn.clustering import kmeans_assign
 from rillet.operators.stats import column_stats, mean_and_sd, standardize
+from rillet.operators.udf import flat_map_lines
 from rillet.session import checkpoint_root
 from rillet.sources.lines import read_numbered_lines
 from rillet.sources.tables import read_table
@@ -239,8 +242,7 @@ def vehicle_kmeans_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def field_pairs(lines: DataFrame) -> DataFrame:
-    """Apply the listing-line flat-map function as a Python table function."""
-    from rillet.operators.udf import flat_map_lines
+    """Apply the listing-line flat-map function to every line, in Arrow batches."""
     return flat_map_lines(lines, LINE_ID, "line", listing_line_fields,
                           T.StructType([T.StructField("field", T.StringType()),
                                         T.StructField("value", T.StringType())]))
@@ -251,7 +253,6 @@ def listing_line_fields(line: str):
 
     Header and blank lines, and lines without twelve fields, give nothing.
     """
-    import re
     if line is None or line == HEADER or not line.strip():
         return
     fields = [_unquote(m) for m in re.findall(CSV_FIELD_PATTERN, "," + line)]
