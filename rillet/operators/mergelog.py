@@ -18,6 +18,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Parts (snapshot plus uncovered batches) a log may hold before it is folded.
+DEFAULT_MAX_PARTS = 64
 BATCH_PREFIX = "batch="
 SNAPSHOT_PREFIX = "snapshot="
 SUCCESS_MARKER = "_SUCCESS"
@@ -125,3 +127,10 @@ class MergeLog:
         finally:
             out.close()
         return path
+
+    def maybe_compact(self, schema, merge, max_parts: int = DEFAULT_MAX_PARTS) -> str | None:
+        """Compact when more than ``max_parts`` parts would be read; return the
+        new snapshot path, or None when the log was small enough."""
+        if self.part_count() <= max_parts:
+            return None
+        return self.compact(schema, merge)

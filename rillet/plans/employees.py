@@ -191,7 +191,9 @@ def merge_feed(spark: SparkSession, feed_dir: str, log_root: str, checkpoint_dir
                glob: str | None = None, files_per_batch: int = 1) -> MergeLog:
     """Stream feed files into the snapshot's merge log, a bounded batch at a time."""
     stream = file_stream(spark, feed_dir, FEED_SCHEMA, glob=glob, max_files_per_trigger=files_per_batch)
-    return stream_into_log(spark, stream.select(*COLUMNS), log_root, checkpoint_dir)
+    log = stream_into_log(spark, stream.select(*COLUMNS), log_root, checkpoint_dir)
+    log.maybe_compact(FEED_SCHEMA, current_records)
+    return log
 
 
 def employee_snapshot_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -310,6 +310,7 @@ def merge_rating_files(spark: SparkSession, source_dir: str, log_root: str, chec
     log = MergeLog(spark, log_root)
     run_available(stream, checkpoint_dir,
                   lambda batch, batch_id: log.append(batch_id, pair_state(batch).select(*STATE_SCHEMA.fieldNames())))
+    log.maybe_compact(STATE_SCHEMA, merge_states)
     return log
 
 

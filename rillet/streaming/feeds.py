@@ -81,6 +81,7 @@ def run_update_aggregate(spark: SparkSession, aggregated: DataFrame, key_cols: l
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     schema = T.StructType([*aggregated.schema.fields, T.StructField("_batch_id", T.LongType())])
+    log.maybe_compact(schema, lambda rows: latest_per_key(rows, key_cols, "_batch_id"))
     state = log.read(schema)
     if log.part_count() > 1:
         state = latest_per_key(state, key_cols, "_batch_id")

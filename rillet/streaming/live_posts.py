@@ -67,6 +67,7 @@ def ingest_posts(spark: SparkSession, source_dir: str, root: str, glob: str | No
     log = MergeLog(spark, f"{root}/posts")
     stream = without_redeliveries(post_stream(spark, source_dir, glob, files_per_batch)).select(*COLUMNS)
     run_available(stream, f"{root}/checkpoint", lambda batch, batch_id: log.append(batch_id, batch))
+    log.maybe_compact(POST_SCHEMA, lambda rows: rows.dropDuplicates(["post_id"]))
     return read_posts_table(log)
 
 
@@ -215,6 +216,7 @@ def score_stream(spark: SparkSession, source_dir: str, model_path: str, root: st
     log = MergeLog(spark, f"{root}/predictions")
     run_available(scored_posts(spark, source_dir, model_path, glob, files_per_batch), f"{root}/checkpoint",
                   lambda batch, batch_id: log.append(batch_id, batch))
+    log.maybe_compact(PREDICTION_SCHEMA, lambda rows: rows.dropDuplicates(["post_id"]))
     return read_predictions(spark, root)
 
 

@@ -101,3 +101,14 @@ def test_read_feed_json_keeps_text(spark, scratch):
     rows = {r.emp_id: r for r in e.read_feed_json(spark, path).collect()}
     assert rows[7].salary == "4,500" and rows[8].age == "n/a" and rows[8].deptid is None
     assert rows[7].updated_at == datetime(2026, 1, 1)
+
+
+def test_log_compacts_past_its_part_limit(spark, scratch):
+    from rillet.operators.mergelog import MergeLog
+    log = MergeLog(spark, os.path.join(scratch, "log"))
+    for i in range(5):
+        log.append(i, _feed(spark, [(i % 2, f"v{i}", "male", "100", "30", "1", datetime(2026, 1, i + 1))]))
+    assert log.maybe_compact(e.FEED_SCHEMA, e.current_records, max_parts=10) is None
+    assert log.maybe_compact(e.FEED_SCHEMA, e.current_records, max_parts=3) is not None
+    assert log.part_count() == 1
+    assert sorted((r.emp_id, r.name) for r in e.snapshot(log, e.FEED_SCHEMA).collect()) == [(0, "v4"), (1, "v3")]
