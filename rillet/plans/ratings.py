@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.learn.evaluation import root_mean_squared_error
-from rillet.operators.latest import latest_per_key
 from rillet.operators.mergelog import MergeLog
 from rillet.operators.positions import with_positions
 from rillet.learn.store import model_root, save_committed, stored_model
@@ -60,7 +59,19 @@ def pair_state(rows: DataFrame) -> DataFrame:
     """
     per_time = (rows.groupBy(*PAIR, "rated_at")
                 .agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_rows")))
-    return latest_per_key(per_time, PAIR, "rated_at")
+    return latest_time_state(per_time)
+
+
+def latest_time_state(per_time: DataFrame) -> DataFrame:
+    """Per pair, the (rated_at, rating_sum, rating_rows) row with the latest time.
+
+    Times are unique per pair here, so ``max_by`` is deterministic; its
+    buffers are fixed-width, so this is a hash aggregate with a partial step.
+    """
+    return per_time.groupBy(*PAIR).agg(
+        F.max("rated_at").alias("rated_at"),
+        F.max_by("rating_sum", "rated_at").alias("rating_sum"),
+        F.max_by("rating_rows", "rated_at").alias("rating_rows"))
 
 
 def pair_ratings(raw: DataFrame) -> DataFrame:
@@ -280,7 +291,7 @@ def merge_states(states: DataFrame) -> DataFrame:
     per_time = (states.groupBy(*PAIR, "rated_at")
                 .agg(F.sum("rating_sum").alias("rating_sum"),
                      F.sum("rating_rows").cast("bigint").alias("rating_rows")))
-    return latest_per_key(per_time, PAIR, "rated_at").select(*STATE_SCHEMA.fieldNames())
+    return latest_time_state(per_time).select(*STATE_SCHEMA.fieldNames())
 
 
 def state_ratings(states: DataFrame) -> DataFrame:
