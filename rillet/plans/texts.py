@@ -77,22 +77,25 @@ def sms_term_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     return term_counts(messages, "msg_id", word_tokens(F.col("message")))
 
 
-def tf_idf(tf: DataFrame, id_col: str, documents: int) -> DataFrame:
+def tf_idf(tf: DataFrame, id_col: str, documents: Column | int) -> DataFrame:
     """Add df (documents containing the term) and tf * ln((N + 1) / (df + 1)).
 
-    Document frequencies are one row per term; a very common term is a hot
-    join key, which adaptive execution splits (skew join) rather than
-    sending to one task.
+    ``documents`` (N) may be a number or a scalar column such as a scalar
+    subquery, which keeps the count inside the same plan. Document
+    frequencies are one row per term; a very common term is a hot join key,
+    which adaptive execution splits (skew join) rather than sending to one
+    task.
     """
     df_table = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = F.log((F.lit(documents) + 1) / (F.col("df") + 1))
+    n = documents if isinstance(documents, Column) else F.lit(documents)
+    idf = F.log((n + 1) / (F.col("df") + 1))
     return tf.join(df_table, "term").select(id_col, "term", "tf", "df", (F.col("tf") * idf).alias("tfidf"))
 
 
 def sms_tf_idf(spark: SparkSession, base_dir: str) -> DataFrame:
     """TF-IDF weight of every word in every message."""
     messages = sms(spark, base_dir).where(F.col("message").isNotNull())
-    n = messages.count()
+    n = messages.select(F.count(F.lit(1))).scalar()
     return tf_idf(term_counts(messages, "msg_id", word_tokens(F.col("message"))), "msg_id", n)
 
 
