@@ -84,12 +84,12 @@ def fold_by_key(df: DataFrame, key_col: str, value_col: str, fold: Fold) -> Data
 
 
 def _extremes_partial(rows: pd.DataFrame) -> pd.DataFrame:
-    return (rows.groupby("key", sort=False)["value"]
+    return (rows.groupby("key", sort=False, dropna=False)["value"]
             .agg(pieces="count", min_value="min", max_value="max").reset_index())
 
 
 def _extremes_merge(states: pd.DataFrame) -> pd.DataFrame:
-    return (states.groupby("key", sort=False)
+    return (states.groupby("key", sort=False, dropna=False)
             .agg(pieces=("pieces", "sum"), min_value=("min_value", "min"),
                  max_value=("max_value", "max")).reset_index())
 
