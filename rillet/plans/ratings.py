@@ -134,6 +134,16 @@ def user_rating_activity(spark: SparkSession, base_dir: str) -> DataFrame:
         "user_id", "titles", "mean_rating", "first_rated_at", "last_rated_at")
 
 
+def ratings_monthly_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usable ratings per calendar month of rated_at (in the session time
+    zone, UTC by default): rows, distinct raters and mean rating; repeats
+    and re-ratings all count."""
+    month = F.date_trunc("month", F.col("rated_at"))
+    return (usable(ratings(spark, base_dir)).groupBy(month.alias("month"))
+            .agg(F.count(F.lit(1)).alias("ratings"), F.countDistinct("user_id").alias("raters"),
+                 F.avg("rating").alias("mean_rating")))
+
+
 def ratings_distinct_users_approx(spark: SparkSession, base_dir: str,
                                   relative_sd: float = 0.01) -> DataFrame:
     """Approximate distinct raters per title (HyperLogLog++, every row counted)."""
@@ -400,6 +410,13 @@ SELECT CAST(row_number() OVER (ORDER BY raters DESC, item_id) AS INTEGER) AS ran
 FROM s ORDER BY raters DESC, item_id LIMIT 10
 """
 
+RATINGS_MONTHLY_VOLUME_SQL = """
+SELECT date_trunc('month', rated_at) AS month, count(*) AS ratings, count(DISTINCT user_id) AS raters,
+       avg(rating) AS mean_rating
+FROM ratings WHERE rating IS NOT NULL AND rating BETWEEN 1 AND 10
+GROUP BY 1
+"""
+
 RATINGS_DISTINCT_ROWS_SQL = "SELECT DISTINCT user_id, item_id, rating, rated_at FROM ratings"
 
 TITLES_FIRST_N_SQL = "SELECT item_id, title, genres, release_year FROM titles ORDER BY item_id LIMIT 10"

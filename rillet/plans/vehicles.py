@@ -133,6 +133,14 @@ def vehicle_hp_by_make(spark: SparkSession, base_dir: str) -> DataFrame:
                     floor_div(F.col("hp_sum"), F.col("listings")).alias("hp_mean_floor")))
 
 
+def vehicle_make_price_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings with a price, and their mean, lowest and highest price, per make."""
+    return (listings(spark, base_dir).where(F.col("price").isNotNull())
+            .groupBy("make")
+            .agg(F.count(F.lit(1)).alias("listings"), F.avg("price").alias("mean_price"),
+                 F.min("price").alias("min_price"), F.max("price").alias("max_price")))
+
+
 def vehicle_city_mpg_guarded_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean city mileage over all accepted lines, non-digit values counted as 0."""
     split = split_data_lines(vehicle_lines(spark, base_dir)).where(F.col("field_count") == 12)
@@ -344,6 +352,11 @@ VEHICLE_REJECTED_LINES_SQL = _SPLIT_SQL + """
 SELECT file_name, line_no, CAST(len(fields) AS INTEGER) AS field_count, line FROM data WHERE len(fields) <> 12
 """
 
+VEHICLE_MAKE_PRICE_SUMMARY_SQL = _SPLIT_SQL + """
+SELECT make, count(*) AS listings, avg(price) AS mean_price, min(price) AS min_price, max(price) AS max_price
+FROM parsed WHERE price IS NOT NULL GROUP BY make
+"""
+
 VEHICLE_HP_BY_MAKE_SQL = _SPLIT_SQL + """
 SELECT make, CAST(sum(hp) AS BIGINT) AS hp_sum, count(*) AS listings, sum(hp) / count(*) AS hp_mean,
        CAST(floor(sum(hp) / count(*)) AS BIGINT) AS hp_mean_floor

@@ -143,3 +143,9 @@ def test_replay_resumes_after_stop(spark, scratch, small_dir):
     resumed = r.replay_title_totals(spark, src + "/*", root, files_per_batch=2)
     want = duck_rows(r.RATINGS_STREAM_REPLAY_SQL, small_dir, ["ratings"])
     assert normalised(resumed.collect()) == normalised(want)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_monthly_volume_matches_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same_rows(r.ratings_monthly_volume(spark, base), r.RATINGS_MONTHLY_VOLUME_SQL, base, ["ratings"])

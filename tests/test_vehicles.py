@@ -144,3 +144,10 @@ def test_kmeans_tiny_inputs(spark):
     same = spark.createDataFrame([(i, 1.0, 1.0) for i in range(4)], "id long, a double, b double")
     assigned, _ = kmeans_assign(same, ["id"], ["a", "b"], k=3)
     assert assigned.select("cluster").distinct().count() == 1
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_make_price_summary_matches_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same_rows(v.vehicle_make_price_summary(spark, base), v.VEHICLE_MAKE_PRICE_SUMMARY_SQL, base,
+                     ["vehicle_lines"])
