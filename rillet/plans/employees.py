@@ -11,6 +11,7 @@ the strategy to the planner's size-based choice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -164,7 +165,9 @@ def employee_feed_validate(spark: SparkSession, base_dir: str) -> DataFrame:
 def validate_feed_job(spark: SparkSession, base_dir: str, valid_path: str,
                       quarantine_path: str) -> None:
     """Write valid versions to a typed table and the rest to a quarantine table."""
-    checked = validate_feed(employee_feed(spark, base_dir), departments(spark, base_dir)).persist()
+    # Feeds two outputs; kept on executor disks, since it is as large as the feed.
+    checked = validate_feed(employee_feed(spark, base_dir), departments(spark, base_dir)).persist(
+        StorageLevel.DISK_ONLY)
     try:
         (checked.where(F.size("problems") == 0)
          .select("emp_id", "name", "gender", F.trim("deptid").alias("deptid"),

@@ -11,6 +11,7 @@ lines is pre-summed in every task before the exchange.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,7 +159,8 @@ def player_totals_job(spark: SparkSession, lines_folder: str, output_root: str,
     committed only after the write succeeded, so readers keep seeing the
     previous complete output until then. Returns the committed folders.
     """
-    lines = distinct_lines(read_numbered_lines(spark, lines_folder)).persist()
+    # Feeds two outputs; kept on executor disks, since it is as large as the input.
+    lines = distinct_lines(read_numbered_lines(spark, lines_folder)).persist(StorageLevel.DISK_ONLY)
     try:
         totals_dir = write_versioned(
             output_root, lambda path: write_key_value_text(player_totals(lines), "key", "total", path))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -287,7 +288,9 @@ def listings_job(spark: SparkSession, lines_folder: str, listings_path: str, rej
     ``observe`` during the same pass that writes the listings, like counters
     kept beside a parse. Returns the counters.
     """
-    lines = distinct_lines(read_numbered_lines(spark, lines_folder, source_col="file_name")).persist()
+    # Feeds two outputs; kept on executor disks, since it is as large as the input.
+    lines = distinct_lines(read_numbered_lines(spark, lines_folder, source_col="file_name")).persist(
+        StorageLevel.DISK_ONLY)
     try:
         counters = Observation("term_counts")
         observed = lines.observe(counters, *[F.count_if(F.contains(F.col("line"), F.lit(t))).alias(t)
