@@ -18,7 +18,7 @@ import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rillet.session import checkpoint_root
 
@@ -44,9 +44,16 @@ def table_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
 
 def save_committed(spark: SparkSession, model, root: str) -> str:
-    """Save ``model`` into a new version under ``root`` and mark it committed."""
+    """Save ``model`` into a new version under ``root`` and mark it committed.
+
+    ``model`` is anything with ``write().save(path)``: a fitted model, or a
+    small DataFrame of fitted values (centres, coefficients).
+    """
     path = f"{root.rstrip('/')}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    model.write().save(path)
+    if isinstance(model, DataFrame):
+        model.write.parquet(path)
+    else:
+        model.write().save(path)
     fs, hpath, jvm = _fs(spark, path)
     fs.create(jvm.org.apache.hadoop.fs.Path(hpath, MARKER), False).close()
     return path

@@ -18,12 +18,13 @@ from pyspark.sql import types as T
 
 from rillet.functions.csvline import CSV_FIELD_PATTERN, quote_csv_field, split_csv, split_plain
 from rillet.functions.numbers import digits_int, digits_or_zero, floor_div
-from rillet.learn.clustering import kmeans_assign
+from rillet.learn.clustering import kmeans_assign, nearest_centre
+from rillet.learn.store import latest_committed, model_root, save_committed
 from rillet.operators.stats import column_stats, mean_and_sd, standardize
 from rillet.operators.udf import flat_map_lines
 from rillet.session import checkpoint_root
 from rillet.sources.lines import read_numbered_lines
-from rillet.sources.tables import read_table
+from rillet.sources.tables import read_table, table_path
 
 # The header line of a listings export, and the names of its twelve fields.
 HEADER = "MAKE,FUELTYPE,ASPIRE,DOORS,BODY,DRIVE,CYLINDERS,HP,RPM,MPG-CITY,MPG-HWY,PRICE"
@@ -232,12 +233,22 @@ def vehicle_clusters(spark: SparkSession, base_dir: str, k: int = 3,
     """Cluster listings on the standardised features.
 
     Returns (assignments, centres): assignments are (file_name, line_no,
-    cluster); centres are one row per cluster in original units.
+    cluster); centres are one row per cluster in original units. The fitted
+    centres (k rows) are stored per input table, so a second request on the
+    same data assigns rows without fitting again.
     """
     scaled, summary = standardized_features(spark, base_dir)
     zcols = [c + "_z" for c in FEATURES]
-    assigned, centres = kmeans_assign(scaled, LINE_ID, zcols, k=k, seed=seed)
-    original = centres.select(
+    root = model_root(spark, f"vehicle-kmeans-{k}-{seed}", [table_path(base_dir, "vehicle_lines")])
+    stored = latest_committed(spark, root)
+    if stored is None:
+        _, centres_z = kmeans_assign(scaled, LINE_ID, zcols, k=k, seed=seed)
+        stored = save_committed(spark, centres_z, root)
+    centres_z = spark.read.parquet(stored)
+    points = [[float(row[c]) for c in zcols] for row in centres_z.orderBy("cluster").collect()]
+    assigned = scaled.select(*LINE_ID, nearest_centre(zcols, points).alias("cluster")) if points \
+        else scaled.select(*LINE_ID, F.lit(None).cast("int").alias("cluster")).limit(0)
+    original = centres_z.select(
         "cluster",
         *[(F.col(z) * F.lit(summary[c][1] or 0.0) + F.lit(summary[c][0] or 0.0)).alias(c)
           for c, z in zip(FEATURES, zcols)])
