@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from rillet.functions.sampling import is_held_out
 from rillet.learn.evaluation import accuracy, confusion_matrix
 from rillet.learn.pipelines import fit_cached
+from rillet.learn.store import model_root, save_committed, stored_model
 from rillet.operators.stats import column_stats
-from rillet.sources.tables import read_table
+from rillet.sources.tables import read_table, table_path
 
 # Indicator levels kept for marital status and education.
 MARITAL_LEVELS = ["single", "married", "divorced"]
@@ -104,11 +105,23 @@ class ForestResult:
     predictions: DataFrame
 
 
+def held_out_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature rows with their split side (30 % held out by contact id)."""
+    return features(spark, base_dir).withColumn("_test", is_held_out("contact_id", TEST_PERCENT, SPLIT_SEED))
+
+
+def predict_bank(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """(contact_id, label, prediction) with the prediction mapped back to 0/1."""
+    labels = model.stages[2].labels
+    back = IndexToString(inputCol="pred_idx", outputCol="pred_text", labels=labels)
+    scored = back.transform(model.transform(rows))
+    return scored.select("contact_id", "label", F.col("pred_text").cast("double").alias("prediction"))
+
+
 def fit_bank_forest(spark: SparkSession, base_dir: str, num_trees: int = 20,
                     max_depth: int = 5) -> ForestResult:
     """PCA to three components, fitted on training rows, then a random forest."""
-    rows = features(spark, base_dir).withColumn(
-        "_test", is_held_out("contact_id", TEST_PERCENT, SPLIT_SEED))
+    rows = held_out_features(spark, base_dir)
     indexer = StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="frequencyDesc")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
@@ -118,16 +131,27 @@ def fit_bank_forest(spark: SparkSession, base_dir: str, num_trees: int = 20,
                                maxDepth=max_depth, seed=SPLIT_SEED, predictionCol="pred_idx"),
     ])
     model = fit_cached(pipeline, rows.where(~F.col("_test")))
-    labels = model.stages[2].labels
-    back = IndexToString(inputCol="pred_idx", outputCol="pred_text", labels=labels)
-    scored = back.transform(model.transform(rows.where(F.col("_test"))))
-    predictions = scored.select("contact_id", "label", F.col("pred_text").cast("double").alias("prediction"))
-    return ForestResult(model, predictions)
+    return ForestResult(model, predict_bank(model, rows.where(F.col("_test"))))
+
+
+def forest_model_root(spark: SparkSession, base_dir: str) -> str:
+    return model_root(spark, "bank-forest", [table_path(base_dir, "bank_contacts")])
+
+
+def bank_forest_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(label, prediction, count) of the stored forest on the held-out contacts."""
+    model, _ = stored_model(spark, "bank-forest", [table_path(base_dir, "bank_contacts")],
+                            lambda: fit_bank_forest(spark, base_dir).model, PipelineModel.load)
+    rows = held_out_features(spark, base_dir)
+    return confusion_matrix(predict_bank(model, rows.where(F.col("_test"))))
 
 
 def bank_forest_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Held-out subscription predictions of the forest on principal components."""
-    return fit_bank_forest(spark, base_dir).predictions
+    """Held-out subscription predictions of the forest on principal components;
+    the fitted pipeline is stored for later scoring."""
+    result = fit_bank_forest(spark, base_dir)
+    save_committed(spark, result.model, forest_model_root(spark, base_dir))
+    return result.predictions
 
 
 def bank_forest_job(spark: SparkSession, base_dir: str, model_path: str) -> dict:

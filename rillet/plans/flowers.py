@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from rillet.functions.sampling import is_held_out
 from rillet.learn.evaluation import accuracy, confusion_matrix
 from rillet.learn.pipelines import fit_cached
+from rillet.learn.store import model_root, save_committed, stored_model
 from rillet.operators.stats import column_stats
-from rillet.sources.tables import read_table
+from rillet.sources.tables import read_table, table_path
 
 MEASUREMENTS = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 TREE_FEATURES = ["sepal_length", "petal_length", "petal_width"]
@@ -94,9 +95,23 @@ def fit_flower_tree(spark: SparkSession, base_dir: str, max_depth: int = 2) -> T
     return TreeResult(model, predictions, tree.numNodes, tree.depth)
 
 
+def tree_model_root(spark: SparkSession, base_dir: str) -> str:
+    return model_root(spark, "flower-tree", [table_path(base_dir, "flowers")])
+
+
 def flower_decision_tree(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Held-out predictions of the depth-two species tree."""
-    return fit_flower_tree(spark, base_dir).predictions
+    """Held-out predictions of the depth-two species tree; the tree is stored."""
+    result = fit_flower_tree(spark, base_dir)
+    save_committed(spark, result.model, tree_model_root(spark, base_dir))
+    return result.predictions
+
+
+def flower_tree_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(label, prediction, count) of the stored tree on the held-out flowers."""
+    model, _ = stored_model(spark, "flower-tree", [table_path(base_dir, "flowers")],
+                            lambda: fit_flower_tree(spark, base_dir).model, PipelineModel.load)
+    rows = labelled_flowers(spark, base_dir).where(F.col("_test"))
+    return confusion_matrix(model.transform(rows).select("label", "prediction"))
 
 
 def flower_tree_report(spark: SparkSession, base_dir: str) -> dict:

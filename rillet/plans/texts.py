@@ -207,6 +207,13 @@ def stored_spam_model(spark: SparkSession, base_dir: str) -> str:
     return path
 
 
+def sms_spam_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(label, prediction, count) of the stored spam model on the held-out messages."""
+    model = PipelineModel.load(stored_spam_model(spark, base_dir))
+    rows = labelled_sms(spark, base_dir).where(F.col("_test"))
+    return confusion_matrix(model.transform(rows).select("label", "prediction"))
+
+
 def sms_score_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score all messages with the stored spam model (fitted and stored first if absent)."""
     return score_sms(spark, base_dir, stored_spam_model(spark, base_dir))

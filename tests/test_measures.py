@@ -85,3 +85,16 @@ def test_forest_bound(spark, data_root):
     n = preds.count()
     majority = preds.groupBy("label").count().agg(F.max("count")).first()[0] / n
     assert n >= 200 and accuracy(preds) >= majority - 0.01
+
+
+def test_confusion_matrices_match_predictions(spark, small_dir):
+    for predictions, confusion in [
+        (bank.bank_forest_outcome, bank.bank_forest_confusion),
+        (flowers.flower_decision_tree, flowers.flower_tree_confusion),
+    ]:
+        preds = predictions(spark, small_dir)
+        counts = {(r.label, r.prediction): r["count"] for r in confusion(spark, small_dir).collect()}
+        want = {}
+        for r in preds.collect():
+            want[(r.label, r.prediction)] = want.get((r.label, r.prediction), 0) + 1
+        assert counts == want

@@ -71,3 +71,9 @@ def test_sentiment_model_saved_with_idf(spark, small_dir, scratch):
     one = tx.posts(spark, small_dir).select("post_id", "text").limit(1)
     (pid, pred), = [(r.post_id, r.prediction) for r in tx.score_texts(model, one).collect()]
     assert all_scored[pid] == pred
+
+
+def test_spam_confusion_from_stored_model(spark, small_dir):
+    preds = tx.sms_spam_classifier(spark, small_dir)
+    counts = {(r.label, r.prediction): r["count"] for r in tx.sms_spam_confusion(spark, small_dir).collect()}
+    assert sum(counts.values()) == preds.count()
