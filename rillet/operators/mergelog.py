@@ -45,8 +45,9 @@ class MergeLog:
                 return name
         return None
 
-    def committed(self) -> dict[str, str]:
-        """batch id -> path of its committed attempt."""
+    def committed(self, skip: set[str] | None = None) -> dict[str, str]:
+        """batch id -> path of its committed attempt; ids in ``skip`` (already
+        covered by a snapshot) are not probed."""
         root = self._Path(self.root)
         if not self._fs.exists(root):
             return {}
@@ -54,6 +55,8 @@ class MergeLog:
         for status in self._fs.listStatus(root):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith(BATCH_PREFIX):
+                if skip and name[len(BATCH_PREFIX):] in skip:
+                    continue
                 attempt = self._committed_attempt(status.getPath())
                 if attempt:
                     found[name[len(BATCH_PREFIX):]] = f"{self.root}/{name}/{attempt}"
@@ -102,7 +105,8 @@ class MergeLog:
 
     def read(self, schema) -> DataFrame:
         """The newest snapshot (if any) and every committed batch it does not cover."""
-        return self._read(schema, self._snapshot(), self.committed())
+        snapshot = self._snapshot()
+        return self._read(schema, snapshot, self.committed(snapshot[1] if snapshot else None))
 
     def part_count(self) -> int:
         """How many committed parts (snapshot and uncovered batches) a read returns.
@@ -112,12 +116,13 @@ class MergeLog:
         """
         snapshot = self._snapshot()
         covered = snapshot[1] if snapshot else set()
-        return (1 if snapshot else 0) + sum(1 for b in self.committed() if b not in covered)
+        return (1 if snapshot else 0) + sum(1 for b in self.committed(covered) if b not in covered)
 
     def compact(self, schema, merge) -> str:
         """Write ``merge(read(schema))`` as a new snapshot covering exactly the
         batches it read; return its path. Nothing is deleted."""
-        snapshot, committed = self._snapshot(), self.committed()
+        snapshot = self._snapshot()
+        committed = self.committed(snapshot[1] if snapshot else None)
         covered = (set(snapshot[1]) if snapshot else set()) | set(committed)
         path = f"{self.root}/{SNAPSHOT_PREFIX}{len(covered):012d}-{uuid.uuid4().hex[:8]}"
         merge(self._read(schema, snapshot, committed)).write.mode("errorifexists").parquet(path)
