@@ -124,14 +124,21 @@ def genre_year_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_rating_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per user: rated titles, mean pair rating, first and last usable rating time."""
-    raw = usable(ratings(spark, base_dir))
-    times = raw.groupBy("user_id").agg(F.min("rated_at").alias("first_rated_at"),
-                                       F.max("rated_at").alias("last_rated_at"))
-    per_user = (pair_ratings(raw).groupBy("user_id")
-                .agg(F.count(F.lit(1)).alias("titles"), F.avg("rating").alias("mean_rating")))
-    return per_user.join(times, "user_id").select(
-        "user_id", "titles", "mean_rating", "first_rated_at", "last_rated_at")
+    """Per user: rated titles, mean pair rating, first and last usable rating time.
+
+    Each pair carries its earliest and latest usable time through the pair
+    aggregate, so the per-user step needs no join back to the raw rows.
+    """
+    per_time = (usable(ratings(spark, base_dir)).groupBy(*PAIR, "rated_at")
+                .agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_rows")))
+    per_pair = per_time.groupBy(*PAIR).agg(
+        F.min("rated_at").alias("first_at"), F.max("rated_at").alias("last_at"),
+        F.max_by("rating_sum", "rated_at").alias("rating_sum"),
+        F.max_by("rating_rows", "rated_at").alias("rating_rows"))
+    return (per_pair.groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("titles"),
+                 F.avg(F.col("rating_sum") / F.col("rating_rows")).alias("mean_rating"),
+                 F.min("first_at").alias("first_rated_at"), F.max("last_at").alias("last_rated_at")))
 
 
 def ratings_monthly_volume(spark: SparkSession, base_dir: str) -> DataFrame:
