@@ -85,3 +85,10 @@ def test_holdout_bucket_matches_md5(spark):
            .select(holdout_bucket("id").alias("b")).collect()]
     want = [int(hashlib.md5(f"42:{i}".encode()).hexdigest()[:8], 16) % 100 for i in ids]
     assert got == want
+
+
+def test_floor_div_floors_negative_totals(spark):
+    from rillet.functions.numbers import floor_div
+    df = spark.createDataFrame([(7, 2), (-7, 2), (6, 3), (5, 0)], "t long, n long")
+    got = [r.f for r in df.select(floor_div(F.col("t"), F.col("n")).alias("f")).collect()]
+    assert got == [3, -4, 2, None]

@@ -151,3 +151,13 @@ def test_make_price_summary_matches_sql(spark, request, which):
     base = request.getfixturevalue(which)
     assert_same_rows(v.vehicle_make_price_summary(spark, base), v.VEHICLE_MAKE_PRICE_SUMMARY_SQL, base,
                      ["vehicle_lines"])
+
+
+def test_shortest_line_tie_goes_to_later_line(spark, scratch):
+    import os
+    rows = [("a.csv", 1, v.HEADER), ("a.csv", 2, "bb,c"), ("a.csv", 3, "dd,e"), ("a.csv", 4, ""),
+            ("a.csv", 5, "longer,line"), ("b.csv", 1, v.HEADER), ("b.csv", 2, "")]
+    spark.createDataFrame(rows, "file_name string, line_no long, line string") \
+        .write.parquet(os.path.join(scratch, "vehicle_lines.parquet"))
+    got = [(r.file_name, r.line_no, r.line, r.length) for r in v.vehicle_shortest_line(spark, scratch).collect()]
+    assert got == [("a.csv", 3, "dd,e", 4)]
