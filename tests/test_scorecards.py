@@ -96,3 +96,20 @@ def test_numbered_lines_over_many_splits(spark, scratch):
         assert spark.read.text(folder).rdd.getNumPartitions() > 4
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_numbered_lines_crlf_and_gzip(spark, scratch):
+    import gzip
+    folder = os.path.join(scratch, "mixed")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "crlf.txt"), "wb") as fh:
+        fh.write(b"Game=1,Goals=1,Ann=1\r\n\r\nGame=2,Goals=2,Ann=2\r\n")
+    with gzip.open(os.path.join(folder, "packed.txt.gz"), "wb") as fh:
+        fh.write(b"".join(f"Game={i},Goals=1,Bo=1\n".encode() for i in range(1, 1001)))
+    lines = read_numbered_lines(spark, folder)
+    crlf = sorted((r.line_no, r.line) for r in lines.where(F.col("source") == "crlf.txt").collect())
+    assert crlf == [(1, "Game=1,Goals=1,Ann=1"), (2, ""), (3, "Game=2,Goals=2,Ann=2")]
+    packed = lines.where(F.col("source") == "packed.txt.gz")
+    assert packed.count() == 1000
+    assert packed.where(F.col("line") != F.concat(F.lit("Game="), F.col("line_no").cast("string"),
+                                                   F.lit(",Goals=1,Bo=1"))).count() == 0
