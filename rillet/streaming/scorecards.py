@@ -7,6 +7,13 @@ twice; the dedup state holds one entry per line seen (a RocksDB state store
 keeps it on disk at scale). Counted pieces then feed a running sum per
 player in update mode; each batch's changed totals are committed under the
 batch id, and the checkpoint lets a restart resume without recounting.
+
+Streaming de-duplication has no map-side combine, so all copies of one line
+would meet in one state task. With ``spread_copies`` a first de-duplication
+keyed by (source, line_no, input partition) collapses copies within each
+input partition, spread over many tasks; the exact second level then sees at
+most one copy per input partition. The price is a second de-duplication
+state of the same size.
 """
 
 from __future__ import annotations
@@ -22,10 +29,14 @@ from rillet.streaming.feeds import file_stream, run_update_aggregate
 
 def stream_player_totals(spark: SparkSession, source_dir: str, root: str,
                          glob: str | None = "scorecards.parquet", fmt: str = "parquet",
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int = 1, spread_copies: bool = True) -> DataFrame:
     """Final (key, total) after every available file has been processed."""
     lines = file_stream(spark, source_dir, LINE_TABLE_SCHEMA, fmt=fmt, glob=glob,
-                        max_files_per_trigger=files_per_batch).dropDuplicates(["source", "line_no"])
+                        max_files_per_trigger=files_per_batch)
+    if spread_copies:
+        lines = (lines.withColumn("_part", F.spark_partition_id())
+                 .dropDuplicates(["source", "line_no", "_part"]).drop("_part"))
+    lines = lines.dropDuplicates(["source", "line_no"])
     totals = (explode_pieces(lines, ["source", "line_no"]).where(F.col("status") == STATUS_COUNTED)
               .groupBy("key").agg(F.sum("value").alias("total")))
     final, _ = run_update_aggregate(spark, totals, ["key"], root)

@@ -157,3 +157,16 @@ def test_micro_batch_word_counts_reset_every_batch(spark, scratch):
     counts = micro_batch_word_counts(spark, src, os.path.join(scratch, "wc"))
     got = sorted((r.batch_id, r.word, r["count"]) for r in counts.collect())
     assert got == [(0, "a", 2), (0, "b", 1), (1, "", 1), (1, "b", 2), (2, "A,", 1), (2, "a", 1)]
+
+
+def test_scorecard_stream_with_a_hot_group_of_copies(spark, scratch):
+    src = os.path.join(scratch, "hot")
+    # One line repeated as a third of all rows, spread over several files.
+    rows = [("s", 1, "Game=1,Goals=3,Ann=3")] * 600 + [("s", i, f"Game={i},Goals=1,P{i % 9}=1") for i in range(2, 1202)]
+    spark.createDataFrame(rows, "source string, line_no long, line string").repartition(6).write.parquet(src)
+    want = sorted(sc.player_totals(sc.distinct_lines(
+        spark.createDataFrame(rows, "source string, line_no long, line string"))).collect())
+    for spread in (True, False):
+        got = scs.stream_player_totals(spark, src, os.path.join(scratch, f"st-{spread}"), glob=None,
+                                       files_per_batch=3, spread_copies=spread)
+        assert sorted(got.collect()) == want
