@@ -46,9 +46,23 @@ def post_stream(spark: SparkSession, source_dir: str, glob: str | None = TABLE_G
     return file_stream(spark, source_dir, POST_SCHEMA, glob=glob, max_files_per_trigger=files_per_batch)
 
 
+def drop_copies(stream: DataFrame, key: str = "post_id") -> DataFrame:
+    """Drop copies by ``key`` within the stream's watermark, in two levels.
+
+    Streaming de-duplication has no map-side combine; keying the first level
+    by (key, input partition) collapses copies inside each input partition
+    across many tasks, so a post redelivered many times reaches the exact
+    level as at most one row per input partition. Both levels keep state only
+    within the watermark.
+    """
+    return (stream.withColumn("_part", F.spark_partition_id())
+            .dropDuplicatesWithinWatermark([key, "_part"]).drop("_part")
+            .dropDuplicatesWithinWatermark([key]))
+
+
 def without_redeliveries(stream: DataFrame, lateness: str = ARRIVAL_LATENESS) -> DataFrame:
     """Drop redelivered copies by post_id; state is kept only within the watermark."""
-    return stream.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["post_id"])
+    return drop_copies(stream.withWatermark("received_at", lateness))
 
 
 def read_posts_table(log: MergeLog) -> DataFrame:
@@ -154,8 +168,8 @@ def event_time_counts(spark: SparkSession, source_dir: str, root: str, glob: str
     """
     stream = (post_stream(spark, source_dir, glob, files_per_batch)
               .where(F.col("posted_at").isNotNull())
-              .withWatermark("posted_at", lateness)
-              .dropDuplicatesWithinWatermark(["post_id"]))
+              .withWatermark("posted_at", lateness))
+    stream = drop_copies(stream)
     counts = (stream.groupBy(F.window("posted_at", f"{minutes} minutes").alias("w"))
               .agg(F.count(F.lit(1)).alias("posts"))
               .select(F.col("w.start").alias("window_start"), "posts"))
