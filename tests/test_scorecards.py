@@ -74,7 +74,10 @@ def test_numbered_lines_and_job(spark, scratch):
     first = sc.player_totals_job(spark, folder, out, rej)
     second = sc.player_totals_job(spark, folder, out, rej)
     assert latest_version(spark, out) == second["totals"] != first["totals"]
-    text = [r["value"] for r in spark.read.text(second["totals"]).collect()]
+    text = []
+    for name in sorted(f for f in os.listdir(second["totals"]) if f.startswith("part-")):
+        with open(os.path.join(second["totals"], name), encoding="utf-8") as fh:
+            text += fh.read().splitlines()
     assert text == ["Ann\t4", "Ben\t3", "Tom\t1"]
     assert sorted(read_key_value_text(spark, second["totals"]).collect()) == \
         sorted(spark.createDataFrame([("Ann", 4), ("Ben", 3), ("Tom", 1)], "key string, total bigint").collect())
@@ -113,3 +116,17 @@ def test_numbered_lines_crlf_and_gzip(spark, scratch):
     assert packed.count() == 1000
     assert packed.where(F.col("line") != F.concat(F.lit("Game="), F.col("line_no").cast("string"),
                                                    F.lit(",Goals=1,Bo=1"))).count() == 0
+
+
+def test_key_value_text_round_trip_with_awkward_keys(spark, scratch):
+    from rillet.sources.textout import write_key_value_text
+    rows = [(" Ben", 3), ("a\tb", -2), ("Zoë", 99999999999), ("", 0)]
+    df = spark.createDataFrame(rows, "key string, total bigint").repartition(3)
+    path = os.path.join(scratch, "kv")
+    write_key_value_text(df, "key", "total", path)
+    lines = []
+    for name in sorted(f for f in os.listdir(path) if f.startswith("part-")):
+        with open(os.path.join(path, name), encoding="utf-8") as fh:
+            lines += fh.read().splitlines()
+    assert [line.rsplit("\t", 1)[0] for line in lines] == sorted(k for k, _ in rows)
+    assert sorted(read_key_value_text(spark, path).collect()) == sorted(df.collect())
