@@ -1,0 +1 @@
+"""Native column expressions: number parsing, CSV line splitting, seeded splits."""

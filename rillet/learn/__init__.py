@@ -1,0 +1 @@
+"""Model helpers: k-means refinement, metrics, stored models, cached pipeline fits."""
