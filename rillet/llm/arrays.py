@@ -14,6 +14,13 @@ import pyarrow as pa
 _U64 = np.uint64
 #: Multipliers of the 64-bit finaliser in splitmix64.
 _MIX_1, _MIX_2 = _U64(0xBF58476D1CE4E5B9), _U64(0x94D049BB133111EB)
+#: Odd base of polynomial hashes, and its inverse modulo 2**64.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_SPACE = np.zeros(256, bool)
+_SPACE[[32, *range(9, 14)]] = True
 
 
 def mix64(values: np.ndarray) -> np.ndarray:
@@ -108,3 +115,22 @@ def powers(base: int, count: int) -> np.ndarray:
     out = np.full(count, base, _U64)
     out[:1] = 1
     return np.multiply.accumulate(out)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word in lower case (A-Z only), and the number of words of each row."""
+    n = len(data)
+    if not n:
+        return np.zeros(0, _U64), np.zeros(len(offsets) - 1, np.int64)
+    data = _LOWER[data]
+    space = _SPACE[data]
+    edge = np.zeros(n + 1, bool)
+    edge[offsets] = True
+    before, after = edge[:-1].copy(), edge[1:].copy()
+    before[1:] |= space[:-1]
+    after[:-1] |= space[1:]
+    starts, stops = np.flatnonzero(~space & before), np.flatnonzero(~space & after) + 1
+    sums = np.zeros(n + 1, _U64)
+    np.cumsum((data.astype(_U64) + _U64(1)) * powers(BASE, n), out=sums[1:])
+    hashes = mix64((sums[stops] - sums[starts]) * powers(INVERSE, n)[starts])
+    return hashes, np.diff(np.searchsorted(starts, offsets))

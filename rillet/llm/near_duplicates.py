@@ -32,49 +32,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.arrays import list_column, mix64, powers, ranges, row_slices, text_buffer, whole_groups
+from rillet.llm.arrays import BASE, list_column, mix64, ranges, row_slices, text_buffer, whole_groups, word_hashes
 from rillet.llm.components import connected_components
 from rillet.llm.staging import staged
 from rillet.sources.tables import read_table
 
 _U64 = np.uint64
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, *range(9, 14)]] = True
-#: Odd base of the polynomial word hash and its inverse modulo 2**64.
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
 #: Bytes of text worked on at a time, and shingles compared in one task.
 _SLICE_BYTES, _BLOCK_ELEMENTS = 2_000_000, 4_000_000
 
 
-def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and the number of words of each row."""
-    n = len(data)
-    if not n:
-        return np.zeros(0, _U64), np.zeros(len(offsets) - 1, np.int64)
-    data = _LOWER[data]
-    space = _SPACE[data]
-    edge = np.zeros(n + 1, bool)
-    edge[offsets] = True
-    before, after = edge[:-1].copy(), edge[1:].copy()
-    before[1:] |= space[:-1]
-    after[:-1] |= space[1:]
-    starts, stops = np.flatnonzero(~space & before), np.flatnonzero(~space & after) + 1
-    sums = np.zeros(n + 1, _U64)
-    np.cumsum((data.astype(_U64) + _U64(1)) * powers(_BASE, n), out=sums[1:])
-    hashes = mix64((sums[stops] - sums[starts]) * powers(_INVERSE, n)[starts])
-    return hashes, np.diff(np.searchsorted(starts, offsets))
-
-
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of every row, one row after the other, and the rows' set sizes.
 
     A row with fewer words than ``width`` has its whole word sequence as its
     only shingle; one without words has an empty set.
     """
-    words, count = _word_hashes(data, offsets)
+    words, count = word_hashes(data, offsets)
     shingles = np.where(count >= width, count - width + 1, np.minimum(count, 1))
     first = np.cumsum(count) - count
     at = ranges(first, shingles)
@@ -82,7 +56,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     values = mix64(length)
     padded = np.concatenate((words, np.zeros(width, _U64)))
     for k in range(width):
-        values = mix64(values * _U64(_BASE) + np.where(k < length, padded[at + k], _U64(0)))
+        values = mix64(values * _U64(BASE) + np.where(k < length, padded[at + k], _U64(0)))
     bounds = np.concatenate(([0], np.cumsum(shingles)))
     for start, stop in zip(bounds[:-1], bounds[1:], strict=True):
         values[start:stop].sort()
@@ -110,7 +84,7 @@ def _segment_entries(tokens: np.ndarray, sizes: np.ndarray, band: np.ndarray, se
     cell_row = np.repeat(np.arange(len(sizes)), segments)
     salt = mix64((band[cell_row] << 32) + np.arange(cells) - base[cell_row])
     cell = base[row] + (((mix64(tokens + _U64(1)) >> _U64(32)) * segments[row].astype(_U64)) >> _U64(32)).astype(np.int64)
-    parts = mix64(tokens ^ _U64(_BASE))
+    parts = mix64(tokens ^ _U64(BASE))
     content = np.zeros(cells, _U64)
     np.add.at(content, cell, parts)
     filled = np.bincount(cell, minlength=cells)
@@ -153,7 +127,7 @@ def _digests(tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndar
     out = []
     for seed in (3, 5):
         sums = sizes.astype(_U64)
-        np.add.at(sums, row, mix64(tokens * _U64(_BASE) + _U64(seed)))
+        np.add.at(sums, row, mix64(tokens * _U64(BASE) + _U64(seed)))
         out.append(mix64(sums + _U64(seed)).view(np.int64))
     return out[0], out[1]
 

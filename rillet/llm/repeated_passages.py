@@ -27,15 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillet.llm.arrays import group_parts, mix64, powers, row_slices, text_buffer
+from rillet.llm.arrays import BASE, INVERSE, group_parts, mix64, powers, row_slices, text_buffer
 from rillet.llm.staging import staged
 from rillet.sources.tables import read_table
 
 _U64 = np.uint64
 #: Bytes of an anchor; shorter ones are shared by more unrelated texts.
 ANCHOR = 32
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
 #: Bytes of text worked on at a time; positions in them fit the low bits of a hash.
 _SLICE_BYTES, _POSITION_BITS = 2_000_000, 22
 #: Never part of UTF-8 text; stands for what lies outside a document.
@@ -65,8 +63,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int, first: int = 0,
     if n < length:
         return (np.zeros(0, np.int64), np.zeros(0, _U64)) + (np.zeros(0, np.int64),) * 2 + (np.zeros(0, _U64),)
     sums = np.zeros(n + 1, _U64)
-    np.cumsum((data.astype(_U64) + _U64(1)) * powers(_BASE, n), out=sums[1:])
-    back = powers(_INVERSE, n + 1)
+    np.cumsum((data.astype(_U64) + _U64(1)) * powers(BASE, n), out=sums[1:])
+    back = powers(INVERSE, n + 1)
     hashes = mix64((sums[ANCHOR:] - sums[:-ANCHOR]) * back[:n + 1 - ANCHOR])
     places = np.arange(len(hashes), dtype=_U64)
     least = _smallest(((hashes >> _U64(_POSITION_BITS)) << _U64(_POSITION_BITS)) | places, length - ANCHOR + 1)
