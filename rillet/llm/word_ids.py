@@ -1,0 +1,39 @@
+"""Token ids of texts, put together from the ids of their words.
+
+Where a vocabulary has no token that reaches across a word's start, a text's
+ids are those of its words one after the other. Each distinct word is then
+encoded once per Python worker instead of once per occurrence.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Sequence
+
+import numpy as np
+import pyarrow as pa
+
+
+class WordIds:
+    """Remembers the ids of words; forgets all of them once ``most`` are held."""
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], most: int = 400_000) -> None:
+        self.encode, self.most = encode, most
+        self.known: dict[str, bytes] = {}
+
+    def of(self, words: list[str]) -> np.ndarray:
+        """The ids of all ``words``, one word after the other."""
+        try:
+            packed = b"".join(map(self.known.__getitem__, words))
+        except KeyError:
+            if len(self.known) > self.most:
+                self.known.clear()
+            new = list(set(words).difference(self.known))
+            self.known.update(zip(new, (np.array(ids, np.int32).tobytes() for ids in self.encode(new)), strict=True))
+            packed = b"".join(map(self.known.__getitem__, words))
+        return np.frombuffer(packed, np.int32)
+
+
+def id_lists(ids: list[np.ndarray]) -> pa.ListArray:
+    """An Arrow list column with one list of ids per text."""
+    offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
