@@ -16,9 +16,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     round takes the smallest label among a node's neighbours (pre-aggregated
     in every task, so a node with very many links is no hot spot) and then
     follows the label's own label, which halves the remaining distances.
-    Labels are staged after each round; only a count reaches the driver.
+    Labels are staged after each round; only a flag reaches the driver.
+
+    First, every node keeps the link to its smallest neighbour alone, and its
+    other smaller neighbours are linked to that one instead. Where many nodes
+    share the same neighbours, few distinct links are left.
     """
-    both = staged(links.select("src", "dst").union(links.select("dst", "src")).distinct(), "links")
+    down = staged(links.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(), "links")
+    least = down.groupBy("src").agg(F.min("dst").alias("least"))
+    short = least.union(down.join(least, "src").select(F.col("dst").alias("src"), "least")).toDF("src", "dst").distinct()
+    both = staged(short.union(short.select("dst", "src")).distinct(), "links")
     labels = staged(both.groupBy(F.col("src").alias("node"))
                     .agg(F.least(F.min("dst"), F.first("src")).alias("component")), "labels")
     while True:

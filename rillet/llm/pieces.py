@@ -4,8 +4,8 @@ Merging pairs step by step, as BPE is defined, is replaced by one pass. Every
 prefix of a text has one encoding, and so one last piece. That piece ends where
 the prefix ends and is compatible with the last piece of what lies before it:
 two pieces are compatible if merging their joined text gives them back.
-An automaton finds all pieces that end at a position, the table stores the one
-that is compatible, and the ids are read off backwards from the end.
+An automaton finds the pieces of two characters and more that end at a position,
+the table stores the one that is compatible (or else the character alone), and the ids are read off backwards from the end.
 
 Models of type BPE are supported that change nothing but blanks: no
 normalisation rules, a blank put in front, none removed, bytes for unknown
@@ -28,14 +28,14 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.word_ids import WordIds, id_lists
+from rillet.llm.word_numbers import WordNumbers, id_lists, text_slices
 from rillet.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 #: The character that stands for a blank inside pieces.
 _BLANK = "▁"
-#: What comes before a piece at the start of a text or after a character without a piece.
-_NOTHING = -1
+#: In a prefix table: the last piece is the last character alone.
+_ONE_CHARACTER = -1
 #: Pairs of pieces whose compatibility is remembered at most.
 _MOST_PAIRS = 1_000_000
 
@@ -64,7 +64,7 @@ class PieceModel:
                     "".join("b" if library.is_byte(i) else "u" if library.is_unknown(i) else
                             "c" if library.is_control(i) else "t" for i in ids))
         probe = "  The  ﬁrst Été\t12½ 　word́ \U0001f9ff "
-        if model.encode(probe).tolist() != library.encode(probe):
+        if model.encode([probe])[0].tolist() != library.encode(probe):
             raise ValueError("only BPE models without normalisation, with byte fallback and a leading blank are supported")
         return model
 
@@ -80,7 +80,8 @@ class PieceModel:
     def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
         for piece, i in self.id_of.items():
-            found.add_word(piece, (i, len(piece)))
+            if len(piece) > 1:
+                found.add_word(piece, (i, len(piece)))
         found.make_automaton()
         return found
 
@@ -97,8 +98,8 @@ class PieceModel:
         return {}
 
     @cached_property
-    def words(self) -> WordIds:
-        return WordIds(self.encode_words)
+    def words(self) -> WordNumbers:
+        return WordNumbers(self.encode_words)
 
     def merge(self, text: str) -> list[str]:
         """The pieces of a text by definition: join the best-scored pair of neighbours, the left one if equal, until none is left."""
@@ -127,8 +128,8 @@ class PieceModel:
         return [p for p in parts if p is not None]
 
     def compatible(self, left: int, right: int) -> bool:
-        """Whether two pieces can stand side by side in an encoding."""
-        wanted = [self.pieces[i] for i in (left, right) if i != _NOTHING]
+        """Whether two pieces can stand side by side in an encoding; below 0, ``left`` is the inverse of a character."""
+        wanted = [self.pieces[left] if left >= 0 else chr(~left), self.pieces[right]]
         return self.merge("".join(wanted)) == wanted
 
     def encode_words(self, words: list[str]) -> Iterator[list[int]]:
@@ -137,12 +138,13 @@ class PieceModel:
         plain = [word for word in words if word and word[0] != " "]
         by_word = {word: self._ids(self.merge(_BLANK + word.replace(" ", _BLANK))) for word in runs}
         text = "".join(f"\0{_BLANK}{word}" for word in plain)
-        last, pairs = [_NOTHING] * len(text), self.pairs
+        last, pairs = [_ONE_CHARACTER] * len(text), self.pairs
         if len(pairs) > _MOST_PAIRS:
             pairs.clear()
         for end, (piece, length) in self.automaton.iter(text):
-            if last[end] == _NOTHING:
-                pair = last[end - length], piece
+            if last[end] < 0:
+                before = last[end - length]
+                pair = before if before >= 0 else ~ord(text[end - length]), piece
                 fits = pairs.get(pair)
                 if fits is None:
                     fits = pairs[pair] = self.compatible(*pair)
@@ -154,8 +156,8 @@ class PieceModel:
             ids, at = [], stop
             while at > start:
                 piece = last[at]
-                if piece == _NOTHING:
-                    ids += [self.byte_ids[b] for b in reversed(text[at].encode())]
+                if piece < 0:
+                    ids += reversed(self._ids([text[at]]))
                     at -= 1
                 else:
                     ids.append(piece)
@@ -167,14 +169,10 @@ class PieceModel:
     def _ids(self, pieces: list[str]) -> list[int]:
         return [i for p in pieces for i in ([self.id_of[p]] if p in self.id_of else [self.byte_ids[b] for b in p.encode()])]
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text, without begin or end ids."""
-        if not text:
-            return np.zeros(0, np.int32)
-        words = text.replace(_BLANK, " ").split(" ")
-        if "" in words:
-            words = list(_with_blank_runs(words))
-        return self.words.of(words)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, without begin or end ids."""
+        words = [text.replace(_BLANK, " ").split(" ") if text else [] for text in texts]
+        return list(self.words.of_texts([list(_with_blank_runs(w)) if "" in w else w for w in words]))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a list of ids; bytes that are no UTF-8 become U+FFFD each."""
@@ -207,9 +205,8 @@ def _encode_and_decode(model: PieceModel) -> Callable[[Iterator[pa.RecordBatch]]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _in_this_worker(model)
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                ids = [own.encode(text or "") for text in part.column(1).to_pylist()]
+            for part, texts in text_slices(batch, 1):
+                ids = own.encode(texts)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), id_lists(ids), pa.array([own.decode(x) for x in ids], pa.string())],
                     ["doc_id", "ids", "decoded"])
