@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.arrays import BASE, INVERSE, group_parts, mix64, powers, row_slices, text_buffer
@@ -278,11 +278,11 @@ def without_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
         .drop("doc_id"), "anchors")
     kinds = (found.groupBy("anchor", "around")
              .agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("text_key", "position")).alias("at"),
-                  F.first("before").alias("before"), F.first("after").alias("after"))
-             .withColumn("kinds", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
-             .filter("times > 1 or kinds > 1"))
-    kinds = staged(kinds, "anchor-kinds")
-    wanted = (kinds.filter("kinds > 1").groupBy("at.text_key")
+                  F.first("before").alias("before"), F.first("after").alias("after")))
+    several = (found.groupBy("anchor").agg(F.min("around").alias("_least"), F.max("around").alias("_most"), F.count(F.lit(1)).alias("_all"))
+               .filter("_all > 1").select("anchor", (F.col("_least") < F.col("_most")).alias("several")))
+    kinds = staged(kinds.join(several, "anchor"), "anchor-kinds")
+    wanted = (kinds.filter("several").groupBy("at.text_key")
               .agg(F.collect_list(F.struct("at.position", "anchor", "around")).alias("wanted")))
     around = keyed.join(wanted, "text_key").select("text", "wanted").mapInArrow(
         _cut_surroundings(length), "anchor long, around long, bytes binary")

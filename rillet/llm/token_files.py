@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from rillet.llm.staging import staged
 from rillet.llm.word_numbers import WordNumbers, id_lists, text_slices
 from rillet.session import work_dir
 from rillet.sources.tables import read_table
@@ -104,4 +105,4 @@ def document_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     path = work_dir(spark, "token-files")
     write_token_files(read_table(spark, base_dir, "documents"), path)
     sums = read_token_files(spark, path).mapInArrow(_checksums, "doc_id long, n_tokens long, file string, row long, ids_crc32 long")
-    return with_starts(sums).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return with_starts(staged(sums, "token-checksums")).select("doc_id", "start", "n_tokens", "ids_crc32")
