@@ -4,21 +4,23 @@ A document is the set of its distinct word shingles. Two documents link when
 their sets' Jaccard similarity reaches a whole-number percentage, and linked
 documents form groups. The join finds every link without comparing all pairs:
 
-1. Sets are dealt into size bands. Two linked sets of one band pair differ in
-   at most H elements, so when their elements are hashed into H + 1 segments,
-   at least one segment must hold the same elements in both. Each set is
-   indexed under the contents of its segments, in its own band and, where a
-   smaller partner is possible, in the band below.
-2. An empty segment says nothing, and its index entry would be long. It gets
-   no entry; instead the set's other segments are also indexed with one
-   element deleted, which finds segments that differ by a single element.
-   With k and l empty segments of k + l <= H + 1, some non-empty segment pair
-   still agrees up to one element. A set with more empty segments than that
-   rule allows is also indexed under its empty segments, where it meets only
-   the few sets that have empty segments themselves.
-3. Sets that share an index entry are candidates. They are compared exactly,
-   together with the candidates of their candidates, so each set is sent
-   once, however many entries it shares.
+1. Sets are dealt into size bands. Two linked sets with the smaller one in a
+   given band differ in at most H elements. Elements are hashed into segments,
+   and each set is indexed under the contents of its segments, in its own band
+   and, where a smaller partner is possible, in the band below.
+2. What is indexed depends on what it costs. Large sets get more segments than
+   H + 1, so linked sets have several equal ones. Empty segments say nothing
+   and have no entry; two sets that both have very many of them are compared if
+   they share one. Small sets get only H / 2 + 1 segments, which are longer and
+   so shared by fewer other sets. Linked sets then have a segment that differs by
+   one element at most, which is found by indexing it with each element left out.
+3. Linked sets share a known number of entries. Lines and passages that many
+   documents have in common make fewer, so pairs below that number are no
+   candidates. Pairs are counted in entries of up to ``_SHORT_ENTRY`` sets. Longer
+   entries are not paired: a set can only owe its links to them if they make up
+   half of that number, and such sets are simply joined in a row.
+4. Candidates are compared exactly, together with the candidates of their
+   candidates, so each set is sent once, however many entries it shares.
 
 Copies with equal sets are reduced to one representative before the join.
 """
@@ -29,7 +31,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.arrays import BASE, list_column, mix64, ranges, row_slices, text_buffer, whole_groups, word_hashes
@@ -40,6 +42,12 @@ from rillet.sources.tables import read_table
 _U64 = np.uint64
 #: Bytes of text worked on at a time, and shingles compared in one task.
 _SLICE_BYTES, _BLOCK_ELEMENTS = 2_000_000, 4_000_000
+#: Sets up to this size are indexed with one-deletion neighbourhoods.
+_SMALL_SET = 40
+#: Sets in an index entry whose pairs are counted.
+_SHORT_ENTRY = 8
+#: Distinct sets that a task remembers as indexed.
+_REMEMBERED = 1_000_000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,50 +83,62 @@ def size_bands(largest: int, percent: int) -> np.ndarray:
     return np.array(ends, np.int64)
 
 
-def _segment_entries(tokens: np.ndarray, sizes: np.ndarray, band: np.ndarray, segments: np.ndarray
-                     ) -> list[tuple[np.ndarray, np.ndarray, bool]]:
-    """(row, key, live) index entries of sets in the given bands; see the module's description."""
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    base = np.cumsum(segments) - segments
-    cells = int(segments.sum())
-    cell_row = np.repeat(np.arange(len(sizes)), segments)
-    salt = mix64((band[cell_row] << 32) + np.arange(cells) - base[cell_row])
-    cell = base[row] + (((mix64(tokens + _U64(1)) >> _U64(32)) * segments[row].astype(_U64)) >> _U64(32)).astype(np.int64)
-    parts = mix64(tokens ^ _U64(BASE))
-    content = np.zeros(cells, _U64)
-    np.add.at(content, cell, parts)
-    filled = np.bincount(cell, minlength=cells)
-    empty = np.bincount(cell_row[filled == 0], minlength=len(sizes))
-    used = filled > 0
-    entries = [(cell_row[used], mix64(content[used] ^ salt[used]), True)]
-    odd = np.flatnonzero(empty[row] > 0) if empty.any() else np.zeros(0, np.int64)
-    if len(odd):
-        odd = odd[filled[cell[odd]] > 1]
-        entries.append((row[odd], mix64((content[cell[odd]] - parts[odd]) ^ salt[cell[odd]]), True))
-        for live in (False, True):
-            hollow = np.flatnonzero(~used & ((2 * empty > segments)[cell_row] == live))
-            entries.append((cell_row[hollow], mix64(salt[hollow]), live))
-    return entries
-
-
-def index_entries(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Index entries of every set: row, key, and whether the entry makes candidates by itself."""
+def allocation(ends: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per band: segments, empty segments that are harmless, entries that linked sets share at least, and whether
+    one-deletion neighbourhoods are indexed.
+
+    Linked sets have at least ``segments - H`` equal segments. Unless both
+    have more empty ones than is harmless, ``shared`` of them are not empty.
+    """
+    apart = ends * (100 - percent) // percent
+    small = ends <= _SMALL_SET
+    shared = apart // 5 + 3
+    harmless = np.zeros(len(ends), np.int64)
+    for _ in range(8):  # more segments leave more of them empty
+        segments = apart + shared + harmless
+        harmless = np.ceil(1.5 * segments * np.exp(-ends * percent / 100 / segments)).astype(np.int64) + 1
+    segments = apart + shared + harmless
+    return np.where(small, apart // 2 + 1, segments), harmless, np.where(small, 1, shared), small
+
+
+def index_entries(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """(row, key) of every set's index entries.
+
+    ``keys`` hold the contents of segments; ``loose_keys`` name the empty ones
+    of sets that have too many of them.
+    """
     ends = size_bands(int(sizes.max(initial=1)), percent)
-    allowed = ends * (100 - percent) // percent
+    segments, harmless, _, neighbours = allocation(ends, percent)
     own = np.searchsorted(ends, sizes)
-    found = []
-    for band, wanted in ((own, np.ones(len(sizes), bool)),
-                         (own - 1, (own > 0) & (sizes * percent <= 100 * ends[np.maximum(own - 1, 0)]))):
-        rows = np.flatnonzero(wanted & (sizes > 0) & (allowed[np.maximum(band, 0)] > 0))
+    below = np.maximum(own - 1, 0)
+    first = np.cumsum(sizes) - sizes
+    found: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {"keys": [], "loose_keys": []}
+    for band, wanted in ((own, sizes > 0), (below, (own > 0) & (sizes * percent <= 100 * ends[below]))):
+        rows = np.flatnonzero(wanted & (ends[band] * (100 - percent) >= percent))
         if not len(rows):
             continue
-        first = np.cumsum(sizes) - sizes
-        part = _segment_entries(tokens[ranges(first[rows], sizes[rows])], sizes[rows], band[rows],
-                                allowed[band[rows]] + 1)
-        found += [(rows[r], keys, np.full(len(r), live)) for r, keys, live in part]
-    if not found:
-        return np.zeros(0, np.int64), np.zeros(0, _U64), np.zeros(0, bool)
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+        band, count = band[rows], segments[band[rows]]
+        token = tokens[ranges(first[rows], sizes[rows])]
+        row = np.repeat(np.arange(len(rows)), sizes[rows])
+        base = np.cumsum(count) - count
+        owner = np.repeat(np.arange(len(rows)), count)
+        salt = mix64((band[owner] << 32) + np.arange(len(owner)) - base[owner])
+        cell = base[row] + (((mix64(token + _U64(1)) >> _U64(32)) * count[row].astype(_U64)) >> _U64(32)).astype(np.int64)
+        part = mix64(token ^ _U64(BASE))
+        content = np.zeros(len(owner), _U64)
+        np.add.at(content, cell, part)
+        empty = np.bincount(cell, minlength=len(owner)) == 0
+        near = neighbours[band]
+        whole = np.flatnonzero(~empty | near[owner])
+        found["keys"].append((rows[owner[whole]], mix64(content[whole] ^ salt[whole])))
+        out = np.flatnonzero(near[row])
+        found["keys"].append((rows[row[out]], mix64((content[cell[out]] - part[out]) ^ salt[cell[out]])))
+        hollow = np.flatnonzero(empty & ~near[owner])
+        key, holder = mix64(~salt[hollow]), owner[hollow]
+        loose = (np.bincount(holder, minlength=len(rows)) > harmless[band])[holder]
+        found["loose_keys"].append((rows[holder[loose]], key[loose]))
+    none = [(np.zeros(0, np.int64), np.zeros(0, _U64))]
+    return {name: tuple(np.concatenate(x) for x in zip(*none, *parts, strict=True)) for name, parts in found.items()}
 
 
 def _digests(tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,20 +153,27 @@ def _digests(tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _describe(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Size, digests and index entries of every document's set; copies in one task are indexed once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             data, offsets = text_buffer(batch.column(1))
             for start, stop in row_slices(offsets, _SLICE_BYTES):
                 tokens, sizes = shingle_sets(data[offsets[start]:offsets[stop]],
                                              offsets[start:stop + 1] - offsets[start], width)
                 one, two = _digests(tokens, sizes)
-                rows, keys, live = index_entries(tokens, sizes, percent)
-                keys = keys.view(np.int64)
+                if len(seen) > _REMEMBERED:
+                    seen.clear()
+                new = np.array([not (x in seen or seen.add(x)) for x in one.tolist()])
+                entries = index_entries(tokens[np.repeat(new, sizes)], np.where(new, sizes, 0), percent)
+                ends = size_bands(int(sizes.max(initial=1)), percent)
+                own = np.searchsorted(ends, sizes)
+                shared = allocation(ends, percent)[2]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, stop - start), pa.array(sizes), pa.array(one), pa.array(two),
-                     list_column(rows[live], keys[live], stop - start),
-                     list_column(rows[~live], keys[~live], stop - start)],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "keys", "spare_keys"])
+                     pa.array(np.minimum(shared[own], shared[np.maximum(own - 1, 0)]).astype(np.int32)),
+                     *(list_column(rows, keys.view(np.int64), stop - start) for rows, keys in entries.values())],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "shared", *entries])
     return run
 
 
@@ -231,6 +258,30 @@ def _link(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return run
 
 
+def candidate_links(described: DataFrame) -> DataFrame:
+    """Pairs of sets (src, dst) whose clusters hold every linked pair; see step 3 of the module's description."""
+    def entries(kind: str, *more: str) -> DataFrame:
+        return described.select("set_a", *more, F.explode(kind).alias("key"))
+
+    whole = Window.partitionBy("key")
+    row = whole.orderBy("set_a")
+    loose = entries("loose_keys").select(F.col("set_a").alias("src"), F.lag("set_a").over(row).alias("dst")).filter("src <> dst")
+    common = staged(entries("keys", "shared").withColumns({"_first": F.min("set_a").over(whole), "_last": F.max("set_a").over(whole)})
+                    .filter("_first < _last").select("key", "set_a", "shared").distinct(), "shared-entries")
+    lengths = common.groupBy("key").agg(F.count(F.lit(1)).alias("sets"))
+    short = common.join(lengths.filter(F.col("sets") <= _SHORT_ENTRY), "key")
+    pairs = (short.select("key", F.col("set_a").alias("src"), F.col("shared").alias("_one"))
+             .join(short.select("key", F.col("set_a").alias("dst"), F.col("shared").alias("_other")), "key").filter("src > dst")
+             .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("times"), F.first(F.least("_one", "_other")).alias("shared"))
+             .filter("2 * times >= shared").select("src", "dst"))
+    long = common.join(lengths.filter(F.col("sets") > _SHORT_ENTRY), "key")
+    bound = long.groupBy("set_a").agg(F.count(F.lit(1)).alias("times"), F.first("shared").alias("_own")).filter(
+        2 * F.col("times") >= F.col("_own")).select("set_a")
+    rows = (long.join(bound, "set_a").select(F.col("set_a").alias("src"), F.lag("set_a").over(row).alias("dst"))
+            .filter("dst is not null"))
+    return pairs.union(rows).union(loose)
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Groups of documents whose word-shingle sets are at least ``percent`` % alike.
 
@@ -247,16 +298,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = staged(docs.mapInArrow(
-        _describe(width, percent),
-        "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, spare_keys array<long>"), "shingle-index")
+        _describe(width, percent), "doc_id long, n_shingles long, set_a long, set_b long, shared int, keys array<long>, loose_keys array<long>"),
+        "shingle-index")
     members = staged(described.filter("n_shingles > 0").groupBy("set_a", "set_b")
                      .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles")), "shingle-sets")
 
-    entries = (described.select("set_a", F.explode("keys").alias("key"), F.lit(True).alias("live"))
-               .union(described.select("set_a", F.explode("spare_keys"), F.lit(False))))
-    shared = (entries.groupBy("key").agg(F.min("set_a").alias("dst"), F.max("set_a").alias("_last"),
-                                         F.max("live").alias("_live")).filter("_live and dst < _last").drop("_live", "_last"))
-    candidates = connected_components(entries.join(shared, "key").select(F.col("set_a").alias("src"), "dst").distinct())
+    candidates = connected_components(candidate_links(described))
     wanted = members.join(candidates.select(F.col("node").alias("set_a"), F.col("component").alias("cluster")), "set_a")
     blocks = wanted.groupBy("cluster").agg(
         F.ceil(F.sum("n_shingles") / F.lit(_BLOCK_ELEMENTS)).cast("int").alias("blocks"))
