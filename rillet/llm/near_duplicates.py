@@ -18,7 +18,7 @@ documents form groups. The join finds every link without comparing all pairs:
    documents have in common make fewer, so pairs below that number are no
    candidates. Pairs are counted in entries of up to ``_SHORT_ENTRY`` sets. Longer
    entries are not paired: a set can only owe its links to them if they make up
-   half of that number, and such sets are simply joined in a row.
+   half of that number, and such sets are simply joined to the first one in the entry.
 4. Candidates are compared exactly, together with the candidates of their
    candidates, so each set is sent once, however many entries it shares.
 
@@ -277,9 +277,8 @@ def candidate_links(described: DataFrame) -> DataFrame:
     long = common.join(lengths.filter(F.col("sets") > _SHORT_ENTRY), "key")
     bound = long.groupBy("set_a").agg(F.count(F.lit(1)).alias("times"), F.first("shared").alias("_own")).filter(
         2 * F.col("times") >= F.col("_own")).select("set_a")
-    rows = (long.join(bound, "set_a").select(F.col("set_a").alias("src"), F.lag("set_a").over(row).alias("dst"))
-            .filter("dst is not null"))
-    return pairs.union(rows).union(loose)
+    joined = long.join(bound, "set_a").select(F.col("set_a").alias("src"), F.min("set_a").over(whole).alias("dst")).filter("src <> dst")
+    return pairs.union(joined).union(loose)
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:

@@ -288,12 +288,10 @@ def without_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
         _cut_surroundings(length), "anchor long, around long, bytes binary")
     compared = around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _compare_surroundings(length), "anchor long, around long, from int, to int")
-    spans = staged(compared.union(kinds.filter("times > 1").select("anchor", "around", -F.col("before"), "after")),
-                   "repeated-spans")
-    by_text = (found.join(spans, ["anchor", "around"])
-               .select("text_key", F.struct((F.col("position") + F.col("from")).alias("from"),
-                                            (F.col("position") + F.col("to")).alias("to")).alias("span"))
-               .distinct().groupBy("text_key").agg(F.collect_list("span").alias("spans")))
+    whole = kinds.filter("times > 1").select("anchor", "around", -F.col("before"), "after")
+    spans = staged(compared.union(whole).groupBy("anchor", "around").agg(F.collect_set(F.struct("from", "to")).alias("near")), "repeated-spans")
+    moved = F.transform("near", lambda s: F.struct((s["from"] + F.col("position")).alias("from"), (s["to"] + F.col("position")).alias("to")))
+    by_text = (found.join(spans, ["anchor", "around"]).groupBy("text_key").agg(F.flatten(F.collect_set(moved)).alias("spans")))
     return keyed.join(by_text, "text_key", "left").select("doc_id", "text", "spans").mapInArrow(
         _cut_out, "doc_id long, n_bytes long, removed array<struct<from:long,to:long>>, kept binary")
 
