@@ -14,7 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field with its leading comma: a quoted run, or anything up to the next comma.
-CSV_FIELD_PATTERN = r',("(?:[^"]|"")*(?:"|$)|[^,]*)'
+# Possessive repeats keep the match free of recursion, so fields can be of any length.
+CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+(?:"|$)|[^,]*)'
 
 
 def split_csv(line: Column) -> Column:

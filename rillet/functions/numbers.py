@@ -11,9 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shapes of accepted number text.
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
-UNSIGNED_INTEGER = r"^[0-9]+$"
-UNSIGNED_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+SIGNED_INTEGER = r"\A[+-]?[0-9]+\z"
+UNSIGNED_INTEGER = r"\A[0-9]+\z"
+UNSIGNED_DECIMAL = r"\A[0-9]+(\.[0-9]+)?\z"
+SIGNED_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -56,10 +57,17 @@ def plain_decimal(c: Column | str) -> Column:
     return F.when(t.rlike(UNSIGNED_DECIMAL), t.try_cast("double"))
 
 
+def signed_decimal(c: Column | str) -> Column:
+    """Decimal digits with an optional sign, point and exponent, after trimming
+    spaces, as a double; null for anything else, also 'NaN', 'Infinity' and '1d'."""
+    t = trim_spaces(c)
+    return F.when(t.rlike(SIGNED_DECIMAL), t.try_cast("double"))
+
+
 def decimal_or_fill(c: Column | str, fill: float) -> Column:
     """Text trimmed of spaces read as a decimal number; unreadable, empty,
     sentinel or null text gives ``fill``."""
-    return F.coalesce(trim_spaces(c).try_cast("double"), F.lit(float(fill)))
+    return F.coalesce(signed_decimal(c), F.lit(float(fill)))
 
 
 def floor_div(total: Column, count: Column) -> Column:

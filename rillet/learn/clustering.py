@@ -17,7 +17,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_REFINE_STEPS = 100
 FIT_TOLERANCE = 0.0
 CENTRE_TOLERANCE = 1e-12
 
@@ -65,7 +64,8 @@ def kmeans_assign(df: DataFrame, id_cols: list[str], cols: list[str], k: int = 3
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=FIT_TOLERANCE, featuresCol="_features",
                        initMode="k-means||").fit(vectors)
         centres = [[float(v) for v in c] for c in model.clusterCenters()]
-        for _ in range(MAX_REFINE_STEPS):
+        seen = set()
+        while True:
             labelled = points.withColumn("cluster", nearest_centre(cols, centres))
             means = _centre_rows(labelled, cols)
             updated = [means.get(i, centre) for i, centre in enumerate(centres)]
@@ -79,6 +79,10 @@ def kmeans_assign(df: DataFrame, id_cols: list[str], cols: list[str], k: int = 3
             centres = updated
             if shift <= CENTRE_TOLERANCE:
                 break
+            state = tuple(map(tuple, centres))
+            if state in seen:
+                raise RuntimeError("the cluster centres return to earlier places and never settle")
+            seen.add(state)
     finally:
         points.unpersist()
     assigned = df.select(*id_cols, nearest_centre(cols, centres).alias("cluster"))

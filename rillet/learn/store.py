@@ -6,7 +6,7 @@ only after the save finished. Loading takes the newest committed version, so
 a save that failed half-way is never read.
 
 ``stored_model`` keys models by the identity of their training tables (path,
-size and modification time), under the session's checkpoint root: a scoring
+size and modification time), under the shared checkpoint folder: a scoring
 job reuses the model its training job stored for the same data and fits one
 only when none is stored yet.
 """
@@ -72,8 +72,13 @@ def latest_committed(spark: SparkSession, root: str) -> str | None:
 
 
 def model_root(spark: SparkSession, name: str, inputs: list[str]) -> str:
-    """Folder for models of ``name`` fitted on exactly these inputs."""
-    return f"{checkpoint_root(spark)}/models/{name}-{table_fingerprint(spark, inputs)}"
+    """Folder for models of ``name`` fitted on exactly these inputs.
+
+    It lies directly under the folder that ``spark.checkpoint.dir`` names, which
+    later applications share; a session's own checkpoints lie in a subfolder.
+    """
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/models/{name}-{table_fingerprint(spark, inputs)}"
 
 
 def stored_model(spark: SparkSession, name: str, inputs: list[str], fit: Callable[[], object],

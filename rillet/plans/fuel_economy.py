@@ -17,7 +17,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.numbers import decimal_or_fill, trim_spaces
+from rillet.functions.numbers import decimal_or_fill, signed_decimal
 from rillet.functions.sampling import is_held_out, split_side
 from rillet.learn.evaluation import r_squared
 from rillet.learn.pipelines import fit_cached
@@ -45,7 +45,7 @@ def measures(spark: SparkSession, base_dir: str, fill: float = HORSEPOWER_FILL)
 
 def fuel_economy_impute_horsepower(spark: SparkSession, base_dir: str) -> DataFrame:
     """Horsepower as a number, the fill value used for unreadable text."""
-    parsed = trim_spaces("horsepower").try_cast("double")
+    parsed = signed_decimal("horsepower")
     return read_table(spark, base_dir, "fuel_economy").select(
         "test_id", horsepower_number().alias("horsepower_num"), parsed.isNull().alias("imputed"))
 

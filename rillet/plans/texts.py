@@ -35,7 +35,8 @@ CHAR_PATTERN = r"(?s)."
 TEST_PERCENT = 10
 SPLIT_SEED = 42
 WORD_FEATURES = 1 << 18
-CHAR_FEATURES = 1 << 16
+# Every code point there is, so that the vocabulary leaves none out.
+CHAR_FEATURES = 0x110000
 
 
 def word_tokens(text: Column) -> Column:

@@ -22,11 +22,24 @@ from rillet.operators.latest import latest_per_key
 from rillet.operators.mergelog import MergeLog
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder in its file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(system.exists(found) and system.getFileStatus(found).isDirectory())
+
+
 def file_stream(spark: SparkSession, source_dir: str, schema: StructType, fmt: str = "parquet",
                 glob: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
-    """A streaming DataFrame over the files of ``source_dir``."""
+    """A streaming DataFrame over the files of ``source_dir``.
+
+    ``glob`` limits them by name. If it is the name of a folder in there, such as
+    a table written in parts, the files of that folder are streamed.
+    """
     reader = (spark.readStream.schema(schema).format(fmt)
               .option("maxFilesPerTrigger", max_files_per_trigger))
+    if glob and is_folder(spark, f"{source_dir}/{glob}"):
+        return reader.load(f"{source_dir}/{glob}")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(source_dir)

@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, normalised
+from table_comparison import assert_same_rows, normalised
 from rillet.plans import employees as e
 
 CASES = [

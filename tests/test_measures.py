@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_rows
+from table_comparison import assert_same_rows, duck_rows
 from rillet.learn.evaluation import accuracy
 from rillet.plans import bank, flowers, fuel_economy as fe
 

@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_rows, normalised
+from table_comparison import assert_same_rows, duck_rows, normalised
 from rillet.learn.evaluation import root_mean_squared_error
 from rillet.plans import ratings as r
 

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from table_comparison import assert_same_rows
 from rillet.plans import scorecards as sc
 from rillet.sources.lines import read_numbered_lines
 from rillet.sources.textout import latest_version, read_key_value_text

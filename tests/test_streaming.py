@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_rows, normalised
+from table_comparison import assert_same_rows, duck_rows, normalised
 from rillet.plans import scorecards as sc
 from rillet.plans import texts as tx
 from rillet.streaming import live_posts as lp

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, normalised
+from table_comparison import assert_same_rows, normalised
 from rillet.learn.evaluation import accuracy
 from rillet.plans import texts as tx
 

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from table_comparison import assert_same_rows
 from rillet.learn.clustering import kmeans_assign
 from rillet.plans import vehicles as v
 
