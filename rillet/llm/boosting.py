@@ -44,7 +44,10 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int
     start = float(np.log(mean / (1 - mean)))
     if not len(rows):
         return Trees(np.zeros((0, inner), np.int64), np.zeros((0, inner)), np.zeros((0, inner + 1)), start)
-    edges = np.quantile(rows, np.linspace(0, 1, bins + 1)[1:-1], axis=0, method="lower").T
+    ordered = np.sort(rows.astype(float), axis=0)
+    at = np.linspace(0, len(rows) - 1, bins + 1)[1:-1].astype(int)
+    edges = np.stack([(column[at] + column[np.minimum(np.searchsorted(column, column[at], side="right"), len(rows) - 1)]) / 2
+                      for column in ordered.T])  # halfway to the next larger value
     binned = np.stack([np.searchsorted(e, column, side="left") for e, column in zip(edges, rows.T, strict=True)], axis=1)
     edges = np.column_stack((edges, np.full(width, np.inf)))
     cell = binned + np.arange(width) * bins
