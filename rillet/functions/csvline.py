@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+(?:"|$)|[^,]*)'
 
 
-def split_csv(line: Column) -> Column:
-    """Array of parsed field texts (quotes removed, ``""`` unescaped)."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
+def split_csv(line: Column, sep: str = ",") -> Column:
+    """Array of parsed field texts (quotes removed, ``""`` unescaped); ``sep`` is a comma or a semicolon."""
+    raw = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(CSV_FIELD_PATTERN.replace(",", sep)), 1)
     return F.transform(raw, unquote)
 
 

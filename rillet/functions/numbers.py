@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 # Shapes of accepted number text.
 SIGNED_INTEGER = r"\A[+-]?[0-9]+\z"
 UNSIGNED_INTEGER = r"\A[0-9]+\z"
+NEGATIVE_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 UNSIGNED_DECIMAL = r"\A[0-9]+(\.[0-9]+)?\z"
 SIGNED_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
@@ -57,6 +58,21 @@ def plain_decimal(c: Column | str) -> Column:
     return F.when(t.rlike(UNSIGNED_DECIMAL), t.try_cast("double"))
 
 
+def negative_int(c: Column | str) -> Column:
+    """Optional '-' and ASCII digits, after trimming spaces, as an int; null for
+    anything else or a number that does not fit."""
+    t = trim_spaces(c)
+    return F.when(t.rlike(r"\A-?[0-9]+\z"), t.try_cast("int"))
+
+
+def negative_decimal(c: Column | str) -> Column:
+    """Optional '-', ASCII digits and optionally '.' and digits, after trimming
+    spaces, as a double; null for anything else or a number that does not fit."""
+    t = trim_spaces(c)
+    number = t.try_cast("double")
+    return F.when(t.rlike(NEGATIVE_DECIMAL) & (F.abs(number) < float("inf")), number)
+
+
 def signed_decimal(c: Column | str) -> Column:
     """Decimal digits with an optional sign, point and exponent, after trimming
     spaces, as a double; null for anything else, also 'NaN', 'Infinity' and '1d'."""

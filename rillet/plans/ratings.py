@@ -365,7 +365,7 @@ def replay_title_totals(spark: SparkSession, source_dir: str, root: str, glob: s
                          max_files_per_trigger=files_per_batch)
     totals = (stream.where(F.col("rating").isNotNull()).groupBy("item_id")
               .agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum")))
-    final, _ = run_update_aggregate(spark, totals, ["item_id"], root)
+    final = run_update_aggregate(spark, totals, ["item_id"], root)
     return final.select("item_id", "ratings", "rating_sum",
                         (F.col("rating_sum") / F.col("ratings")).alias("mean_rating"))
 

@@ -12,7 +12,7 @@ lines is pre-summed in every task before the exchange.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.fold import COUNT_MIN_MAX, fold_by_key
@@ -125,6 +125,22 @@ def scorecard_player_games(spark: SparkSession, base_dir: str) -> DataFrame:
             .groupBy("key").agg(F.count(F.lit(1)).alias("games")))
 
 
+def scorecard_player_form(spark: SparkSession, base_dir: str, games: int = 5) -> DataFrame:
+    """Each player's goals in each of their last ``games`` games, the latest first.
+
+    Goals are added up per player and game before the ranking, and each task
+    keeps only its best-ranked games of a player before the exchange.
+    """
+    lines = (scorecard_lines(spark, base_dir)
+             .withColumn("game", first_value_of_key("Game"))
+             .where(F.col("game").isNotNull()))
+    goals = (explode_pieces(lines, [*LINE_ID, "game"]).where(F.col("status") == STATUS_COUNTED)
+             .groupBy("key", "game").agg(F.sum("value").cast("bigint").alias("goals")))
+    recency = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("game")))
+    return (goals.withColumn("recency", recency).where(F.col("recency") <= games)
+            .select("key", "recency", "game", "goals"))
+
+
 def scorecard_line_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct lines per source file and how many of them are blank."""
     lines = scorecard_lines(spark, base_dir)
@@ -265,6 +281,11 @@ WHERE NOT c.excluded AND c.key IS NOT NULL AND c.key <> '' AND c.value IS NOT NU
 GROUP BY c.key
 """)
 
+SCORECARD_PLAYER_FORM_SQL = SCORECARD_PLAYER_GAMES_SQL.replace(
+    "SELECT c.key, count(DISTINCT t.game) AS games",
+    "SELECT c.key, row_number() OVER (PARTITION BY c.key ORDER BY t.game DESC) AS recency, t.game, sum(c.value) AS goals"
+).replace("GROUP BY c.key", "GROUP BY c.key, t.game QUALIFY recency <= 5")
+
 SCORECARD_LINE_COUNT_SQL = """
 WITH lines AS (SELECT DISTINCT ON (source, line_no) source, line_no, line FROM scorecards)
 SELECT source, count(*) AS lines,

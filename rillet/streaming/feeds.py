@@ -74,16 +74,36 @@ def stream_into_log(spark: SparkSession, stream: DataFrame, log_root: str,
     return log
 
 
+def logged(spark: SparkSession, stream: DataFrame, root: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What :func:`run_reduced` has logged under ``root`` so far, not yet merged."""
+    return MergeLog(spark, f"{root}/batches").read(reduce(spark.createDataFrame([], stream.schema)).schema)
+
+
+def run_reduced(spark: SparkSession, stream: DataFrame, root: str, reduce: Callable[[DataFrame], DataFrame],
+                merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Reduce each available micro-batch on its own; return all of them, merged.
+
+    ``reduce`` turns the rows of a micro-batch into partial results, such as
+    counts per key. They are committed under the batch id. ``merge`` combines
+    the partial results of any batches into one of the same columns, so the
+    order and the size of the batches do not matter.
+    """
+    log = MergeLog(spark, f"{root}/batches")
+    run_available(stream, f"{root}/checkpoint", lambda batch, batch_id: log.append(batch_id, reduce(batch)))
+    rows = logged(spark, stream, root, reduce)
+    if log.maybe_compact(rows.schema, merge):
+        rows = logged(spark, stream, root, reduce)
+    return merge(rows) if log.part_count() > 1 else rows
+
+
 def run_update_aggregate(spark: SparkSession, aggregated: DataFrame, key_cols: list[str],
-                         root: str) -> tuple[DataFrame, list[dict]]:
+                         root: str) -> DataFrame:
     """Run a streaming aggregate over everything available; return its final state.
 
     The aggregate runs in update mode: each micro-batch emits the keys whose
     values changed, and they are committed to a merge log under the batch
-    id. The state store (and its watermark, if any) lives in the checkpoint,
-    so a restart continues the running values instead of starting over. The
-    current value of a key is the one from its latest batch. Also returns
-    the stream's progress reports (for counts such as rows dropped as late).
+    id. The state store lives in the checkpoint, so a restart continues the running values instead of starting over. The
+    current value of a key is the one from its latest batch.
     """
     log = MergeLog(spark, f"{root}/state")
 
@@ -98,13 +118,4 @@ def run_update_aggregate(spark: SparkSession, aggregated: DataFrame, key_cols: l
     state = log.read(schema)
     if log.part_count() > 1:
         state = latest_per_key(state, key_cols, "_batch_id")
-    return state.drop("_batch_id"), list(query.recentProgress)
-
-
-def rows_dropped_as_late(progress: list[dict]) -> int:
-    """Rows that stateful operators dropped because they arrived after the watermark."""
-    def field(obj, name, default):
-        return obj.get(name, default) if isinstance(obj, dict) else getattr(obj, name, default)
-
-    return sum(field(op, "numRowsDroppedByWatermark", 0) or 0
-               for report in progress for op in field(report, "stateOperators", []) or [])
+    return state.drop("_batch_id")

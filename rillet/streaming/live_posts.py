@@ -1,31 +1,30 @@
 """Live film posts: ingest, per-batch and windowed counts, live scoring.
 
-Posts arrive as files in ``received_at`` order; about one in a hundred is
-redelivered (an exact copy, same ``post_id``). Every job reads the files as
-a stream with an explicit schema and a bounded number of files per
-micro-batch, keeps its progress in a checkpoint and commits its output per
-batch id, so a stop and restart neither loses nor repeats rows.
-
-Counting jobs are windowed aggregates in update mode with a watermark: a
-window's state is dropped once the watermark passes its end, so state stays
-bounded however long the stream runs.
+About one post in a hundred is redelivered (an exact copy, same ``post_id``).
+Every job reads the files as a stream with an explicit schema and a bounded
+number of files per micro-batch, keeps its progress in a checkpoint and commits
+its output per batch id, so a stop and restart neither loses nor repeats rows.
+
+Files may come in any order. A micro-batch is therefore reduced on its own (to
+counts, or to one row per post) and merged with the others when the table is
+read: no watermark drops a row, and no state is held in memory between batches.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillet.operators.mergelog import MergeLog
+from rillet.operators.mergelog import DEFAULT_MAX_PARTS, MergeLog
 from rillet.operators.positions import running_total
 from rillet.plans.texts import trained_sentiment_model
 from rillet.session import work_dir
-from rillet.streaming.feeds import (file_stream, run_available, run_update_aggregate, rows_dropped_as_late,
-                                   start_stream)
+from rillet.streaming.feeds import file_stream, logged, run_available, run_reduced, start_stream
 
 POST_SCHEMA = T.StructType([
     T.StructField("post_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
@@ -34,10 +33,8 @@ POST_SCHEMA = T.StructType([
 ])
 COLUMNS = [f.name for f in POST_SCHEMA.fields]
 TABLE_GLOB = "live_posts.parquet"
-# Arrival-time delay tolerated before a window is final.
-ARRIVAL_LATENESS = "1 minute"
-# Posting-time delay tolerated before an event-time window is final.
-POSTING_LATENESS = "12 hours"
+# How long after its end a posting-time window counts as final.
+POSTING_LATENESS = timedelta(hours=12)
 
 
 def post_stream(spark: SparkSession, source_dir: str, glob: str | None = TABLE_GLOB,
@@ -46,43 +43,21 @@ def post_stream(spark: SparkSession, source_dir: str, glob: str | None = TABLE_G
     return file_stream(spark, source_dir, POST_SCHEMA, glob=glob, max_files_per_trigger=files_per_batch)
 
 
-def drop_copies(stream: DataFrame, key: str = "post_id") -> DataFrame:
-    """Drop copies by ``key`` within the stream's watermark, in two levels.
-
-    Streaming de-duplication has no map-side combine; keying the first level
-    by (key, input partition) collapses copies inside each input partition
-    across many tasks, so a post redelivered many times reaches the exact
-    level as at most one row per input partition. Both levels keep state only
-    within the watermark.
-    """
-    return (stream.withColumn("_part", F.spark_partition_id())
-            .dropDuplicatesWithinWatermark([key, "_part"]).drop("_part")
-            .dropDuplicatesWithinWatermark([key]))
-
-
-def without_redeliveries(stream: DataFrame, lateness: str = ARRIVAL_LATENESS) -> DataFrame:
-    """Drop redelivered copies by post_id; state is kept only within the watermark."""
-    return drop_copies(stream.withWatermark("received_at", lateness))
+def one_per_post(posts: DataFrame) -> DataFrame:
+    """One row per post_id; copies of a post are identical."""
+    return posts.dropDuplicates(["post_id"])
 
 
-def read_posts_table(log: MergeLog) -> DataFrame:
-    """The posts table from its committed batches, one row per post_id.
-
-    Each batch is already free of copies; across batches a copy is dropped
-    again here in case it arrived after the de-duplication state expired.
-    """
-    posts = log.read(POST_SCHEMA)
-    return posts.dropDuplicates(["post_id"]) if log.part_count() > 1 else posts
+def added_up(*keys: str, count: str):
+    """Merge step of counts: the sum of ``count`` for each of ``keys``."""
+    return lambda rows: rows.groupBy(*keys).agg(F.sum(count).alias(count))
 
 
 def ingest_posts(spark: SparkSession, source_dir: str, root: str, glob: str | None = TABLE_GLOB,
                  files_per_batch: int = 1) -> DataFrame:
     """Stream posts into a posts table without redelivered copies."""
-    log = MergeLog(spark, f"{root}/posts")
-    stream = without_redeliveries(post_stream(spark, source_dir, glob, files_per_batch)).select(*COLUMNS)
-    run_available(stream, f"{root}/checkpoint", lambda batch, batch_id: log.append(batch_id, batch))
-    log.maybe_compact(POST_SCHEMA, lambda rows: rows.dropDuplicates(["post_id"]))
-    return read_posts_table(log)
+    stream = post_stream(spark, source_dir, glob, files_per_batch).select(*COLUMNS)
+    return run_reduced(spark, stream, root, one_per_post, one_per_post)
 
 
 def live_post_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,13 +73,13 @@ def words(text: F.Column) -> F.Column:
 def word_counts_per_batch(spark: SparkSession, source_dir: str, root: str, glob: str | None = TABLE_GLOB,
                           files_per_batch: int = 1, batch_seconds: int = 3) -> DataFrame:
     """Word counts within each arrival interval, reset every interval."""
-    stream = post_stream(spark, source_dir, glob, files_per_batch).withWatermark("received_at", ARRIVAL_LATENESS)
-    counts = (stream.select(F.window("received_at", f"{batch_seconds} seconds").alias("w"),
-                            F.explode(words(F.col("text"))).alias("word"))
-              .groupBy("w", "word").agg(F.count(F.lit(1)).alias("count"))
-              .select(F.col("w.start").alias("batch_start"), "word", "count"))
-    final, _ = run_update_aggregate(spark, counts, ["batch_start", "word"], root)
-    return final
+    def count(posts: DataFrame) -> DataFrame:
+        return (posts.select(F.window("received_at", f"{batch_seconds} seconds").start.alias("batch_start"),
+                             F.explode(words(F.col("text"))).alias("word"))
+                .groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count")))
+
+    return run_reduced(spark, post_stream(spark, source_dir, glob, files_per_batch), root, count,
+                       added_up("batch_start", "word", count="count"))
 
 
 def live_post_word_counts_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,13 +89,14 @@ def live_post_word_counts_per_batch(spark: SparkSession, base_dir: str) -> DataF
 
 def batch_line_counts(spark: SparkSession, source_dir: str, root: str, glob: str | None = TABLE_GLOB,
                       files_per_batch: int = 1, batch_seconds: int = 3) -> DataFrame:
-    """Rows per arrival interval, kept in the checkpointed state across restarts."""
-    stream = post_stream(spark, source_dir, glob, files_per_batch).withWatermark("received_at", ARRIVAL_LATENESS)
-    counts = (stream.groupBy(F.window("received_at", f"{batch_seconds} seconds").alias("w"))
-              .agg(F.count(F.lit(1)).alias("lines"))
-              .select(F.col("w.start").alias("batch_start"), "lines"))
-    final, _ = run_update_aggregate(spark, counts, ["batch_start"], root)
-    return final
+    """Rows per arrival interval, continued across restarts."""
+    def count(posts: DataFrame) -> DataFrame:
+        return (posts.groupBy(F.window("received_at", f"{batch_seconds} seconds").alias("w"))
+                .agg(F.count(F.lit(1)).alias("lines"))
+                .select(F.col("w.start").alias("batch_start"), "lines"))
+
+    return run_reduced(spark, post_stream(spark, source_dir, glob, files_per_batch), root, count,
+                       added_up("batch_start", count="lines"))
 
 
 def running_line_count(spark: SparkSession, source_dir: str, root: str, glob: str | None = TABLE_GLOB,
@@ -138,12 +114,13 @@ def live_post_running_line_count(spark: SparkSession, base_dir: str) -> DataFram
 def sliding_window_counts(spark: SparkSession, source_dir: str, root: str, glob: str | None = TABLE_GLOB,
                           files_per_batch: int = 1, length: int = 6, slide: int = 3) -> DataFrame:
     """Rows per ``length``-second arrival window, sliding every ``slide`` seconds."""
-    stream = post_stream(spark, source_dir, glob, files_per_batch).withWatermark("received_at", ARRIVAL_LATENESS)
-    counts = (stream.groupBy(F.window("received_at", f"{length} seconds", f"{slide} seconds").alias("w"))
-              .agg(F.count(F.lit(1)).alias("lines"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lines"))
-    final, _ = run_update_aggregate(spark, counts, ["window_start"], root)
-    return final
+    def count(posts: DataFrame) -> DataFrame:
+        return (posts.groupBy(F.window("received_at", f"{length} seconds", f"{slide} seconds").alias("w"))
+                .agg(F.count(F.lit(1)).alias("lines"))
+                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lines"))
+
+    return run_reduced(spark, post_stream(spark, source_dir, glob, files_per_batch), root, count,
+                       added_up("window_start", "window_end", count="lines"))
 
 
 def live_post_sliding_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,30 +128,37 @@ def live_post_sliding_window_counts(spark: SparkSession, base_dir: str) -> DataF
     return sliding_window_counts(spark, base_dir, work_dir(spark, "live-sliding"))
 
 
+def with_posting_window(posts: DataFrame, minutes: int = 10) -> DataFrame:
+    """Posts that have a posting time, with the start of their window of it."""
+    return (posts.where(F.col("posted_at").isNotNull())
+            .withColumn("window_start", F.window("posted_at", f"{minutes} minutes").start))
+
+
+def is_late(lateness: timedelta, minutes: int = 10) -> F.Column:
+    """Whether a post arrived after its window's end plus ``lateness``."""
+    return F.col("received_at") > F.col("window_start") + F.lit(timedelta(minutes=minutes) + lateness)
+
+
 @dataclass
 class EventTimeResult:
     counts: DataFrame
-    dropped_as_late: int
+    late: DataFrame
 
 
 def event_time_counts(spark: SparkSession, source_dir: str, root: str, glob: str | None = TABLE_GLOB,
                       files_per_batch: int = 1, minutes: int = 10,
-                      lateness: str = POSTING_LATENESS) -> EventTimeResult:
+                      lateness: timedelta = POSTING_LATENESS) -> EventTimeResult:
     """Distinct posts per window of posting time, late arrivals in their own window.
 
-    Windows are final once the posting-time watermark (maximum seen minus
-    ``lateness``) passes their end; rows arriving after that are dropped and
-    counted in ``dropped_as_late``.
+    ``late`` holds the posts that came after their window was final, that is
+    later than ``lateness`` after its end; they count in their window all the same.
     """
-    stream = (post_stream(spark, source_dir, glob, files_per_batch)
-              .where(F.col("posted_at").isNotNull())
-              .withWatermark("posted_at", lateness))
-    stream = drop_copies(stream)
-    counts = (stream.groupBy(F.window("posted_at", f"{minutes} minutes").alias("w"))
-              .agg(F.count(F.lit(1)).alias("posts"))
-              .select(F.col("w.start").alias("window_start"), "posts"))
-    final, progress = run_update_aggregate(spark, counts, ["window_start"], root)
-    return EventTimeResult(final, rows_dropped_as_late(progress))
+    def keys(posts: DataFrame) -> DataFrame:
+        return one_per_post(with_posting_window(posts, minutes).select("post_id", "window_start", "received_at"))
+
+    posts = run_reduced(spark, post_stream(spark, source_dir, glob, files_per_batch), root, keys, one_per_post)
+    return EventTimeResult(posts.groupBy("window_start").agg(F.count(F.lit(1)).alias("posts")),
+                           posts.where(is_late(lateness, minutes)))
 
 
 def live_post_event_time_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,14 +166,45 @@ def live_post_event_time_counts(spark: SparkSession, base_dir: str) -> DataFrame
     return event_time_counts(spark, base_dir, work_dir(spark, "live-event-time")).counts
 
 
-def scored_posts(spark: SparkSession, source_dir: str, model_path: str, glob: str | None = TABLE_GLOB,
-                 files_per_batch: int = 1) -> DataFrame:
-    """The streaming plan: posts with text, copies dropped, scored by the stored model."""
-    model = PipelineModel.load(model_path)
-    stream = without_redeliveries(post_stream(spark, source_dir, glob, files_per_batch)
-                                  .where(F.col("text").isNotNull()))
-    return model.transform(stream.select("post_id", "received_at", "text")) \
-        .select("post_id", "received_at", "prediction", "text")
+@dataclass
+class LatePosts:
+    rows: DataFrame
+    found: int
+
+
+def late_posts(spark: SparkSession, source_dir: str, root: str, lateness: timedelta,
+               glob: str | None = TABLE_GLOB, files_per_batch: int = 1) -> LatePosts:
+    """Posts that arrive later than ``lateness`` after the end of their posting-time window.
+
+    ``rows`` are those of all runs so far, ``found`` is the number that this run added.
+    """
+    def late(posts: DataFrame) -> DataFrame:
+        return one_per_post(with_posting_window(posts).where(is_late(lateness))
+                            .select("post_id", "window_start", "posted_at", "received_at"))
+
+    stream = post_stream(spark, source_dir, glob, files_per_batch)
+    before = one_per_post(logged(spark, stream, root, late)).count()
+    rows = run_reduced(spark, stream, root, late, one_per_post)
+    return LatePosts(rows, rows.count() - before)
+
+
+def live_post_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts that arrive more than an hour after their 10-minute posting-time window."""
+    return late_posts(spark, base_dir, work_dir(spark, "live-late"), timedelta(hours=1)).rows
+
+
+def score_into(log: MergeLog, model: PipelineModel):
+    """Micro-batch step: score posts that have text, one row per post, and log the predictions.
+
+    The log is folded now and then, so that a stream that runs for long leaves few parts to read.
+    """
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        posts = one_per_post(batch.where(F.col("text").isNotNull()).select("post_id", "received_at", "text"))
+        log.append(batch_id, model.transform(posts).select("post_id", "received_at", "prediction", "text"))
+        if batch_id % DEFAULT_MAX_PARTS == DEFAULT_MAX_PARTS - 1:
+            log.maybe_compact(PREDICTION_SCHEMA, one_per_post)
+
+    return commit
 
 
 def start_live_scoring(spark: SparkSession, source_dir: str, model_path: str, root: str,
@@ -200,9 +215,8 @@ def start_live_scoring(spark: SparkSession, source_dir: str, model_path: str, ro
     Predictions accumulate in the merge log under ``root``/predictions; read
     them with :func:`read_predictions`.
     """
-    log = MergeLog(spark, f"{root}/predictions")
-    return start_stream(scored_posts(spark, source_dir, model_path, glob, files_per_batch),
-                        f"{root}/checkpoint", lambda batch, batch_id: log.append(batch_id, batch),
+    commit = score_into(MergeLog(spark, f"{root}/predictions"), PipelineModel.load(model_path))
+    return start_stream(post_stream(spark, source_dir, glob, files_per_batch), f"{root}/checkpoint", commit,
                         every=every, name="live_post_scoring")
 
 
@@ -216,7 +230,7 @@ def read_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Committed predictions, one row per post_id."""
     log = MergeLog(spark, f"{root}/predictions")
     predictions = log.read(PREDICTION_SCHEMA)
-    return predictions.dropDuplicates(["post_id"]) if log.part_count() > 1 else predictions
+    return one_per_post(predictions) if log.part_count() > 1 else predictions
 
 
 def score_stream(spark: SparkSession, source_dir: str, model_path: str, root: str,
@@ -227,10 +241,8 @@ def score_stream(spark: SparkSession, source_dir: str, model_path: str, root: st
     classifier) is loaded once and applied row by row, so a post's
     prediction does not depend on what else is in its batch.
     """
-    log = MergeLog(spark, f"{root}/predictions")
-    run_available(scored_posts(spark, source_dir, model_path, glob, files_per_batch), f"{root}/checkpoint",
-                  lambda batch, batch_id: log.append(batch_id, batch))
-    log.maybe_compact(PREDICTION_SCHEMA, lambda rows: rows.dropDuplicates(["post_id"]))
+    commit = score_into(MergeLog(spark, f"{root}/predictions"), PipelineModel.load(model_path))
+    run_available(post_stream(spark, source_dir, glob, files_per_batch), f"{root}/checkpoint", commit)
     return read_predictions(spark, root)
 
 
@@ -270,3 +282,11 @@ SELECT to_timestamp(floor(epoch_us(posted_at) / 600000000) * 600) AS window_star
 FROM (SELECT DISTINCT ON (post_id) post_id, posted_at FROM live_posts WHERE posted_at IS NOT NULL)
 GROUP BY 1
 """
+
+LIVE_POST_LATE_ROWS_SQL = """
+SELECT post_id, window_start, posted_at, received_at
+FROM (SELECT DISTINCT ON (post_id) post_id, posted_at, received_at,
+             to_timestamp(floor(epoch_us(posted_at) / 600000000) * 600) AS window_start
+      FROM live_posts WHERE posted_at IS NOT NULL)
+WHERE epoch_us(received_at) > epoch_us(window_start) + 4200000000
+"""

@@ -39,7 +39,7 @@ def stream_player_totals(spark: SparkSession, source_dir: str, root: str,
     lines = lines.dropDuplicates(["source", "line_no"])
     totals = (explode_pieces(lines, ["source", "line_no"]).where(F.col("status") == STATUS_COUNTED)
               .groupBy("key").agg(F.sum("value").alias("total")))
-    final, _ = run_update_aggregate(spark, totals, ["key"], root)
+    final = run_update_aggregate(spark, totals, ["key"], root)
     return final.select("key", F.col("total").cast("bigint").alias("total"))
 
 

@@ -4,6 +4,7 @@ batching, and restarts neither lose nor repeat rows."""
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -22,6 +23,7 @@ CASES = [
     (lp.live_post_running_line_count, lp.LIVE_POST_RUNNING_LINE_COUNT_SQL),
     (lp.live_post_sliding_window_counts, lp.LIVE_POST_SLIDING_WINDOW_COUNTS_SQL),
     (lp.live_post_event_time_counts, lp.LIVE_POST_EVENT_TIME_COUNTS_SQL),
+    (lp.live_post_late_rows, lp.LIVE_POST_LATE_ROWS_SQL),
 ]
 
 
@@ -74,11 +76,46 @@ def test_window_counts_do_not_depend_on_batching(spark, small_dir, scratch):
     assert normalised(lines.collect()) == normalised(
         duck_rows(lp.LIVE_POST_RUNNING_LINE_COUNT_SQL, small_dir, ["live_posts"]))
     result = lp.event_time_counts(spark, src, os.path.join(scratch, "e1"), glob=None, files_per_batch=1)
-    assert result.dropped_as_late == 0
+    assert result.late.count() == 0
     assert normalised(result.counts.collect()) == normalised(
         duck_rows(lp.LIVE_POST_EVENT_TIME_COUNTS_SQL, small_dir, ["live_posts"]))
 
 
+def test_posts_in_any_file_order_give_the_same_tables(spark, small_dir, scratch):
+    posts = spark.read.parquet(f"{small_dir}/live_posts.parquet")
+    parts = os.path.join(scratch, "parts")
+    posts.repartition(6, "post_id").write.parquet(os.path.join(parts, "live_posts.parquet"))
+    newest_first = _arrivals(posts, os.path.join(scratch, "newest-first"), 5, F.col("received_at").desc())
+    for name, stream, sql in [
+            ("ingest", lp.ingest_posts, lp.LIVE_POST_INGEST_SQL),
+            ("words", lp.word_counts_per_batch, lp.LIVE_POST_WORD_COUNTS_SQL),
+            ("lines", lp.running_line_count, lp.LIVE_POST_RUNNING_LINE_COUNT_SQL),
+            ("sliding", lp.sliding_window_counts, lp.LIVE_POST_SLIDING_WINDOW_COUNTS_SQL),
+            ("event", lambda *a, **k: lp.event_time_counts(*a, **k).counts, lp.LIVE_POST_EVENT_TIME_COUNTS_SQL)]:
+        want = normalised(duck_rows(sql, small_dir, ["live_posts"]))
+        assert normalised(stream(spark, parts, os.path.join(scratch, f"{name}-1")).collect()) == want, name
+        assert normalised(stream(spark, newest_first, os.path.join(scratch, f"{name}-2"), glob=None).collect()) == want, name
+
+
+def test_late_posts_of_each_run(spark, scratch):
+    # Made-up posts: the window of 00:00 ends at 00:10, so 01:10 is in time and a second later is late.
+    def write(name, rows):
+        (spark.createDataFrame(rows, "post_id long, received_at string, posted_at string, author string, text string")
+         .withColumns({c: F.col(c).cast("timestamp") for c in ("received_at", "posted_at")})
+         .coalesce(1).write.parquet(os.path.join(scratch, "late", name)))
+
+    def run():
+        return lp.late_posts(spark, os.path.join(scratch, "late/*"), os.path.join(scratch, "r"), timedelta(hours=1), glob=None)
+
+    write("a", [(1, "2026-03-02 01:10:00", "2026-03-02 00:03:00", "a", "x"), (2, "2026-03-02 01:10:01", "2026-03-02 00:03:00", "a", "x"),
+                (3, "2026-03-02 09:00:00", None, "a", "x")])
+    first = run()
+    assert (first.found, [r.post_id for r in first.rows.collect()]) == (1, [2])
+    write("b", [(2, "2026-03-02 01:10:01", "2026-03-02 00:03:00", "a", "x"), (4, "2026-03-03 00:00:00", "2026-03-02 00:00:00", "b", None)])
+    second = run()
+    assert (second.found, sorted(r.post_id for r in second.rows.collect())) == (1, [2, 4])
+
+
 def test_live_scoring_equals_batch_scoring(spark, small_dir, scratch):
     model_path = os.path.join(scratch, "model")
     tx.sentiment_model_job(spark, small_dir, model_path)
