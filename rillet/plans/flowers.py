@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +14,7 @@ from rillet.functions.sampling import is_held_out
 from rillet.learn.evaluation import accuracy, confusion_matrix
 from rillet.learn.pipelines import fit_cached
 from rillet.learn.store import model_root, save_committed, stored_model
+from rillet.operators.positions import with_positions
 from rillet.operators.stats import column_stats
 from rillet.sources.tables import read_table, table_path
 
@@ -46,18 +47,11 @@ def flower_species_encode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def flower_species_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Species indexed by descending frequency (ties by text), with counts.
-
-    ``StringIndexer`` fits the label order; the fitted labels are a model
-    parameter (one entry per distinct label), joined back to the counts.
-    """
-    known = flowers(spark, base_dir).where(F.col("species").isNotNull()).select("species")
-    indexer = StringIndexer(inputCol="species", outputCol="label_index",
-                            stringOrderType="frequencyDesc").fit(known)
-    order = spark.createDataFrame([(s, float(i)) for i, s in enumerate(indexer.labels)],
-                                  "species string, label_index double")
-    counts = known.groupBy("species").agg(F.count(F.lit(1)).alias("rows"))
-    return counts.join(order, "species").select("species", "rows", "label_index")
+    """Species indexed by descending frequency (ties by text), with counts."""
+    counts = (flowers(spark, base_dir).where(F.col("species").isNotNull())
+              .groupBy("species").agg(F.count(F.lit(1)).alias("rows")))
+    return (with_positions(counts, [F.desc("rows"), F.asc("species")])
+            .select("species", "rows", (F.col("pos") - 1).cast("double").alias("label_index")))
 
 
 @dataclass

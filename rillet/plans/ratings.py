@@ -152,10 +152,10 @@ def ratings_monthly_volume(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ratings_distinct_users_approx(spark: SparkSession, base_dir: str,
-                                  relative_sd: float = 0.01) -> DataFrame:
-    """Approximate distinct raters per title (HyperLogLog++, every row counted)."""
+                                  lg_size: int = 12) -> DataFrame:
+    """Approximate distinct raters per title, from sketches of up to 2 ** ``lg_size`` slots that stay small for small titles."""
     return (ratings(spark, base_dir).groupBy("item_id")
-            .agg(F.approx_count_distinct("user_id", relative_sd).cast("bigint").alias("users_approx")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_size)).alias("users_approx")))
 
 
 def rating_median_approx(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:

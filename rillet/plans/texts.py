@@ -114,9 +114,14 @@ def corpus_vocabulary_union(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def corpus_vocabulary_intersect(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct word tokens found in both the film posts and the SMS messages."""
-    return vocabulary(posts(spark, base_dir), "text").intersect(
-        vocabulary(sms(spark, base_dir).where(F.col("message").isNotNull()), "message"))
+    """Distinct word tokens found in both the film posts and the SMS messages.
+
+    One aggregate over both sides, so a frequent word leaves each task once.
+    """
+    both = vocabulary(posts(spark, base_dir), "text").withColumn("_sms", F.lit(False)).union(
+        vocabulary(sms(spark, base_dir).where(F.col("message").isNotNull()), "message").withColumn("_sms", F.lit(True)))
+    return (both.groupBy("term").agg(F.bool_or("_sms").alias("_in_sms"), F.bool_and("_sms").alias("_only_sms"))
+            .where("_in_sms AND NOT _only_sms").select("term"))
 
 
 # --- characters and normalisation ------------------------------------------------

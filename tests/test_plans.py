@@ -15,7 +15,7 @@ NATIVE_JOBS = [
     vehicles.vehicle_hp_by_make, vehicles.vehicle_lines_parse, vehicles.vehicle_shortest_line,
     employees.employee_department_report, employees.employee_gender_counts,
     ratings.ratings_latest_per_pair, ratings.title_popularity, ratings.genre_year_rating_summary,
-    texts.sms_term_frequency, texts.opinion_char_frequency,
+    texts.sms_term_frequency, texts.opinion_char_frequency, texts.corpus_vocabulary_intersect,
 ]
 
 
