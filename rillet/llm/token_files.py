@@ -33,15 +33,17 @@ _WORD_START = re.compile(r"(?<=\S)(?= )")
 
 
 def split_words(text: str) -> list[str]:
-    """Parts of a text that a byte-level BPE tokenizer encodes independently: each starts with a blank after another character."""
+    """Parts of a text that a byte-level BPE tokenizer encodes independently: each starts with a blank after another character.
+
+    Special tokens are found as well if they hold no blank.
+    """
     return _WORD_START.split(text) if _BLANK_RUN.search(text) else text.replace(" ", "\0 ").split("\0")
 
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordNumbers:
-    """Ids of words by the tokenizers library; special tokens in a text are ordinary text."""
+    """Ids of words by the tokenizers library, which also finds special tokens in a text."""
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     return WordNumbers(lambda words: (e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
 
 

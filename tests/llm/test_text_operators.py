@@ -101,7 +101,6 @@ def test_token_files_round_trip(spark, scratch):
     parts = ["a", " ", "\n", "'s", "1", "é", "!", "\t", "the", "<|endoftext|>", "\0"]
     texts = ODD_TEXTS + ["".join(draw.choice(parts) for _ in range(draw.randrange(20))) for _ in range(500)]
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    library.encode_special_tokens = True
     write_token_files(table(spark, enumerate(texts)), f"{scratch}/tokens")
     start = 0
     for row in with_starts(read_token_files(spark, f"{scratch}/tokens")).orderBy("doc_id").collect():
