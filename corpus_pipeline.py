@@ -25,10 +25,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     return docs.join(scores.filter("score < 0.3").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a number of its own for every row (``_row``), as ids can be null or occur twice."""
+    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of texts that share 80 % of their five-word shingles."""
-    copies = near_duplicate_groups(docs, percent=80, width=5).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row, that of the smallest id, of each group of texts that share 80 % of their five-word shingles."""
+    rows = _numbered(docs)
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), percent=80, width=5)
+    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+            .groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("_first")).select("_first._row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -36,11 +44,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
     Half a character at the edge of a cut goes as well, and so do replacement characters in a text that is cut.
     """
-    cut = (without_repeated_passages(docs, length=250).filter(F.size("removed") > 0)
-           .select("doc_id", F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")).alias("_kept")).dropDuplicates(["doc_id"]))
+    rows = _numbered(docs)
+    cut = (without_repeated_passages(rows.select(F.col("_row").alias("doc_id"), "text"), length=250).filter(F.size("removed") > 0)
+           .select(F.col("doc_id").alias("_row"),
+                   F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")).alias("_kept")))
     text = F.coalesce("_kept", "text")
-    return docs.join(cut, "doc_id", "left").withColumns({"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
-                                                        ).select(docs.columns)
+    return rows.join(cut, "_row", "left").withColumns({"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+                                                      ).select(docs.columns)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
