@@ -13,7 +13,8 @@ substring of ``ANCHOR`` bytes with the smallest hash in it. Equal windows have
 equal anchors, so occurrences of one anchor with the text around them form a
 collection of their own, aligned at the anchor; a round then touches one symbol
 per occurrence instead of all suffixes so far. Occurrences with equal
-surroundings are counted and sent once. Their columns lie in a temporary file
+surroundings are represented by two of them, which is enough to find each other.
+Their columns lie in a temporary file
 that is read in sequence, so a group's memory is a few numbers per occurrence.
 """
 
@@ -53,15 +54,15 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int, first: int = 0, last: int | None = None
-            ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+            ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchors of the windows inside the rows that start at positions ``first`` to ``last - 1``.
 
-    Returns their positions and hashes, the bytes before and after them that
-    a window around them can reach, and a hash of those surroundings.
+    Returns their positions and hashes, and a hash of the surroundings that a
+    window around them can reach.
     """
     n = len(data)
     if n < length:
-        return (np.zeros(0, np.int64), np.zeros(0, _U64)) + (np.zeros(0, np.int64),) * 2 + (np.zeros(0, _U64),)
+        return np.zeros(0, np.int64), np.zeros(0, _U64), np.zeros(0, _U64)
     sums = np.zeros(n + 1, _U64)
     np.cumsum((data.astype(_U64) + _U64(1)) * powers(BASE, n), out=sums[1:])
     back = powers(INVERSE, n + 1)
@@ -83,7 +84,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int, first: int = 0,
     before = np.minimum(at - offsets[row], length - ANCHOR)
     after = np.minimum(offsets[row + 1] - at, length)
     around = mix64((sums[at + after] - sums[at - before]) * back[at - before]) + mix64((before << 32) + after)
-    return at, hashes[at], before, after, around
+    return at, hashes[at], around
 
 
 def _pieces(offsets: np.ndarray, length: int) -> Iterator[tuple[int, int, int, int | None]]:
@@ -99,7 +100,7 @@ def _pieces(offsets: np.ndarray, length: int) -> Iterator[tuple[int, int, int, i
 
 
 def _find_anchors(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    names = ["doc_id", "text_key", "anchor", "around", "position", "before", "after"]
+    names = ["doc_id", "text_key", "anchor", "around", "position"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,7 +108,7 @@ def _find_anchors(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
             latest = -1
             for low, high, first, last in _pieces(offsets, length):
                 bounds = np.unique(np.clip(offsets, low, high)) - low
-                at, hashes, before, after, around = anchors(data[low:high], bounds, length, first, last)
+                at, hashes, around = anchors(data[low:high], bounds, length, first, last)
                 new = at + low > latest
                 if not new.any():
                     continue
@@ -117,8 +118,7 @@ def _find_anchors(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
                      pa.array(hashes[new].view(np.int64)), pa.array(around[new].view(np.int64)),
-                     pa.array(at - offsets[row]), pa.array(before[new].astype(np.int32)),
-                     pa.array(after[new].astype(np.int32))], names)
+                     pa.array(at - offsets[row])], names)
     return run
 
 
@@ -258,6 +258,20 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_bytes", "removed", "kept"])
 
 
+def surroundings(keyed: DataFrame, found: DataFrame, length: int) -> DataFrame:
+    """The bytes around anchors that occur more than once: two occurrences of equal surroundings, one of others.
+
+    ``keyed`` has text_key and text, ``found`` the anchors in them.
+    """
+    place = F.struct("text_key", "position")
+    kinds = found.groupBy("anchor", "around").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
+    several = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("_all")).filter("_all > 1").select("anchor")
+    wanted = (kinds.join(several, "anchor").select("anchor", "around", F.explode(F.array_distinct(F.array("_first", "_last"))).alias("at"))
+              .groupBy("at.text_key").agg(F.collect_list(F.struct("at.position", "anchor", "around")).alias("wanted")))
+    return keyed.join(wanted, "text_key").select("text", "wanted").mapInArrow(
+        _cut_surroundings(length), "anchor long, around long, bytes binary")
+
+
 def without_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     """Every document without the bytes that a string of ``length`` bytes found elsewhere covers.
 
@@ -274,22 +288,11 @@ def without_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     keyed = docs.withColumn("text_key", F.xxhash64("doc_id", "text"))
     found = staged(keyed.select("doc_id", "text_key", "text").mapInArrow(
-        _find_anchors(length), "doc_id long, text_key long, anchor long, around long, position long, before int, after int")
+        _find_anchors(length), "doc_id long, text_key long, anchor long, around long, position long")
         .drop("doc_id"), "anchors")
-    kinds = (found.groupBy("anchor", "around")
-             .agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("text_key", "position")).alias("at"),
-                  F.first("before").alias("before"), F.first("after").alias("after")))
-    several = (found.groupBy("anchor").agg(F.min("around").alias("_least"), F.max("around").alias("_most"), F.count(F.lit(1)).alias("_all"))
-               .filter("_all > 1").select("anchor", (F.col("_least") < F.col("_most")).alias("several")))
-    kinds = staged(kinds.join(several, "anchor"), "anchor-kinds")
-    wanted = (kinds.filter("several").groupBy("at.text_key")
-              .agg(F.collect_list(F.struct("at.position", "anchor", "around")).alias("wanted")))
-    around = keyed.join(wanted, "text_key").select("text", "wanted").mapInArrow(
-        _cut_surroundings(length), "anchor long, around long, bytes binary")
-    compared = around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    compared = surroundings(keyed, found, length).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _compare_surroundings(length), "anchor long, around long, from int, to int")
-    whole = kinds.filter("times > 1").select("anchor", "around", -F.col("before"), "after")
-    spans = staged(compared.union(whole).groupBy("anchor", "around").agg(F.collect_set(F.struct("from", "to")).alias("near")), "repeated-spans")
+    spans = staged(compared.groupBy("anchor", "around").agg(F.collect_set(F.struct("from", "to")).alias("near")), "repeated-spans")
     moved = F.transform("near", lambda s: F.struct((s["from"] + F.col("position")).alias("from"), (s["to"] + F.col("position")).alias("to")))
     by_text = (found.join(spans, ["anchor", "around"]).groupBy("text_key").agg(F.flatten(F.collect_set(moved)).alias("spans")))
     return keyed.join(by_text, "text_key", "left").select("doc_id", "text", "spans").mapInArrow(

@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from rillet.llm.mixing import mixing_rates
 from rillet.llm.near_duplicates import near_duplicate_groups
 from rillet.llm.pieces import MODEL_FILE, with_piece_ids
 from rillet.llm.quality import quality_scores
-from rillet.llm.repeated_passages import without_repeated_passages
+from rillet.llm.repeated_passages import anchors, surroundings, without_repeated_passages
 from rillet.llm.token_files import TOKENIZER_FILE, read_token_files, with_starts, write_token_files
 from rillet.llm.toxicity import fit_toxicity, with_toxicity
 
@@ -86,6 +87,24 @@ def test_repeated_passages_equal_brute_force(spark):
     assert sorted(map(tuple, got)) == want
 
 
+def anchored(spark, texts, length):
+    """Texts with their keys, and the anchors in them."""
+    keyed = spark.createDataFrame(list(enumerate(texts)), "text_key long, text string")
+    raw = [np.frombuffer(t.encode(), np.uint8) for t in texts]
+    rows = [(i, *(int(x.view(np.int64)) for x in (a, b, p))) for i, t in enumerate(raw)
+            for p, a, b in zip(*anchors(t, np.array([0, len(t)]), length), strict=True)]
+    return keyed, spark.createDataFrame(rows, "text_key long, anchor long, around long, position long")
+
+
+def test_equal_surroundings_are_compared_with_each_other(spark):
+    draw = random.Random(8)
+    text = "".join(draw.choice("abcde ") for _ in range(500))
+    keyed, found = anchored(spark, [text] * 3, 60)
+    times = surroundings(keyed, found, 60).groupBy("anchor").count().collect()
+    assert len(times) == found.select("anchor").distinct().count() > 0
+    assert {r["count"] for r in times} == {2}
+
+
 def test_pieces_equal_the_library(spark):
     draw = random.Random(4)
     parts = ["a", " ", "  ", "▁", "the", "ing", "\n", "é", "1", "\0", "", "中", "<s>", "...", "    "]
