@@ -14,7 +14,9 @@ equal anchors, so occurrences of one anchor with the text around them form a
 collection of their own, aligned at the anchor; a round then touches one symbol
 per occurrence instead of all suffixes so far. Occurrences with equal
 surroundings are represented by two of them, which is enough to find each other.
-Their columns lie in a temporary file
+A frequent anchor's occurrences are dealt out by the text next to it: half of
+what a window holds besides the anchor lies on one side at least, so equal
+windows meet among those with equal text after the anchor or before it. Their columns lie in a temporary file
 that is read in sequence, so a group's memory is a few numbers per occurrence.
 """
 
@@ -37,6 +39,8 @@ _U64 = np.uint64
 ANCHOR = 32
 #: Bytes of text worked on at a time; positions in them fit the low bits of a hash.
 _SLICE_BYTES, _POSITION_BITS = 2_000_000, 22
+#: Occurrences from which on an anchor's surroundings are dealt out by the text next to it.
+_FREQUENT = 1000
 #: Never part of UTF-8 text; stands for what lies outside a document.
 _OUTSIDE = 255
 
@@ -122,27 +126,41 @@ def _find_anchors(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     return run
 
 
+def _sides(cut: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows with enough text after the anchor, then those with enough before it, and hashes of that text."""
+    reach, half = length - ANCHOR, (length - ANCHOR + 1) // 2
+    for salt, first in enumerate((reach + ANCHOR, reach - half)):
+        side = cut[:, first:first + half]
+        rows = np.flatnonzero((side != _OUTSIDE).all(axis=1))
+        yield rows, mix64((side[rows] + _U64(1)) @ powers(BASE, half) + _U64(salt)).view(np.int64)
+
+
 def _cut_surroundings(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The bytes around each wanted anchor, as rows of one width."""
+    """The bytes around each wanted anchor, as rows of one width; those of a frequent anchor once for each side."""
     reach = length - ANCHOR
-    names = ["anchor", "around", "bytes"]
+    names = ["anchor", "side", "around", "bytes"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_buffer(batch.column(0))
             wanted = batch.column(1)
             rows = np.repeat(np.arange(len(batch)), np.diff(wanted.offsets.to_numpy()))
-            position, anchor, around = wanted.flatten().flatten()
+            position, anchor, around, frequent = wanted.flatten().flatten()
+            frequent = frequent.to_numpy(zero_copy_only=False)
             place = position.to_numpy() + offsets[rows]
             for i in range(0, len(rows), 4096):
                 at = place[i:i + 4096, None] + np.arange(-reach, length)
                 outside = (at < offsets[rows[i:i + 4096], None]) | (at >= offsets[rows[i:i + 4096] + 1, None])
                 cut = data[np.clip(at, 0, len(data) - 1)]
                 cut[outside] = _OUTSIDE
-                packed = pa.FixedSizeBinaryArray.from_buffers(
-                    pa.binary(reach + length), len(cut), [None, pa.py_buffer(np.ascontiguousarray(cut))])
-                yield pa.RecordBatch.from_arrays(
-                    [anchor.slice(i, len(cut)), around.slice(i, len(cut)), packed.cast(pa.binary())], names)
+                many = np.flatnonzero(frequent[i:i + 4096])
+                single = np.flatnonzero(~frequent[i:i + 4096])
+                for at, side in [(single, np.zeros(len(single), np.int64)), *((many[rows], key) for rows, key in _sides(cut[many], length))]:
+                    if len(at):
+                        packed = pa.FixedSizeBinaryArray.from_buffers(
+                            pa.binary(reach + length), len(at), [None, pa.py_buffer(np.ascontiguousarray(cut[at]))])
+                        yield pa.RecordBatch.from_arrays(
+                            [anchor.take(pa.array(at + i)), pa.array(side), around.take(pa.array(at + i)), packed.cast(pa.binary())], names)
     return run
 
 
@@ -221,14 +239,15 @@ def _compare_surroundings(length: int) -> Callable[[Iterator[pa.RecordBatch]], I
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns, keys = Columns(width), []
-        for part in group_parts(batches, ["anchor"], least_rows=20_000):
+        for part in group_parts(batches, ["anchor", "side"], least_rows=20_000):
             if part is not None:
-                data, offsets = text_buffer(part.column(2))
+                data, offsets = text_buffer(part.column(3))
                 columns.add(data.reshape(len(part), width))
-                keys.append((part.column(0).to_numpy(), part.column(1).to_numpy()))
+                keys.append([part.column(k).to_numpy() for k in range(3)])
                 continue
-            anchor, around = (np.concatenate(x) for x in zip(*keys, strict=True))
-            row, first, last = repeated_windows(columns.backwards(), anchor, width, length)
+            anchor, side, around = (np.concatenate(x) for x in zip(*keys, strict=True))
+            group = np.cumsum((np.diff(anchor, prepend=anchor[0]) != 0) | (np.diff(side, prepend=side[0]) != 0))
+            row, first, last = repeated_windows(columns.backwards(), group, width, length)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchor[row]), pa.array(around[row]), pa.array((first - reach).astype(np.int32)),
                  pa.array((last - reach + length).astype(np.int32))], ["anchor", "around", "from", "to"])
@@ -261,15 +280,17 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def surroundings(keyed: DataFrame, found: DataFrame, length: int) -> DataFrame:
     """The bytes around anchors that occur more than once: two occurrences of equal surroundings, one of others.
 
-    ``keyed`` has text_key and text, ``found`` the anchors in them.
+    ``keyed`` has text_key and text, ``found`` the anchors in them. Rows are to be
+    compared if anchor and side are equal.
     """
     place = F.struct("text_key", "position")
     kinds = found.groupBy("anchor", "around").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
-    several = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("_all")).filter("_all > 1").select("anchor")
-    wanted = (kinds.join(several, "anchor").select("anchor", "around", F.explode(F.array_distinct(F.array("_first", "_last"))).alias("at"))
-              .groupBy("at.text_key").agg(F.collect_list(F.struct("at.position", "anchor", "around")).alias("wanted")))
+    several = staged(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("_all")).filter("_all > 1")
+                     .select("anchor", (F.col("_all") >= _FREQUENT).alias("frequent")), "repeated-anchors")
+    wanted = (kinds.join(several, "anchor").select("anchor", "around", "frequent", F.explode(F.array_distinct(F.array("_first", "_last"))).alias("at"))
+              .groupBy("at.text_key").agg(F.collect_list(F.struct("at.position", "anchor", "around", "frequent")).alias("wanted")))
     return keyed.join(wanted, "text_key").select("text", "wanted").mapInArrow(
-        _cut_surroundings(length), "anchor long, around long, bytes binary")
+        _cut_surroundings(length), "anchor long, side long, around long, bytes binary")
 
 
 def without_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -290,7 +311,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     found = staged(keyed.select("doc_id", "text_key", "text").mapInArrow(
         _find_anchors(length), "doc_id long, text_key long, anchor long, around long, position long")
         .drop("doc_id"), "anchors")
-    compared = surroundings(keyed, found, length).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    compared = surroundings(keyed, found, length).repartition("anchor", "side").sortWithinPartitions("anchor", "side").mapInArrow(
         _compare_surroundings(length), "anchor long, around long, from int, to int")
     spans = staged(compared.groupBy("anchor", "around").agg(F.collect_set(F.struct("from", "to")).alias("near")), "repeated-spans")
     moved = F.transform("near", lambda s: F.struct((s["from"] + F.col("position")).alias("from"), (s["to"] + F.col("position")).alias("to")))

@@ -13,6 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from rillet.llm import repeated_passages
 from rillet.llm.language import UNDETERMINED, fit_languages, with_language
 from rillet.llm.mixing import mixing_rates
 from rillet.llm.near_duplicates import near_duplicate_groups
@@ -72,7 +73,9 @@ def test_near_duplicates_equal_all_pairs(spark, percent, width):
     assert sorted(map(tuple, got)) == groups_by_all_pairs(rows, percent, width)
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("frequent", [2, 1000])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, frequent):
+    monkeypatch.setattr(repeated_passages, "_FREQUENT", frequent)
     draw, length = random.Random(3), 60
     passage = "".join(draw.choice("abcdé ") for _ in range(200))
     texts = ["".join(draw.choice("abcdé ") for _ in range(300)) for _ in range(30)]
@@ -100,11 +103,20 @@ def test_equal_surroundings_are_compared_with_each_other(spark):
     draw = random.Random(8)
     text = "".join(draw.choice("abcde ") for _ in range(500))
     keyed, found = anchored(spark, [text] * 3, 60)
-    times = surroundings(keyed, found, 60).groupBy("anchor").count().collect()
+    times = surroundings(keyed, found, 60).groupBy("anchor", "side").count().collect()
     assert len(times) == found.select("anchor").distinct().count() > 0
     assert {r["count"] for r in times} == {2}
 
 
+def test_a_common_line_in_different_texts_makes_no_large_group(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "_FREQUENT", 20)
+    draw = random.Random(9)
+    line, *texts = ("".join(draw.choice("abcde ") for _ in range(40)) for _ in range(81))
+    keyed, found = anchored(spark, [a + line + b for a, b in zip(texts[::2], texts[1::2], strict=True)], 60)
+    assert found.groupBy("anchor").count().agg(F.max("count")).first()[0] >= 20
+    assert surroundings(keyed, found, 60).groupBy("anchor", "side").count().agg(F.max("count")).first()[0] < 10
+
+
 def test_pieces_equal_the_library(spark):
     draw = random.Random(4)
     parts = ["a", " ", "  ", "▁", "the", "ing", "\n", "é", "1", "\0", "", "中", "<s>", "...", "    "]
