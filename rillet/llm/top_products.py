@@ -2,9 +2,10 @@
 
 Each component of a query is a term; a block of vectors keeps, per term, the
 list of its vectors' values. A term can add no more than its bound to a score.
-Terms are split by these bounds: the essential ones are traversed for all
-vectors, and the others are looked up only for vectors that could still enter
-the best ``k`` if every remaining term gave its bound.
+Terms are split by these bounds and the ``k``-th best score so far: a vector that
+has no more than the least value in the essential terms cannot reach that score.
+These terms are traversed for all vectors, and the others are looked up only for
+vectors that could still enter the best ``k`` if every remaining term gave its bound.
 """
 
 from __future__ import annotations
@@ -16,8 +17,14 @@ from pyspark.sql import functions as F
 from rillet.llm.vector_blocks import Search, best_per_query, first_k
 from rillet.sources.tables import read_table
 
-#: Terms that are traversed or looked up at a time.
-_TERMS = 16
+#: Terms that are looked up at a time, and vectors between two updates of the split.
+_TERMS, _VECTORS = 16, 1024
+
+
+def essential_terms(least: np.ndarray, bound: np.ndarray, enough: float) -> int:
+    """How many of the first terms it takes until their least values and the other terms' bounds stay below ``enough``."""
+    reach = bound.sum() - np.cumsum(bound - least)
+    return int(bound.sum() >= enough) + int(np.count_nonzero(reach[:-1] >= enough))
 
 
 def max_score_search(k: int, scale: int) -> Search:
@@ -31,20 +38,28 @@ def max_score_search(k: int, scale: int) -> Search:
         low, high = lists.min(axis=1), lists.max(axis=1)
         out = []
         for number, query in enumerate(queries):
-            bound = np.maximum(query * low, query * high)
-            terms = np.argsort(np.minimum(query * low, query * high) - bound, kind="stable")
-            others = ids != query_ids[number]
-            first = np.flatnonzero(others)[:8 * k]
-            enough = np.sort(vectors[first] @ query)[-k] if len(first) >= k else -np.inf
-            rows, score = np.flatnonzero(others), 0
-            for start in range(0, len(terms), _TERMS):
-                part, rest = terms[start:start + _TERMS], terms[start + _TERMS:]
-                values = lists[part][:, rows] if start else lists[part][:, others]
-                score = score + query[part] @ values
-                competitive = score + bound[rest].sum() >= enough
-                rows, score = rows[competitive], score[competitive]
-            best = first_k(ids[rows], -score, k)
-            out.append((np.full(len(best), number), rows[best], score[best].astype(np.int64)))
+            least, bound = np.minimum(query * low, query * high), np.maximum(query * low, query * high)
+            terms = np.argsort(least - bound, kind="stable")
+            others = np.flatnonzero(ids != query_ids[number])
+            found, scores = others[:8 * k], vectors[others[:8 * k]] @ query
+            for begin in range(8 * k, len(others), _VECTORS):
+                best = first_k(ids[found], -scores, k)
+                found, scores = found[best], scores[best]
+                enough = scores.min()
+                rows = others[begin:begin + _VECTORS]
+                stop = essential_terms(least[terms], bound[terms], enough)
+                score = query[terms[:stop]] @ lists[np.ix_(terms[:stop], rows)]
+                while True:
+                    competitive = score + bound[terms[stop:]].sum() >= enough
+                    rows, score = rows[competitive], score[competitive]
+                    if stop >= len(terms) or not len(rows):
+                        break
+                    part = terms[stop:stop + _TERMS]
+                    score = score + query[part] @ lists[np.ix_(part, rows)]
+                    stop += len(part)
+                found, scores = np.append(found, rows), np.append(scores, score)
+            best = first_k(ids[found], -scores, k)
+            out.append((np.full(len(best), number), found[best], scores[best].astype(np.int64)))
         return tuple(np.concatenate(x) for x in zip(*out, strict=True))
     return search
 

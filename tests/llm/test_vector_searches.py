@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from rillet.llm.neighbours import nearest_neighbours
-from rillet.llm.top_products import largest_products
+from rillet.llm.top_products import essential_terms, largest_products
 
 
 def vectors(spark):
@@ -38,3 +38,8 @@ def test_products_are_exact(spark):
         best = [i for i in np.lexsort((np.arange(600), -scores)) if i != query][:10]
         found = sorted((r["rank"], r.vec_id, r.score) for r in got if r.query_id == query)
         assert found == [(n, i, scores[i]) for n, i in enumerate(best, 1)]
+
+
+def test_essential_terms_follow_the_score_to_reach():
+    least, bound = np.array([-5, -3, -1]), np.array([5, 3, 1])
+    assert [essential_terms(least, bound, enough) for enough in (10, 9, 0, -1, -7, -8, -np.inf)] == [0, 1, 1, 2, 3, 3, 3]
