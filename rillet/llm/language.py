@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.labelled import bounded_sample, in_fold
+from rillet.llm.labelled import in_fold, sample_of_each
 from rillet.llm.pieces import MODEL_FILE, PieceModel
 from rillet.llm.word_numbers import WordNumbers, text_slices
 from rillet.sources.tables import read_table
@@ -154,7 +154,10 @@ def _count_pieces(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]],
 
 
 def fit_languages(docs: DataFrame, model_path: str | None = None, most_rows: int = 10_000) -> LanguageModel:
-    """Fit one model per value of ``lang`` to about ``most_rows`` documents at most; rows without text or lang are left out.
+    """Fit one model per value of ``lang``; rows without text or lang are left out.
+
+    Every language has an equal share of about ``most_rows`` documents, and a
+    hundred at least; those with fewer are used whole.
 
     The pieces are those of the vocabulary at ``model_path`` (by default
     ``MODEL_FILE`` in the folder TOKENIZER_DIR) that consist of letters.
@@ -162,8 +165,8 @@ def fit_languages(docs: DataFrame, model_path: str | None = None, most_rows: int
     vocabulary = PieceModel.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
     pieces = tuple(p for p, kind in zip(vocabulary.pieces, vocabulary.kinds, strict=True)
                    if kind == "t" and p == p.lower() and (p.lstrip(_BLANK).isalpha() or p == _BLANK))
-    known = bounded_sample(docs.select("doc_id", F.col("lang").cast("string").alias("lang"), "text").dropna(subset=["lang", "text"]), most_rows)
-    languages = tuple(sorted(r[0] for r in known.select("lang").distinct().collect()))
+    known, languages = sample_of_each(
+        docs.select("doc_id", F.col("lang").cast("string").alias("lang"), "text").dropna(subset=["lang", "text"]), "lang", most_rows)
     model = LanguageModel(pieces, languages, np.full((len(pieces) + 1, len(languages)), 1 / (len(pieces) + 1)))
     for _ in range(_PASSES if languages else 0):
         counts = known.select("lang", "text").mapInArrow(_count_pieces(model), "language int, piece int, times double")

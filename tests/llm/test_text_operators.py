@@ -148,6 +148,13 @@ def test_languages_and_undetermined_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_a_rare_language_is_learned_from_a_large_table(spark):
+    rows = [(i, f"the house and the garden {i}", "en") for i in range(3000)] + [(3000, "das haus und der garten", "de")]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most_rows=10)
+    assert model.languages == ("de", "en")
+    assert with_language(table(spark, [(0, "und der garten")]), model).first().lang_pred == "de"
+
+
 def test_toxic_sentence_is_found(spark):
     draw = random.Random(6)
     # The insult is a word made up for the test.
