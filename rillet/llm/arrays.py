@@ -17,8 +17,9 @@ _MIX_1, _MIX_2 = _U64(0xBF58476D1CE4E5B9), _U64(0x94D049BB133111EB)
 #: Odd base of polynomial hashes, and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Every byte with A-Z in lower case.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 
@@ -117,20 +118,29 @@ def powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in lower case (A-Z only), and the number of words of each row."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last position (exclusive) of every word, and the number of words of each row.
+
+    Words are runs of bytes for which ``between``, a table of 256 flags, does not hold; none crosses a row's end.
+    """
     n = len(data)
     if not n:
-        return np.zeros(0, _U64), np.zeros(len(offsets) - 1, np.int64)
-    data = _LOWER[data]
-    space = _SPACE[data]
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets) - 1, np.int64)
+    space = between[data]
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
     before, after = edge[:-1].copy(), edge[1:].copy()
     before[1:] |= space[:-1]
     after[:-1] |= space[1:]
     starts, stops = np.flatnonzero(~space & before), np.flatnonzero(~space & after) + 1
+    return starts, stops, np.diff(np.searchsorted(starts, offsets))
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, by default in lower case (A-Z only), and the number of words of each row."""
+    n = len(data)
+    data = LOWER[data] if lower else data
+    starts, stops, count = word_bounds(data, offsets, _SPACE)
     sums = np.zeros(n + 1, _U64)
     np.cumsum((data.astype(_U64) + _U64(1)) * powers(BASE, n), out=sums[1:])
-    hashes = mix64((sums[stops] - sums[starts]) * powers(INVERSE, n)[starts])
-    return hashes, np.diff(np.searchsorted(starts, offsets))
+    return mix64((sums[stops] - sums[starts]) * powers(INVERSE, n)[starts]), count
