@@ -141,7 +141,7 @@ def index_entries(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> dict[s
     return {name: tuple(np.concatenate(x) for x in zip(*none, *parts, strict=True)) for name, parts in found.items()}
 
 
-def _digests(tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def set_digests(tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two independent 64-bit digests of every set."""
     row = np.repeat(np.arange(len(sizes)), sizes)
     out = []
@@ -161,7 +161,7 @@ def _describe(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]],
             for start, stop in row_slices(offsets, _SLICE_BYTES):
                 tokens, sizes = shingle_sets(data[offsets[start]:offsets[stop]],
                                              offsets[start:stop + 1] - offsets[start], width)
-                one, two = _digests(tokens, sizes)
+                one, two = set_digests(tokens, sizes)
                 if len(seen) > _REMEMBERED:
                     seen.clear()
                 new = np.array([not (x in seen or seen.add(x)) for x in one.tolist()])
@@ -170,10 +170,11 @@ def _describe(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]],
                 own = np.searchsorted(ends, sizes)
                 shared = allocation(ends, percent)[2]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, stop - start), pa.array(sizes), pa.array(one), pa.array(two),
+                    [batch.column(0).slice(start, stop - start), batch.column(2).slice(start, stop - start),
+                     pa.array(sizes), pa.array(one), pa.array(two),
                      pa.array(np.minimum(shared[own], shared[np.maximum(own - 1, 0)]).astype(np.int32)),
                      *(list_column(rows, keys.view(np.int64), stop - start) for rows, keys in entries.values())],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "shared", *entries])
+                    ["doc_id", "key", "n_shingles", "set_a", "set_b", "shared", *entries])
     return run
 
 
@@ -185,14 +186,14 @@ def _candidate_sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
             for start, stop in row_slices(offsets, _SLICE_BYTES):
                 tokens, sizes = shingle_sets(data[offsets[start]:offsets[stop]],
                                              offsets[start:stop + 1] - offsets[start], width)
-                one, two = _digests(tokens, sizes)
+                one, two = set_digests(tokens, sizes)
                 part = batch.slice(start, stop - start)
                 right = pa.array((one == part.column(part.schema.get_field_index("set_a")).to_numpy())
                                  & (two == part.column(part.schema.get_field_index("set_b")).to_numpy()))
                 bounds = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32) * 8
                 packed = pa.BinaryArray.from_buffers(pa.binary(), len(sizes),
                                                      [None, pa.py_buffer(bounds), pa.py_buffer(tokens)])
-                names = ["cluster", "blocks", "doc_id", "set_a", "set_b"]
+                names = ["cluster", "blocks", "key", "set_a", "set_b"]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(part.schema.get_field_index(n)) for n in names] + [packed],
                     [*names, "shingles"]).filter(right)
@@ -243,7 +244,7 @@ def _link(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, keys, least_rows=1000):
             sets = [np.frombuffer(x, _U64) for x in table.column("shingles").to_pylist()]
-            docs = table.column("doc_id").to_numpy()
+            own = table.column("key").to_numpy()
             new = np.zeros(len(sets), bool)
             new[0] = True
             for key in keys:
@@ -252,9 +253,7 @@ def _link(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
             starts = np.append(np.flatnonzero(new), len(sets))
             group = np.concatenate([a + linked_groups(sets[a:b], percent)
                                     for a, b in zip(starts[:-1], starts[1:], strict=True)])
-            yield pa.RecordBatch.from_arrays(
-                [table.column(n).combine_chunks() for n in ("set_a", "set_b")] + [pa.array(docs), pa.array(docs[group])],
-                ["set_a", "set_b", "src", "dst"])
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(own[group])], ["src", "dst"])
     return run
 
 
@@ -281,6 +280,48 @@ def candidate_links(described: DataFrame) -> DataFrame:
     return pairs.union(joined).union(loose)
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """doc_id, text and key: the id, or a hash of the text where it is null, to find a text again."""
+    return (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+            .withColumn("key", F.coalesce("doc_id", F.xxhash64("text"))))
+
+
+def distinct_sets(described: DataFrame, *more: str) -> DataFrame:
+    """One row per set that is not empty: its digests, size, smallest doc_id and smallest key, and any value of ``more``."""
+    return staged(described.filter("n_shingles > 0").groupBy("set_a", "set_b").agg(
+        F.min("doc_id").alias("first_id"), F.min("key").alias("first_key"),
+        *(F.first(c).alias(c) for c in ("n_shingles", *more))), "shingle-sets")
+
+
+def confirmed_groups(texts: DataFrame, described: DataFrame, members: DataFrame, candidates: DataFrame, percent: int, width: int) -> DataFrame:
+    """doc_id, n_shingles and component_id of every row, from candidates that are compared exactly.
+
+    ``candidates`` pairs the digests ``set_a`` of sets (src, dst). Sets that they
+    connect are compared with each other, in blocks of bounded size.
+    """
+    clusters = connected_components(candidates)
+    wanted = members.join(clusters.select(F.col("node").alias("set_a"), F.col("component").alias("cluster")), "set_a")
+    blocks = wanted.groupBy("cluster").agg(
+        F.ceil(F.sum("n_shingles") / F.lit(_BLOCK_ELEMENTS)).cast("int").alias("blocks"))
+    wanted = wanted.join(blocks, "cluster").select("cluster", "blocks", F.col("first_key").alias("key"), "set_a", "set_b")
+
+    sets = texts.select("key", "text").join(wanted, "key").mapInArrow(
+        _candidate_sets(width), "cluster long, blocks int, key long, set_a long, set_b long, shingles binary")
+    own, other = F.pmod("set_b", "blocks").cast("int"), F.col("_other")
+    paired = (sets.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("cluster", F.least(own, other).alias("block_a"), F.greatest(own, other).alias("block_b"), "key", "shingles"))
+    order = ["cluster", "block_a", "block_b"]
+    links = staged(paired.repartition(*order).sortWithinPartitions(*order, "key")
+                   .mapInArrow(_link(percent), "src long, dst long"), "shingle-links")
+    groups = staged(members.select("set_a", "set_b", "first_id", "first_key").join(
+        connected_components(links).select(F.col("node").alias("first_key"), "component"), "first_key"), "shingle-groups")
+    names = groups.groupBy("component").agg(F.min("first_id").alias("_group"))
+    named = groups.join(names, "component").select("set_a", "set_b", "_group").union(
+        members.join(groups, ["set_a", "set_b"], "left_anti").select("set_a", "set_b", "first_id"))
+    return (described.select("doc_id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left")
+            .select("doc_id", "n_shingles", F.coalesce("_group", "doc_id").alias("component_id")))
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Groups of documents whose word-shingle sets are at least ``percent`` % alike.
 
@@ -294,34 +335,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
     equal texts they share a group. A null doc_id never names a group unless
     all of the group's ids are null. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = staged(docs.mapInArrow(
-        _describe(width, percent), "doc_id long, n_shingles long, set_a long, set_b long, shared int, keys array<long>, loose_keys array<long>"),
+    texts = keyed_texts(docs)
+    described = staged(texts.mapInArrow(
+        _describe(width, percent), "doc_id long, key long, n_shingles long, set_a long, set_b long, shared int, keys array<long>, loose_keys array<long>"),
         "shingle-index")
-    members = staged(described.filter("n_shingles > 0").groupBy("set_a", "set_b")
-                     .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles")), "shingle-sets")
-
-    candidates = connected_components(candidate_links(described))
-    wanted = members.join(candidates.select(F.col("node").alias("set_a"), F.col("component").alias("cluster")), "set_a")
-    blocks = wanted.groupBy("cluster").agg(
-        F.ceil(F.sum("n_shingles") / F.lit(_BLOCK_ELEMENTS)).cast("int").alias("blocks"))
-    wanted = wanted.join(blocks, "cluster").withColumnRenamed("first_id", "doc_id").drop("n_shingles")
-
-    sets = docs.join(wanted, "doc_id").mapInArrow(
-        _candidate_sets(width), "cluster long, blocks int, doc_id long, set_a long, set_b long, shingles binary")
-    own, other = F.pmod("set_b", "blocks").cast("int"), F.col("_other")
-    paired = (sets.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("cluster", F.least(own, other).alias("block_a"), F.greatest(own, other).alias("block_b"),
-                      "doc_id", "set_a", "set_b", "shingles"))
-    order = ["cluster", "block_a", "block_b"]
-    links = staged(paired.repartition(*order).sortWithinPartitions(*order, "doc_id")
-                   .mapInArrow(_link(percent), "set_a long, set_b long, src long, dst long"), "shingle-links")
-    groups = connected_components(links).select(F.col("node").alias("first_id"), F.col("component").alias("_group"))
-    named = staged(members.join(groups, "first_id", "left")
-                   .select("set_a", "set_b", F.coalesce("_group", "first_id").alias("_group")), "shingle-groups")
-    return (described.select("doc_id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left")
-            .select("doc_id", "n_shingles", F.coalesce("_group", "doc_id").alias("component_id")))
+    return confirmed_groups(texts, described, distinct_sets(described), candidate_links(described), percent, width)
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

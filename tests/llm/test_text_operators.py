@@ -13,7 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rillet.llm import repeated_passages
+from rillet.llm import repeated_passages, signature_join
 from rillet.llm.language import UNDETERMINED, fit_languages, with_language
 from rillet.llm.mixing import mixing_rates
 from rillet.llm.near_duplicates import near_duplicate_groups
@@ -73,6 +73,34 @@ def test_near_duplicates_equal_all_pairs(spark, percent, width):
     assert sorted(map(tuple, got)) == groups_by_all_pairs(rows, percent, width)
 
 
+@pytest.mark.parametrize(("percent", "width", "block"), [(85, 3, 4096), (80, 5, 3)])
+def test_signature_groups_equal_all_pairs(spark, monkeypatch, percent, width, block):
+    monkeypatch.setattr(signature_join, "_BLOCK_SETS", block)
+    rows = near_copies(percent) + [(1000 + i, t) for i, t in enumerate(ODD_TEXTS)]
+    got = signature_join.signature_groups(table(spark, rows), percent, width).collect()
+    assert sorted(map(tuple, got)) == groups_by_all_pairs(rows, percent, width)
+
+
+def test_index_finds_every_pair_within_the_differences():
+    draw = np.random.default_rng(6)
+    differences = signature_join.most_differences(85)
+    one = draw.integers(0, 256, (300, 128), np.uint8)
+    other = one.copy()
+    for row in other:
+        row[draw.choice(128, differences, replace=False)] += 1
+    keys = [signature_join.chunk_keys(x, differences) for x in (one, other)]
+    assert (keys[0] == keys[1]).any(axis=1).all()
+    assert not (keys[0][1:] == keys[1][:-1]).any()
+
+
+@pytest.mark.parametrize("groups", [near_duplicate_groups, signature_join.signature_groups])
+def test_groups_of_rows_without_an_id(spark, groups):
+    text = " ".join(f"w{i}" for i in range(90))
+    rows = [(None, text), (None, text + " more"), (None, text), (7, text + " other"), (7, "alone"), (None, "alone too"), (None, None)]
+    got = groups(table(spark, rows), 90, 3).collect()
+    assert sorted((r.n_shingles, r.component_id or 0) for r in got) == [(0, 0), (1, 0), (1, 7), (88, 7), (88, 7), (89, 7), (89, 7)]
+
+
 @pytest.mark.parametrize("frequent", [2, 1000])
 def test_repeated_passages_equal_brute_force(spark, monkeypatch, frequent):
     monkeypatch.setattr(repeated_passages, "_FREQUENT", frequent)
