@@ -29,3 +29,9 @@ def fit_cached(pipeline: Pipeline, df: DataFrame) -> PipelineModel:
         for cached in held:
             cached.unpersist()
     return PipelineModel(stages=fitted)
+
+
+def pipeline_settings(pipeline: Pipeline) -> list[str]:
+    """The stages and all their parameters as text; equal for pipelines that are set up alike."""
+    return [f"{type(stage).__name__}{sorted((p.name, v) for p, v in stage.extractParamMap().items())}".replace(stage.uid, "")
+            for stage in pipeline.getStages()]

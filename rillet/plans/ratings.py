@@ -13,15 +13,15 @@ task, and the title catalogue joins only aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.learn.evaluation import root_mean_squared_error
+from rillet.learn.factors import RatingFactors, fit_rating_factors, product, recommend
+from rillet.learn.store import model_root, save_committed, stored_at
 from rillet.operators.mergelog import MergeLog
 from rillet.operators.positions import with_positions
-from rillet.learn.store import model_root, save_committed, stored_model
 from rillet.session import work_dir
 from rillet.sources.tables import read_table, table_path
 from rillet.streaming.feeds import file_stream, run_available, run_update_aggregate
@@ -212,57 +212,42 @@ def sorted_export_job(spark: SparkSession, base_dir: str, path: str) -> None:
 # --- matrix factorisation ---------------------------------------------------------
 
 def factor_input(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pair ratings with 32-bit ids, as ALS takes them."""
-    return pairs(spark, base_dir).select(
-        F.col("user_id").cast("int").alias("user"), F.col("item_id").cast("int").alias("item"),
-        F.col("rating").cast("float").alias("rating"))
+    """(user_id, item_id, rating) of every pair."""
+    return pairs(spark, base_dir).select(*PAIR, "rating")
 
 
-def fit_factors(spark: SparkSession, base_dir: str) -> ALSModel:
-    """Explicit-feedback ALS (rank 10, 5 iterations, regularisation 0.1) on pair ratings."""
-    blocks = max(spark.sparkContext.defaultParallelism, 1)
-    als = ALS(rank=ALS_RANK, maxIter=ALS_ITERATIONS, regParam=ALS_REG, userCol="user", itemCol="item",
-              ratingCol="rating", implicitPrefs=False, seed=ALS_SEED, coldStartStrategy="nan",
-              numUserBlocks=blocks, numItemBlocks=blocks)
-    return als.fit(factor_input(spark, base_dir))
+def fit_factors(spark: SparkSession, base_dir: str) -> RatingFactors:
+    """Explicit-feedback factors (rank 10, 5 iterations, regularisation 0.1) of the pair ratings."""
+    return fit_rating_factors(factor_input(spark, base_dir), ALS_RANK, ALS_ITERATIONS, ALS_REG, ALS_SEED)
 
 
 def factor_model_root(spark: SparkSession, base_dir: str) -> str:
-    """Where factor models fitted on these ratings are stored."""
-    return model_root(spark, "rating-factors", [table_path(base_dir, "ratings")])
+    """Where factor models fitted on these ratings with these settings are stored."""
+    return model_root(spark, "rating-factors", [table_path(base_dir, "ratings")], ALS_RANK, ALS_ITERATIONS, ALS_REG, ALS_SEED)
 
 
-def stored_factors(spark: SparkSession, base_dir: str) -> ALSModel:
+def stored_factors(spark: SparkSession, base_dir: str) -> RatingFactors:
     """The stored factor model for these ratings, fitted and stored if absent."""
-    model, _ = stored_model(spark, "rating-factors", [table_path(base_dir, "ratings")],
-                            lambda: fit_factors(spark, base_dir), ALSModel.load)
-    return model
+    path = stored_at(spark, factor_model_root(spark, base_dir), lambda: fit_factors(spark, base_dir))
+    return RatingFactors.load(spark, path, ALS_RANK)
 
 
 def title_rating_factors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rank-10 user factors of the rating matrix; the fitted model is stored."""
-    model = fit_factors(spark, base_dir)
-    save_committed(spark, model, factor_model_root(spark, base_dir))
-    return model.userFactors.select(
-        F.col("id").cast("bigint").alias("user_id"), F.col("features").cast("array<float>").alias("features"))
+    """Rank-10 user factors of the rating matrix; they are stored together with the title factors."""
+    path = save_committed(spark, fit_factors(spark, base_dir), factor_model_root(spark, base_dir))
+    return RatingFactors.load(spark, path, ALS_RANK).users
 
 
 def factors_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
-    """Fit, write user and title factors, save the model, report the fit error."""
-    model = fit_factors(spark, base_dir)
-    model.userFactors.select(F.col("id").cast("bigint").alias("user_id"), "features") \
-        .write.mode("errorifexists").parquet(f"{out_dir}/user_factors")
-    model.itemFactors.select(F.col("id").cast("bigint").alias("item_id"), "features") \
-        .write.mode("errorifexists").parquet(f"{out_dir}/title_factors")
-    model.write().save(f"{out_dir}/model")
-    rmse = root_mean_squared_error(model.transform(factor_input(spark, base_dir)), "rating", "prediction")
-    return {"rmse": rmse, "out_dir": out_dir}
+    """Fit, write user and title factors under ``out_dir``, report the fit error."""
+    fit_factors(spark, base_dir).save(out_dir)
+    scored = RatingFactors.load(spark, out_dir, ALS_RANK).transform(factor_input(spark, base_dir))
+    return {"rmse": root_mean_squared_error(scored, "rating", "prediction"), "out_dir": out_dir}
 
 
 def ratings_factor_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit error of the stored rank-10 factors: pairs and root mean square error."""
-    model = stored_factors(spark, base_dir)
-    scored = model.transform(factor_input(spark, base_dir))
+    scored = stored_factors(spark, base_dir).transform(factor_input(spark, base_dir))
     return scored.agg(F.count(F.lit(1)).alias("pairs"),
                       F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2)).alias("rmse"))
 
@@ -270,24 +255,36 @@ def ratings_factor_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 def title_rating_predictions(spark: SparkSession, base_dir: str, n: int = PROBE_TITLES) -> DataFrame:
     """Predicted rating of every rating user for each of the ``n`` most rated titles.
 
-    The ``n`` title ids are a bounded summary brought to the driver and
-    exploded per user as literals, so no join of users with titles is needed.
+    The ``n`` titles and their factors are a bounded summary brought to the
+    driver. One aggregate per user tells which of them the user has rated.
     """
     model = stored_factors(spark, base_dir)
-    top_ids = [r["item_id"] for r in most_rated(spark, base_dir, n).select("item_id").collect()]
+    top = most_rated(spark, base_dir, n).join(model.titles, "item_id").select("item_id", "features").collect()
     catalogue = titles(spark, base_dir).select("item_id")
-    known_pairs = pairs(spark, base_dir).join(catalogue, "item_id", "left_semi")
-    users = known_pairs.select("user_id").distinct()
-    probes = users.select("user_id", F.explode(F.array(*[F.lit(i) for i in top_ids])).alias("item_id")) \
-        if top_ids else users.select("user_id", F.lit(None).cast("bigint").alias("item_id")).limit(0)
-    rated = (known_pairs.where(F.col("item_id").isin(top_ids)).select(*PAIR)
-             .withColumn("rated", F.lit(True)))
-    scored = model.transform(probes.select(
-        "user_id", "item_id", F.col("user_id").cast("int").alias("user"),
-        F.col("item_id").cast("int").alias("item")))
-    return (scored.join(rated, PAIR, "left")
-            .select("user_id", "item_id", F.coalesce("rated", F.lit(False)).alias("rated"),
-                    F.col("prediction").cast("double").alias("prediction")))
+    known = pairs(spark, base_dir).join(catalogue, "item_id", "left_semi")
+    users = known.groupBy("user_id").agg(
+        F.collect_set(F.when(F.col("item_id").isin([r.item_id for r in top]), F.col("item_id"))).alias("_rated"))
+    if not top:
+        return users.select("user_id", F.lit(0).cast("bigint").alias("item_id"), F.lit(False).alias("rated"),
+                            F.lit(0.0).alias("prediction")).limit(0)
+    probes = F.array(*(F.struct(F.lit(r.item_id).alias("item_id"), F.array(*map(F.lit, r.features)).alias("_title")) for r in top))
+    return (users.join(model.users, "user_id").select("user_id", "features", "_rated", F.inline(probes))
+            .select("user_id", "item_id", F.array_contains("_rated", F.col("item_id")).alias("rated"),
+                    product(F.col("features"), F.col("_title"), ALS_RANK).alias("prediction")))
+
+
+def recommendations_job(spark: SparkSession, base_dir: str, path: str, n: int = 10) -> None:
+    """Write for every user the ``n`` titles not yet rated that the stored factors rate highest."""
+    catalogue = titles(spark, base_dir).select("item_id", "title")
+    best = recommend(stored_factors(spark, base_dir), catalogue, pairs(spark, base_dir).select(*PAIR), n)
+    best.join(catalogue, "item_id").select("user_id", "rank", "item_id", "title", "prediction").write.parquet(path)
+
+
+def title_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every user, the ten titles not yet rated that they should like best."""
+    path = work_dir(spark, "recommendations")
+    recommendations_job(spark, base_dir, path)
+    return spark.read.parquet(path)
 
 
 # --- merging rating batches ----------------------------------------------------------
