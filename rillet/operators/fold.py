@@ -11,10 +11,12 @@ The caller describes the fold with two vectorised pandas functions:
 Phase one runs in ``mapInPandas``: each task folds its Arrow batches and
 keeps at most ``max_states`` state rows in memory before handing them on, so
 memory does not grow with the data. Phase two shuffles only state rows by
-key and merges them with a second ``mapInPandas``. A hot key therefore reaches the
-merge as at most a few state rows per task, never as its raw rows. The merge
-side holds one state per distinct key of its partition, like a hash
-aggregate, and calls Python once per Arrow batch rather than once per key.
+key, so a hot key reaches the merge as a few state rows per task, never as its
+raw rows. Spark sorts them by key, spilling to disk where it must, and a
+second ``mapInPandas`` merges batch by batch: a key that ends within a batch is
+finished and handed on, and only the last key's state is carried into the next
+one. Memory is one Arrow batch and one state, however many keys there are, and
+Python is called once per batch rather than once per key.
 """
 
 from __future__ import annotations
@@ -69,18 +71,22 @@ def fold_by_key(df: DataFrame, key_col: str, value_col: str, fold: Fold) -> Data
             yield merge(pd.concat(pending, ignore_index=True)).rename(columns={"key": key_col})
 
     def merge_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # All states of a key are in this partition; hold one merged state per key.
-        held: pd.DataFrame | None = None
+        carried: pd.DataFrame | None = None
         for batch in batches:
             if batch.empty:
                 continue
             states = batch.rename(columns={key_col: "key"})
-            held = merge(states if held is None else pd.concat([held, states], ignore_index=True))
-        if held is not None:
-            yield held.rename(columns={"key": key_col})
+            last = states["key"].iloc[-1]
+            merged = merge(states if carried is None else pd.concat([carried, states], ignore_index=True))
+            open_key = merged["key"].isna() if pd.isna(last) else merged["key"] == last
+            carried = merged[open_key]
+            if not open_key.all():
+                yield merged[~open_key].rename(columns={"key": key_col})
+        if carried is not None:
+            yield carried.rename(columns={"key": key_col})
 
     partials = df.select(key_col, value_col).mapInPandas(fold_partition, schema)
-    return partials.repartition(key_col).mapInPandas(merge_partition, schema)
+    return partials.repartition(key_col).sortWithinPartitions(key_col).mapInPandas(merge_partition, schema)
 
 
 def _extremes_partial(rows: pd.DataFrame) -> pd.DataFrame:

@@ -12,14 +12,16 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, PCA, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import PCA, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.sampling import is_held_out
 from rillet.learn.evaluation import accuracy, confusion_matrix
-from rillet.learn.pipelines import fit_cached
-from rillet.learn.store import model_root, save_committed, stored_model
+from rillet.learn.pipelines import fit_cached, pipeline_settings
+from rillet.learn.store import model_root, save_committed, stored_at
+from rillet.operators.positions import with_positions
 from rillet.operators.stats import column_stats
 from rillet.sources.tables import read_table, table_path
 
@@ -111,39 +113,68 @@ def held_out_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def predict_bank(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """(contact_id, label, prediction) with the prediction mapped back to 0/1."""
-    labels = model.stages[2].labels
-    back = IndexToString(inputCol="pred_idx", outputCol="pred_text", labels=labels)
-    scored = back.transform(model.transform(rows))
-    return scored.select("contact_id", "label", F.col("pred_text").cast("double").alias("prediction"))
+    """(contact_id, label, prediction, probability): the label predicted, and the estimated probability of label 1."""
+    labels = [float(x) for x in model.stages[2].labels]
+    shares = vector_to_array("probability")
+    subscribed = shares[labels.index(1.0)] if 1.0 in labels else F.lit(0.0)
+    return model.transform(rows).select("contact_id", "label", F.array(*map(F.lit, labels))[F.col("pred_idx").cast("int")].alias("prediction"),
+                                        subscribed.alias("probability"))
 
 
-def fit_bank_forest(spark: SparkSession, base_dir: str, num_trees: int = 20,
-                    max_depth: int = 5) -> ForestResult:
-    """PCA to three components, fitted on training rows, then a random forest."""
-    rows = held_out_features(spark, base_dir)
-    indexer = StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="frequencyDesc")
-    pipeline = Pipeline(stages=[
+def forest_pipeline(num_trees: int = 20, max_depth: int = 5) -> Pipeline:
+    """Three principal components, labels indexed by frequency, and a random forest on them."""
+    return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         PCA(k=3, inputCol="raw", outputCol="pcs"),
-        indexer,
+        StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="frequencyDesc"),
         RandomForestClassifier(featuresCol="pcs", labelCol="label_idx", numTrees=num_trees,
                                maxDepth=max_depth, seed=SPLIT_SEED, predictionCol="pred_idx"),
     ])
-    model = fit_cached(pipeline, rows.where(~F.col("_test")))
-    return ForestResult(model, predict_bank(model, rows.where(F.col("_test"))))
+
+
+def fit_bank_forest(spark: SparkSession, base_dir: str) -> ForestResult:
+    """Fit the forest on training rows; predict the held-out contacts."""
+    rows = held_out_features(spark, base_dir)
+    model = fit_cached(forest_pipeline(), rows.where(~F.col("_test")))
+    return ForestResult(model, predict_bank(model, rows.where(F.col("_test"))).drop("probability"))
 
 
 def forest_model_root(spark: SparkSession, base_dir: str) -> str:
-    return model_root(spark, "bank-forest", [table_path(base_dir, "bank_contacts")])
+    """Where forests fitted on these contacts are stored."""
+    return model_root(spark, "bank-forest", [table_path(base_dir, "bank_contacts")],
+                      pipeline_settings(forest_pipeline()), TEST_PERCENT, SPLIT_SEED)
+
+
+def stored_forest_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the stored forest, fitted if absent, says of the held-out contacts (see :func:`predict_bank`)."""
+    path = stored_at(spark, forest_model_root(spark, base_dir), lambda: fit_bank_forest(spark, base_dir).model)
+    return predict_bank(PipelineModel.load(path), held_out_features(spark, base_dir).where(F.col("_test")))
 
 
 def bank_forest_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
     """(label, prediction, count) of the stored forest on the held-out contacts."""
-    model, _ = stored_model(spark, "bank-forest", [table_path(base_dir, "bank_contacts")],
-                            lambda: fit_bank_forest(spark, base_dir).model, PipelineModel.load)
-    rows = held_out_features(spark, base_dir)
-    return confusion_matrix(predict_bank(model, rows.where(F.col("_test"))))
+    return confusion_matrix(stored_forest_predictions(spark, base_dir))
+
+
+def campaign_gains(contacts: DataFrame, groups: int = 10) -> DataFrame:
+    """How many subscribers the most promising contacts hold.
+
+    ``contacts`` (contact_id, label, probability) are ranked by probability, ties by contact_id,
+    and cut into ``groups`` equal parts. Returns for each: group_no (1 = most promising), contacts,
+    subscribers (label 1), rate, and reached, the share of all subscribers up to and with this group.
+    """
+    ranked = with_positions(contacts.select("contact_id", "label", "probability"), [F.desc("probability"), F.asc("contact_id")])
+    group = F.floor((F.col("pos") - 1) * groups / F.lit(ranked.count())).cast("int") + 1
+    sizes = ranked.groupBy(group.alias("group_no")).agg(F.count(F.lit(1)).alias("contacts"), F.count_if(F.col("label") == 1).alias("subscribers"))
+    every = Window.orderBy("group_no")  # over one row per group
+    so_far, everyone = F.sum("subscribers").over(every), F.sum("subscribers").over(every.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return sizes.select("group_no", "contacts", "subscribers", (F.col("subscribers") / F.col("contacts")).alias("rate"),
+                        F.when(everyone > 0, so_far / everyone).alias("reached"))
+
+
+def bank_campaign_gains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscribers reached when the held-out contacts are called in the order of the stored forest."""
+    return campaign_gains(stored_forest_predictions(spark, base_dir))
 
 
 def bank_forest_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,7 +188,7 @@ def bank_forest_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
 def bank_forest_job(spark: SparkSession, base_dir: str, model_path: str) -> dict:
     """Fit, save the model, report held-out accuracy and the confusion matrix."""
     result = fit_bank_forest(spark, base_dir)
-    result.model.write().save(model_path)
+    result.model.save(model_path)
     return {"accuracy": accuracy(result.predictions),
             "confusion": [tuple(r) for r in confusion_matrix(result.predictions).collect()],
             "model_path": model_path}

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from rillet.functions.sampling import is_held_out
 from rillet.learn.evaluation import accuracy, confusion_matrix
-from rillet.learn.pipelines import fit_cached
-from rillet.learn.store import model_root, save_committed, stored_model
+from rillet.learn.pipelines import fit_cached, pipeline_settings
+from rillet.learn.store import model_root, save_committed, stored_at
 from rillet.operators.positions import with_positions
 from rillet.operators.stats import column_stats
 from rillet.sources.tables import read_table, table_path
@@ -75,22 +75,28 @@ def labelled_flowers(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.where(present).withColumn("_test", is_held_out("sample_id", TEST_PERCENT, SPLIT_SEED))
 
 
-def fit_flower_tree(spark: SparkSession, base_dir: str, max_depth: int = 2) -> TreeResult:
-    """Classification tree on the training side, scored on held-out flowers."""
-    rows = labelled_flowers(spark, base_dir)
-    pipeline = Pipeline(stages=[
+def tree_pipeline(max_depth: int = 2) -> Pipeline:
+    """The tree's features in one vector, and a classification tree on them."""
+    return Pipeline(stages=[
         VectorAssembler(inputCols=TREE_FEATURES, outputCol="features"),
         DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=max_depth,
                                impurity="gini", maxBins=32, seed=SPLIT_SEED),
     ])
-    model = fit_cached(pipeline, rows.where(~F.col("_test")))
+
+
+def fit_flower_tree(spark: SparkSession, base_dir: str) -> TreeResult:
+    """Classification tree on the training side, scored on held-out flowers."""
+    rows = labelled_flowers(spark, base_dir)
+    model = fit_cached(tree_pipeline(), rows.where(~F.col("_test")))
     predictions = model.transform(rows.where(F.col("_test"))).select("sample_id", "label", "prediction")
     tree = model.stages[-1]
     return TreeResult(model, predictions, tree.numNodes, tree.depth)
 
 
 def tree_model_root(spark: SparkSession, base_dir: str) -> str:
-    return model_root(spark, "flower-tree", [table_path(base_dir, "flowers")])
+    """Where trees fitted on these flowers are stored."""
+    return model_root(spark, "flower-tree", [table_path(base_dir, "flowers")],
+                      pipeline_settings(tree_pipeline()), TEST_PERCENT, SPLIT_SEED)
 
 
 def flower_decision_tree(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,8 +108,7 @@ def flower_decision_tree(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flower_tree_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
     """(label, prediction, count) of the stored tree on the held-out flowers."""
-    model, _ = stored_model(spark, "flower-tree", [table_path(base_dir, "flowers")],
-                            lambda: fit_flower_tree(spark, base_dir).model, PipelineModel.load)
+    model = PipelineModel.load(stored_at(spark, tree_model_root(spark, base_dir), lambda: fit_flower_tree(spark, base_dir).model))
     rows = labelled_flowers(spark, base_dir).where(F.col("_test"))
     return confusion_matrix(model.transform(rows).select("label", "prediction"))
 

@@ -18,32 +18,27 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, RegexTokenizer
+from pyspark.ml.feature import CountVectorizer, IDF, RegexTokenizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.sampling import is_held_out
+from rillet.functions.texts import word_tokens
 from rillet.learn.evaluation import accuracy, confusion_matrix
-from rillet.learn.pipelines import fit_cached
+from rillet.learn.pipelines import fit_cached, pipeline_settings
+from rillet.learn.store import model_root, save_committed, stored_at
+from rillet.learn.token_bayes import TokenBayes, fit_token_bayes
 from rillet.operators.udf import map_text
-from rillet.learn.store import model_root, save_committed, stored_model
 from rillet.sources.tables import read_table, table_path
 
-# Separators of word tokens: space, tab, newline, carriage return.
-WORD_GAPS = r"[ \t\n\r]+"
 CHAR_PATTERN = r"(?s)."
 TEST_PERCENT = 10
 SPLIT_SEED = 42
-WORD_FEATURES = 1 << 18
+SMOOTHING = 1.0
 # Every code point there is, so that the vocabulary leaves none out.
 CHAR_FEATURES = 0x110000
 
 
-def word_tokens(text: Column) -> Column:
-    """Lower-cased word tokens of a text, in order, duplicates kept."""
-    return F.filter(F.split(F.lower(text), WORD_GAPS, -1), lambda t: t != F.lit(""))
-
-
 def code_points(text: Column) -> Column:
     """The text as an array of one-code-point strings."""
     return F.regexp_extract_all(text, F.lit(CHAR_PATTERN), 0)
@@ -148,7 +143,7 @@ def opinion_text_normalise_udf(spark: SparkSession, base_dir: str) -> DataFrame:
 
 @dataclass
 class TextModelResult:
-    model: PipelineModel
+    model: PipelineModel | TokenBayes
     predictions: DataFrame
 
 
@@ -160,27 +155,16 @@ def labelled_sms(spark: SparkSession, base_dir: str) -> DataFrame:
                     is_held_out("msg_id", TEST_PERCENT, SPLIT_SEED).alias("_test")))
 
 
-def spam_pipeline(num_features: int = WORD_FEATURES) -> Pipeline:
-    """Word tokens, hashed term counts, IDF weights, multinomial naive Bayes."""
-    return Pipeline(stages=[
-        RegexTokenizer(inputCol="message", outputCol="words", pattern=WORD_GAPS, gaps=True,
-                       toLowercase=True, minTokenLength=1),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features"),
-        NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial"),
-    ])
-
-
 def fit_spam_filter(spark: SparkSession, base_dir: str) -> TextModelResult:
-    """Fit the spam pipeline on the training side; predict the held-out messages."""
+    """Fit the spam filter on the training side; predict the held-out messages."""
     rows = labelled_sms(spark, base_dir)
-    model = fit_cached(spam_pipeline(), rows.where(~F.col("_test")))
+    model = fit_token_bayes(rows.where(~F.col("_test")), "msg_id", "message", smoothing=SMOOTHING)
     predictions = model.transform(rows.where(F.col("_test"))).select("msg_id", "label", "prediction")
     return TextModelResult(model, predictions)
 
 
 def sms_spam_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Held-out predictions of the SMS spam filter; the fitted pipeline is stored."""
+    """Held-out predictions of the SMS spam filter; the fitted filter is stored."""
     result = fit_spam_filter(spark, base_dir)
     save_committed(spark, result.model, spam_model_root(spark, base_dir))
     return result.predictions
@@ -189,37 +173,41 @@ def sms_spam_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 def spam_filter_job(spark: SparkSession, base_dir: str, model_path: str) -> dict:
     """Fit, save features and model together, report accuracy and confusion matrix."""
     result = fit_spam_filter(spark, base_dir)
-    result.model.write().save(model_path)
+    result.model.save(model_path)
     return {"accuracy": accuracy(result.predictions), "model_path": model_path,
             "confusion": [tuple(r) for r in confusion_matrix(result.predictions).collect()]}
 
 
 def score_sms(spark: SparkSession, base_dir: str, model_path: str) -> DataFrame:
     """Score every message with the stored spam model; labels are not read."""
-    model = PipelineModel.load(model_path)
+    model = TokenBayes.load(spark, model_path)
     messages = sms(spark, base_dir).where(F.col("message").isNotNull()).select("msg_id", "message")
     return model.transform(messages).select("msg_id", "prediction")
 
 
 def spam_model_root(spark: SparkSession, base_dir: str) -> str:
-    """Where spam models fitted on these messages are stored."""
-    return model_root(spark, "spam-filter", [table_path(base_dir, "sms_messages")])
+    """Where spam filters fitted on these messages are stored."""
+    return model_root(spark, "spam-words", [table_path(base_dir, "sms_messages")], SMOOTHING, TEST_PERCENT, SPLIT_SEED)
 
 
 def stored_spam_model(spark: SparkSession, base_dir: str) -> str:
-    """Path of the stored spam model for these messages, fitted if absent."""
-    _, path = stored_model(spark, "spam-filter", [table_path(base_dir, "sms_messages")],
-                           lambda: fit_spam_filter(spark, base_dir).model, PipelineModel.load)
-    return path
+    """Path of the stored spam filter for these messages, fitted if absent."""
+    return stored_at(spark, spam_model_root(spark, base_dir), lambda: fit_spam_filter(spark, base_dir).model)
 
 
 def sms_spam_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(label, prediction, count) of the stored spam model on the held-out messages."""
-    model = PipelineModel.load(stored_spam_model(spark, base_dir))
+    """(label, prediction, count) of the stored spam filter on the held-out messages."""
+    model = TokenBayes.load(spark, stored_spam_model(spark, base_dir))
     rows = labelled_sms(spark, base_dir).where(F.col("_test"))
     return confusion_matrix(model.transform(rows).select("label", "prediction"))
 
 
+def sms_spam_top_terms(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` words that speak most strongly for spam in the stored spam filter, with their weights."""
+    model = TokenBayes.load(spark, stored_spam_model(spark, base_dir))
+    return spark.createDataFrame(model.top_terms(n), "rank int, term string, weight double")
+
+
 def sms_score_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score all messages with the stored spam model (fitted and stored first if absent)."""
     return score_sms(spark, base_dir, stored_spam_model(spark, base_dir))
@@ -269,7 +257,8 @@ def sentiment_model_job(spark: SparkSession, base_dir: str, model_path: str) ->
 
 def sentiment_model_root(spark: SparkSession, base_dir: str) -> str:
     """Where sentiment models fitted on these posts are stored."""
-    return model_root(spark, "sentiment", [table_path(base_dir, "opinion_posts")])
+    return model_root(spark, "sentiment", [table_path(base_dir, "opinion_posts")],
+                      pipeline_settings(sentiment_pipeline()), TEST_PERCENT, SPLIT_SEED)
 
 
 def sentiment_model_train(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -281,9 +270,7 @@ def sentiment_model_train(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trained_sentiment_model(spark: SparkSession, base_dir: str) -> str:
     """Path of the stored sentiment model for these posts, fitted if absent."""
-    _, path = stored_model(spark, "sentiment", [table_path(base_dir, "opinion_posts")],
-                           lambda: fit_sentiment_model(spark, base_dir).model, PipelineModel.load)
-    return path
+    return stored_at(spark, sentiment_model_root(spark, base_dir), lambda: fit_sentiment_model(spark, base_dir).model)
 
 
 def score_texts(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -323,6 +310,27 @@ SELECT tf.msg_id, tf.term, tf.tf, df.df, tf.tf * ln((n.n + 1.0) / (df.df + 1.0))
 FROM tf JOIN df USING (term), n
 """
 
+_SPAM_COUNTS_SQL = """
+WITH m AS (
+  SELECT msg_id, lower(trim(label)) <> 'ham' AS spam,
+         list_filter(regexp_split_to_array(lower(replace(message, 'İ', 'i\u0307')), '[ \\t\\n\\r]+'), lambda x: x <> '') AS tokens
+  FROM sms_messages WHERE label IS NOT NULL AND message IS NOT NULL
+    AND CAST(('0x' || substr(md5('42:' || CAST(msg_id AS VARCHAR)), 1, 8)) AS BIGINT) % 100 >= 10
+),
+c AS (
+  SELECT term, ln(((SELECT count(*) FROM m) + 1.0) / (count(DISTINCT msg_id) + 1.0)) AS idf,
+         count(*) FILTER (spam) AS spam, count(*) FILTER (NOT spam) AS ham
+  FROM (SELECT msg_id, spam, unnest(tokens) AS term FROM m) GROUP BY term
+)
+"""
+
+SMS_SPAM_TOP_TERMS_SQL = _SPAM_COUNTS_SQL + """
+, w AS (SELECT term, round(ln((spam * idf + 1) / ((SELECT sum(spam * idf) FROM c) + (SELECT count(*) FROM c)))
+                           - ln((ham * idf + 1) / ((SELECT sum(ham * idf) FROM c) + (SELECT count(*) FROM c))), 6) AS weight FROM c)
+SELECT CAST(row_number() OVER (ORDER BY weight DESC, term) AS INTEGER) AS rank, term, weight
+FROM w ORDER BY weight DESC, term LIMIT 20
+"""
+
 _VOCAB_SQL = """
 WITH p AS (SELECT DISTINCT unnest(list_filter(regexp_split_to_array(lower(replace(text, 'İ', 'i\u0307')), '[ \\t\\n\\r]+'), lambda x: x <> '')) AS term
            FROM opinion_posts),

@@ -26,3 +26,22 @@ def test_small_state_limit_flushes_partials(spark):
     tight = Fold(COUNT_MIN_MAX.partial, COUNT_MIN_MAX.merge, COUNT_MIN_MAX.output_schema, max_states=5)
     got = {r.key: (r.pieces, r.min_value, r.max_value) for r in fold_by_key(df, "key", "value", tight).collect()}
     assert got["k0"] == (40, 0, 1950) and len(got) == 50
+
+
+def test_keys_are_finished_batch_by_batch(spark):
+    rows = [(None if i % 11 == 0 else f"k{i % 300:03}", i) for i in range(6000)]
+    df = spark.createDataFrame(rows, "key string, value long")
+    merged_rows = spark.sparkContext.accumulator(0)
+
+    def merge(states):
+        merged_rows.add(1 if len(states) > 9 else 0)
+        return COUNT_MIN_MAX.merge(states)
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 8)
+    try:
+        narrow = Fold(COUNT_MIN_MAX.partial, merge, COUNT_MIN_MAX.output_schema, max_states=4)
+        got = fold_by_key(df, "key", "value", narrow).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = df.groupBy("key").agg(F.count(F.lit(1)), F.min("value"), F.max("value")).collect()
+    assert sorted(got, key=repr) == sorted(want, key=repr) and merged_rows.value < len(rows) / 8

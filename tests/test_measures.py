@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from table_comparison import assert_same_rows, duck_rows
@@ -98,3 +102,49 @@ def test_confusion_matrices_match_predictions(spark, small_dir):
         for r in preds.collect():
             want[(r.label, r.prediction)] = want.get((r.label, r.prediction), 0) + 1
         assert counts == want
+
+
+def test_regression_job(spark, small_dir, scratch):
+    path = os.path.join(scratch, "mpg")
+    report = fe.mpg_regression_job(spark, small_dir, path)
+    stored = PipelineModel.load(path).stages[-1]
+    assert stored.intercept == report["intercept"] and list(stored.coefficients) == list(report["coefficients"].values())
+    rows = fe.mpg_linear_regression(spark, small_dir).collect()
+    mpg, predicted = np.array([(r.mpg, r.prediction) for r in rows]).T
+    assert report["r2"] == pytest.approx(1 - ((mpg - predicted) ** 2).sum() / ((mpg - mpg.mean()) ** 2).sum())
+
+
+def test_tree_report(spark, small_dir):
+    report = flowers.flower_tree_report(spark, small_dir)
+    cells = Counter((r.label, r.prediction) for r in flowers.flower_decision_tree(spark, small_dir).collect())
+    assert {c[:2]: c[2] for c in report["confusion"]} == cells
+    assert report["accuracy"] == pytest.approx(sum(n for (a, b), n in cells.items() if a == b) / cells.total())
+    assert report["depth"] <= 2 and report["node_count"] in (1, 3, 5, 7)
+
+
+def test_forest_job(spark, small_dir, scratch):
+    path = os.path.join(scratch, "forest")
+    report = bank.bank_forest_job(spark, small_dir, path)
+    held_out = bank.held_out_features(spark, small_dir).where("_test")
+    cells = Counter((r.label, r.prediction) for r in bank.predict_bank(PipelineModel.load(path), held_out).collect())
+    assert {c[:2]: c[2] for c in report["confusion"]} == cells
+    assert report["accuracy"] == pytest.approx(sum(n for (a, b), n in cells.items() if a == b) / cells.total())
+
+
+@pytest.mark.parametrize("n", [0, 3, 10, 47])
+def test_campaign_gains_by_hand(spark, n):
+    rows = [(i * 7 % 50, float(i % 3 == 0), (i % 5) / 4) for i in range(n)]
+    want, reached = {}, 0
+    for place, (_, _, label) in enumerate(sorted((-p, i, label) for i, label, p in rows)):
+        group = want.setdefault(place * 10 // n + 1, [0, 0, 0.0, 0.0])
+        group[0] += 1
+        group[1] += int(label)
+        reached += label
+        group[2:] = group[1] / group[0], reached / sum(r[1] for r in rows)
+    got = bank.campaign_gains(spark.createDataFrame(rows, "contact_id long, label double, probability double"))
+    assert {r.group_no: list(r)[1:] for r in got.collect()} == want
+
+
+def test_campaign_gains_bound(spark, data_root):
+    gains = {r.group_no: r for r in bank.bank_campaign_gains(spark, f"{data_root}/sf0.1").collect()}
+    assert sum(r.contacts for r in gains.values()) >= 5000 and gains[5].reached > 0.5 and gains[10].reached == 1

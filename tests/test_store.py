@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import StringIndexer, StringIndexerModel
 
+from rillet.learn.pipelines import pipeline_settings
 from rillet.learn.store import latest_committed, save_committed, stored_model
 
 
@@ -33,3 +35,13 @@ def test_stored_model_fits_once(spark, scratch):
     first, p1 = stored_model(spark, "idx", [table], fit, StringIndexerModel.load)
     second, p2 = stored_model(spark, "idx", [table], fit, StringIndexerModel.load)
     assert p1 == p2 and len(fits) == 1 and second.labels == ["x"]
+    _, p3 = stored_model(spark, "idx", [table], fit, StringIndexerModel.load, "other settings")
+    assert p3 != p1 and len(fits) == 2
+
+
+def test_settings_of_a_pipeline():
+    def pipeline(**more):
+        return Pipeline(stages=[StringIndexer(inputCol="s", **more), StringIndexer(inputCol="t", outputCol="u")])
+
+    assert pipeline_settings(pipeline()) == pipeline_settings(pipeline())
+    assert pipeline_settings(pipeline()) != pipeline_settings(pipeline(handleInvalid="skip"))

@@ -203,7 +203,35 @@ def test_scorecard_stream_with_a_hot_group_of_copies(spark, scratch):
     spark.createDataFrame(rows, "source string, line_no long, line string").repartition(6).write.parquet(src)
     want = sorted(sc.player_totals(sc.distinct_lines(
         spark.createDataFrame(rows, "source string, line_no long, line string"))).collect())
-    for spread in (True, False):
-        got = scs.stream_player_totals(spark, src, os.path.join(scratch, f"st-{spread}"), glob=None,
-                                       files_per_batch=3, spread_copies=spread)
+    for files in (1, 3):
+        got = scs.stream_player_totals(spark, src, os.path.join(scratch, f"st-{files}"), glob=None, files_per_batch=files)
         assert sorted(got.collect()) == want
+
+
+def test_scorecard_stream_stopped_between_its_two_logs(spark, scratch, monkeypatch):
+    # Made-up lines for the test; their numbers lie in several ranges of the ledger.
+    rows = [("s", i, f"Game={i},P{i % 9}=1") for i in [*range(1, 60), 32768, 32769, 65536, 65537, 10 ** 12]]
+    src, root = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    lines = spark.createDataFrame(rows, "source string, line_no long, line string")
+    lines.coalesce(1).write.parquet(os.path.join(src, "a"))
+    want = sorted(sc.player_totals(lines).collect())
+    append, appended = scs.MergeLog.append, []
+
+    def stop_at_second(log, *args):
+        appended.append(log.root)
+        if len(appended) == 2:
+            raise RuntimeError("stopped")
+        return append(log, *args)
+
+    monkeypatch.setattr(scs.MergeLog, "append", stop_at_second)
+    with pytest.raises(Exception, match="stopped"):
+        scs.stream_player_totals(spark, src + "/*", root, glob=None)
+    monkeypatch.setattr(scs.MergeLog, "append", append)
+    assert sorted(scs.stream_player_totals(spark, src + "/*", root, glob=None).collect()) == want
+    more = spark.createDataFrame([*rows[20:], ("s", 60, "P1=5"), ("t", 1, "P1=7")], lines.schema)
+    more.coalesce(1).write.parquet(os.path.join(src, "b"))
+    want = sorted(sc.player_totals(lines.union(more).distinct()).collect())
+    monkeypatch.setattr(scs, "DEFAULT_MAX_PARTS", 1)
+    assert sorted(scs.stream_player_totals(spark, src + "/*", root, glob=None).collect()) == want
+    ledger = scs.MergeLog(spark, f"{root}/ledger")
+    assert ledger.part_count() == 1 and ledger.read(scs.LEDGER_SCHEMA).count() == 5

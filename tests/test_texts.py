@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import os
+from collections import Counter
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from table_comparison import assert_same_rows, normalised
 from rillet.learn.evaluation import accuracy
+from rillet.learn.token_bayes import fit_token_bayes
 from rillet.plans import texts as tx
 
 CASES = [
@@ -52,7 +55,7 @@ def test_spam_filter_bound_and_saved_model(spark, data_root, scratch):
     n = result.predictions.count()
     assert n >= 200 and accuracy(result.predictions) >= 0.95
     path = os.path.join(scratch, "spam")
-    result.model.write().save(path)
+    result.model.save(path)
     fresh = tx.score_sms(spark, base, path)
     same = result.model.transform(tx.sms(spark, base).where(F.col("message").isNotNull())) \
         .select("msg_id", "prediction")
@@ -76,4 +79,35 @@ def test_sentiment_model_saved_with_idf(spark, small_dir, scratch):
 def test_spam_confusion_from_stored_model(spark, small_dir):
     preds = tx.sms_spam_classifier(spark, small_dir)
     counts = {(r.label, r.prediction): r["count"] for r in tx.sms_spam_confusion(spark, small_dir).collect()}
-    assert sum(counts.values()) == preds.count()
+    assert counts == Counter((r.label, r.prediction) for r in preds.collect())
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_spam_top_terms_match_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same_rows(tx.sms_spam_top_terms(spark, base), tx.SMS_SPAM_TOP_TERMS_SQL, base, ["sms_messages"])
+
+
+def test_spam_filter_job(spark, small_dir, scratch):
+    path = os.path.join(scratch, "filter")
+    report = tx.spam_filter_job(spark, small_dir, path)
+    cells = {c[:2]: c[2] for c in report["confusion"]}
+    assert report["accuracy"] == sum(n for (a, b), n in cells.items() if a == b) / sum(cells.values())
+    held_out = tx.labelled_sms(spark, small_dir).where("_test").select("msg_id", "label")
+    scored = tx.score_sms(spark, small_dir, path).join(held_out, "msg_id").collect()
+    assert cells == Counter((r.label, r.prediction) for r in scored)
+
+
+def test_word_weights_by_hand(spark):
+    # Made-up messages for the test.
+    rows = [(1, 1.0, "Win win cash"), (2, 1.0, "cash"), (3, 0.0, "home"), (4, 0.0, ""), (5, 0.0, "home CASH")]
+    model = fit_token_bayes(spark.createDataFrame(rows, "id long, label double, text string"), "id", "text")
+    idf = {w: math.log(6 / (n + 1)) for w, n in {"win": 1, "cash": 3, "home": 2}.items()}
+    ones, zeros = {"win": 2, "cash": 2, "home": 0}, {"win": 0, "cash": 1, "home": 2}
+    total = [sum(c[w] * idf[w] for w in idf) + 3 for c in (ones, zeros)]
+    weight = {w: math.log((ones[w] * idf[w] + 1) / total[0]) - math.log((zeros[w] * idf[w] + 1) / total[1]) for w in idf}
+    assert {r.term: r.weight for r in model.terms.collect()} == pytest.approx(weight)
+    assert model.prior == math.log(3 / 4)
+    new = spark.createDataFrame([(1, "unknown words"), (2, None), (3, "WIN"), (4, "home win")], "id long, text string")
+    score = {3: idf["win"] * weight["win"], 4: idf["win"] * weight["win"] + idf["home"] * weight["home"]}
+    assert dict(model.transform(new).collect()) == {1: 0.0, 2: 0.0} | {k: float(v + model.prior > 0) for k, v in score.items()}
