@@ -8,7 +8,6 @@ document lengths alone, skip the rest of the files.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -19,43 +18,96 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from rillet.llm.arrays import ranges, row_slices, text_buffer
 from rillet.llm.staging import staged
-from rillet.llm.word_numbers import WordNumbers, id_lists, text_slices
 from rillet.session import work_dir
 from rillet.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Bytes of a row group and of a page.
 ROW_GROUP_BYTES, PAGE_BYTES = 32 << 20, 256 << 10
-#: A blank beside other white space; elsewhere, each blank starts a new word.
-_BLANK_RUN = re.compile(r"\s | \s|\0")
-_WORD_START = re.compile(r"(?<=\S)(?= )")
+#: Bytes of text encoded at a time, words encoded in one piece, and words that a worker remembers.
+_SLICE_BYTES, _TOGETHER, _REMEMBERED = 8_000_000, 2000, 1_500_000
+#: Last bytes of characters after which a blank starts a new word: none that white space can end with.
+_INSIDE = np.ones(256, bool)
+_INSIDE[[*range(33), 127, *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = False
 
 
-def split_words(text: str) -> list[str]:
-    """Parts of a text that a byte-level BPE tokenizer encodes independently: each starts with a blank after another character.
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where words start, and the end of the data.
 
-    Special tokens are found as well if they hold no blank.
+    Words are the parts of a text that a byte-level BPE tokenizer encodes
+    independently: each starts with a blank after a character other than white space.
     """
-    return _WORD_START.split(text) if _BLANK_RUN.search(text) else text.replace(" ", "\0 ").split("\0")
+    new = np.zeros(len(data) + 1, bool)
+    new[1:-1] = (data[1:] == 32) & _INSIDE[data[:-1]]
+    new[offsets] = True
+    return np.flatnonzero(new)
+
+
+class WordIds:
+    """Ids of words by the tokenizers library, which also finds special tokens in a text; remembers words it has encoded."""
+
+    def __init__(self, definition: str) -> None:
+        self.tokenizer = Tokenizer.from_str(definition)
+        special = {i: len(token.content.encode()) for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        words = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.lengths = np.zeros(max([*words.values(), *special], default=0) + 1, np.int64)
+        self.lengths[list(words.values())] = [len(word) for word in words]  # one character for each byte
+        self.lengths[list(special)] = list(special.values())
+        self.known: dict[bytes, bytes] = {}
+
+    def _encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        return (np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False))
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode words not seen before. Most are put together to one text, whose ids are dealt out by their lengths in bytes."""
+        alone = [word for word in words if word[:1] != b" " or not _INSIDE[word[-1]]]
+        joined = [word for word in words if word[:1] == b" " and _INSIDE[word[-1]]]
+        groups = [joined[i:i + _TOGETHER] for i in range(0, len(joined), _TOGETHER)]
+        for group, ids in zip(groups, self._encode([b"".join(group) for group in groups]), strict=True):
+            ends, wanted = np.cumsum(self.lengths[ids]), np.cumsum([len(word) for word in group])
+            last = np.searchsorted(ends, wanted)
+            if last[-1] < len(ends) and (ends[last] == wanted).all():
+                packed, cuts = ids.tobytes(), [0, *(4 * (last + 1)).tolist()]
+                self.known.update(zip(group, (packed[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)), strict=True))
+            else:
+                alone += group
+        self.known.update(zip(alone, (ids.tobytes() for ids in self._encode(alone)), strict=True))
+
+    def of_texts(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, each closed by ``end_id``, and how many each text has."""
+        starts = word_starts(data, offsets)
+        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
+        self.learn([word for word in distinct if word not in self.known])
+        found = [self.known[word] for word in distinct] + [np.int32(end_id).tobytes()]
+        sizes = np.array([len(x) // 4 for x in found])
+        last = np.searchsorted(starts, offsets[1:])
+        codes = np.insert(coded.indices.to_numpy(), last, len(distinct))
+        ids = np.frombuffer(b"".join(found), np.int32)[ranges((np.cumsum(sizes) - sizes)[codes], sizes[codes])]
+        upto = np.concatenate(([0], np.cumsum(sizes[codes])))[last + np.arange(1, len(last) + 1)]
+        return ids, np.diff(upto, prepend=0)
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordNumbers:
-    """Ids of words by the tokenizers library, which also finds special tokens in a text."""
-    tokenizer = Tokenizer.from_str(definition)
-    return WordNumbers(lambda words: (e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
+def _encoder(definition: str) -> WordIds:
+    return WordIds(definition)
 
 
 def _encode(definition: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        encoder, end = _encoder(definition), np.array([end_id], np.int32)
+        encoder = _encoder(definition)
         for batch in batches:
-            for part, texts in text_slices(batch, 1):
-                ids = [np.concatenate((x, end)) for x in encoder.of_texts([split_words(text) for text in texts])]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(x) for x in ids], pa.int64()), id_lists(ids)],
-                                                 ["doc_id", "n_tokens", "ids"])
+            data, offsets = text_buffer(batch.column(1))
+            for start, stop in row_slices(offsets, _SLICE_BYTES):
+                ids, sizes = encoder.of_texts(np.ascontiguousarray(data[offsets[start]:offsets[stop]]), offsets[start:stop + 1] - offsets[start], end_id)
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)), pa.array(ids))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, stop - start), pa.array(sizes), lists], ["doc_id", "n_tokens", "ids"])
     return run
 
 
@@ -64,8 +116,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
 
     ``docs`` needs doc_id and text; others are ignored. The tokenizer is read
     on the driver, by default ``TOKENIZER_FILE`` in the folder TOKENIZER_DIR.
-    ``end_id`` closes every document, also null and empty ones. Files in name
-    order, and rows in them, go by doc_id, null first.
+    ``end_id`` closes every document, also null and empty ones. A file holds a
+    range of doc_id (null first), with its rows in order.
     """
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
         definition = file.read()
@@ -83,9 +135,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_starts(tokens: DataFrame) -> DataFrame:
-    """Adds start, the number of ids in all documents before, from the files' lengths; ``ids`` need not be read."""
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    files = tokens.groupBy("file").agg(F.sum("n_tokens").alias("_all")).select(
+    """Adds start, the number of ids in all documents before, from the files' lengths; ``ids`` need not be read.
+
+    Files follow each other by their smallest doc_id, null first.
+    """
+    earlier = Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
+    files = tokens.groupBy("file").agg(F.sum("n_tokens").alias("_all"), F.min(F.coalesce("doc_id", F.lit(-2 ** 63))).alias("_first")).select(
         "file", F.coalesce(F.sum("_all").over(earlier), F.lit(0)).alias("_before"))
     in_file = Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
     return (tokens.withColumn("_upto", F.sum("n_tokens").over(in_file)).join(files, "file")
