@@ -9,6 +9,7 @@ piece is counted by the share of segmentations that use it.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections import Counter
@@ -28,13 +29,21 @@ from rillet.llm.word_numbers import WordNumbers, text_slices
 from rillet.sources.tables import read_table
 
 UNDETERMINED = "und"
-#: Runs of letters; longer ones are scored in parts of this length, which keeps products of probabilities in range.
-_LETTERS = re.compile(r"[^\W\d_]{1,48}")
+#: Runs of letters, and of signs such as ² that are neither letters nor decimal digits.
+_LETTERS = re.compile(r"[^\W\d_]+")
+#: Characters after which sums over segmentations are scaled, which keeps products of probabilities in range.
+_STRIDE = 16
 _BLANK = "▁"
 #: Pseudo-count of every piece, and passes of the fit.
 _SMOOTHING, _PASSES = 0.1, 2
 
 
+def letter_runs(word: str) -> list[str]:
+    """The maximal runs of letters in a word."""
+    runs = _LETTERS.findall(word)
+    return runs if all(map(str.isalpha, runs)) else "".join(c if c.isalpha() else " " for c in word).split()
+
+
 class Lattice:
     """All pieces found in many runs of letters, ready for passes over all of them at once."""
 
@@ -53,25 +62,41 @@ class Lattice:
         end = np.concatenate((end[inside], np.arange(len(text))))
         run = own[start]
         self.start, self.end, self.piece, self.run = start + run, end + run + 1, piece, run
-        self.nodes = len(text) + len(runs)
+        self.nodes, self.reach = len(text) + len(runs), int(length.max(initial=1))
+
+    def _pass(self, odds: np.ndarray, begin: np.ndarray, source: np.ndarray, target: np.ndarray, depth: np.ndarray, step: int) -> np.ndarray:
+        """Logarithms of the sums over all paths from ``begin``, taking the pieces by the depth of their target.
 
-    def _pass(self, odds: np.ndarray, begin: np.ndarray, source: np.ndarray, target: np.ndarray, depth: np.ndarray) -> np.ndarray:
-        """Sums over all paths from ``begin``, taking the pieces by the depth of their target."""
+        In long runs, the sums that later pieces start from are scaled now and then, and the scale is kept beside them.
+        """
         total = np.zeros((self.nodes, odds.shape[1]))
+        scale, lengths = np.zeros_like(total), self.last - self.first
+        owner, latest = np.repeat(np.arange(len(lengths)), lengths + 1), np.zeros((len(lengths), odds.shape[1]))
         total[begin] = 1
         order = np.argsort(depth * self.nodes + target)
         source, target, depth, odds = source[order], target[order], depth[order], odds[order]
         steps = np.flatnonzero(np.diff(depth, prepend=-1, append=-1))
         for a, b in zip(steps[:-1], steps[1:], strict=True):
             new = np.flatnonzero(np.diff(target[a:b], prepend=-1))
-            total[target[a:b][new]] = np.add.reduceat(total[source[a:b]] * odds[a:b], new, axis=0)
-        return total
+            reached = target[a:b][new]
+            total[reached] = np.add.reduceat(total[source[a:b]] * odds[a:b], new, axis=0)
+            if depth[a] > _STRIDE:
+                scale[reached] = latest[owner[reached]]
+            if depth[a] % _STRIDE == 0:
+                runs = np.flatnonzero(lengths > depth[a])
+                near = begin[runs, None] + step * np.arange(max(depth[a] - self.reach, 0), depth[a] + 1)
+                most = total[near].max(axis=1)
+                total[near] /= most[:, None]
+                latest[runs] += np.log(most)
+                scale[near] = latest[runs][:, None]
+        with np.errstate(divide="ignore"):
+            return np.log(total) + scale
 
     def forward(self, odds: np.ndarray) -> np.ndarray:
-        return self._pass(odds, self.first, self.start, self.end, self.end - self.first[self.run])
+        return self._pass(odds, self.first, self.start, self.end, self.end - self.first[self.run], 1)
 
     def backward(self, odds: np.ndarray) -> np.ndarray:
-        return self._pass(odds, self.last, self.end, self.start, self.last[self.run] - self.start)
+        return self._pass(odds, self.last, self.end, self.start, self.last[self.run] - self.start, -1)
 
 
 @dataclass(frozen=True)
@@ -100,12 +125,12 @@ class LanguageModel:
 
     def _score_words(self, words: list[str]) -> np.ndarray:
         """Per word the number of its letters and its log-probability in every language."""
-        runs = [_LETTERS.findall(word) for word in words]
+        runs = [letter_runs(word) for word in words]
         flat = [run for word in runs for run in word]
         out = np.zeros((len(words), 1 + len(self.languages)))
         if flat:
             lattice = self.lattice(flat)
-            log = np.log(lattice.forward(self.odds[lattice.piece])[lattice.last])
+            log = lattice.forward(self.odds[lattice.piece])[lattice.last]
             word = np.repeat(np.arange(len(words)), [len(r) for r in runs])
             np.add.at(out, word, np.column_stack(([len(run) for run in flat], log)))
         return out
@@ -126,14 +151,14 @@ class LanguageModel:
         """How often each piece is used in ``words``, by the share of segmentations."""
         runs: Counter[str] = Counter()
         for word, times in words.items():
-            for run in _LETTERS.findall(word):
+            for run in letter_runs(word):
                 runs[run] += times
         if not runs:
             return np.zeros(len(self.odds))
         lattice = self.lattice(list(runs))
         odds = self.odds[lattice.piece, language:language + 1]
         before, after = lattice.forward(odds), lattice.backward(odds)
-        share = (before[lattice.start] * odds * after[lattice.end]).ravel() / before[lattice.last[lattice.run], 0]
+        share = np.exp(before[lattice.start] + after[lattice.end] - before[lattice.last[lattice.run]]).ravel() * odds.ravel()
         return np.bincount(lattice.piece, share * np.array(list(runs.values()))[lattice.run], minlength=len(self.odds))
 
 
@@ -177,12 +202,12 @@ def fit_languages(docs: DataFrame, model_path: str | None = None, most_rows: int
     return model
 
 
-_HELD: dict[bytes, LanguageModel] = {}
+_HELD: dict[str, LanguageModel] = {}
 
 
 def _in_this_worker(model: LanguageModel) -> LanguageModel:
     """The first of equal models, which keeps the words it has scored between tasks."""
-    key = model.odds.tobytes()[:4096] + repr(model.languages).encode()
+    key = hashlib.sha256(model.odds.tobytes() + repr((model.languages, model.pieces)).encode()).hexdigest()
     if key not in _HELD:
         _HELD.clear()
         _HELD[key] = model
