@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from rillet.llm.arrays import BASE, list_column, mix64, ranges, row_slices, text_buffer, whole_groups, word_hashes
 from rillet.llm.components import connected_components
-from rillet.llm.staging import staged
+from rillet.llm.staging import settled, staged
 from rillet.sources.tables import read_table
 
 _U64 = np.uint64
@@ -293,13 +293,14 @@ def distinct_sets(described: DataFrame, *more: str) -> DataFrame:
         *(F.first(c).alias(c) for c in ("n_shingles", *more))), "shingle-sets")
 
 
-def confirmed_groups(texts: DataFrame, described: DataFrame, members: DataFrame, candidates: DataFrame, percent: int, width: int) -> DataFrame:
+def confirmed_groups(texts: DataFrame, described: DataFrame, members: DataFrame, candidates: Callable[[], DataFrame],
+                     percent: int, width: int) -> DataFrame:
     """doc_id, n_shingles and component_id of every row, from candidates that are compared exactly.
 
-    ``candidates`` pairs the digests ``set_a`` of sets (src, dst). Sets that they
+    ``candidates`` gives pairs of the digests ``set_a`` of sets (src, dst). Sets that they
     connect are compared with each other, in blocks of bounded size.
     """
-    clusters = connected_components(candidates)
+    clusters = settled(lambda: connected_components(candidates()), "candidate-clusters")
     wanted = members.join(clusters.select(F.col("node").alias("set_a"), F.col("component").alias("cluster")), "set_a")
     blocks = wanted.groupBy("cluster").agg(
         F.ceil(F.sum("n_shingles") / F.lit(_BLOCK_ELEMENTS)).cast("int").alias("blocks"))
@@ -313,7 +314,7 @@ def confirmed_groups(texts: DataFrame, described: DataFrame, members: DataFrame,
     order = ["cluster", "block_a", "block_b"]
     links = staged(paired.repartition(*order).sortWithinPartitions(*order, "key")
                    .mapInArrow(_link(percent), "src long, dst long"), "shingle-links")
-    groups = staged(members.select("set_a", "set_b", "first_id", "first_key").join(
+    groups = settled(lambda: members.select("set_a", "set_b", "first_id", "first_key").join(
         connected_components(links).select(F.col("node").alias("first_key"), "component"), "first_key"), "shingle-groups")
     names = groups.groupBy("component").agg(F.min("first_id").alias("_group"))
     named = groups.join(names, "component").select("set_a", "set_b", "_group").union(
@@ -339,7 +340,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
     described = staged(texts.mapInArrow(
         _describe(width, percent), "doc_id long, key long, n_shingles long, set_a long, set_b long, shared int, keys array<long>, loose_keys array<long>"),
         "shingle-index")
-    return confirmed_groups(texts, described, distinct_sets(described), candidate_links(described), percent, width)
+    return confirmed_groups(texts, described, distinct_sets(described), lambda: candidate_links(described), percent, width)
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

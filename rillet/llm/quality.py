@@ -9,13 +9,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.llm.arrays import row_slices, text_buffer
 from rillet.llm.boosting import Trees, fit_trees
 from rillet.llm.labelled import bounded_sample, in_fold, label_of
 from rillet.llm.staging import staged
-from rillet.llm.statistics import FEATURES, with_statistics
+from rillet.llm.statistics import FEATURES, text_statistics, with_statistics
 from rillet.sources.tables import read_table
 
 
+_SLICE_BYTES = 2_000_000
+
+
 def _feature_rows(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(-1, len(FEATURES))
 
@@ -28,6 +32,37 @@ def _score(trees: Trees) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return run
 
 
+def _keep(trees: Trees, least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_buffer(batch.column(batch.schema.get_field_index("text")))
+            parts = [trees.probability(text_statistics(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]))
+                     for a, b in row_slices(offsets, _SLICE_BYTES)]
+            if parts:
+                yield batch.filter(pa.array(np.concatenate(parts) >= least))
+    return run
+
+
+def fit_quality(described: DataFrame, labels: DataFrame, usable: Column | None = None, label: str = "quality",
+                most_rows: int = 100_000) -> Trees:
+    """Trees fitted to at most about ``most_rows`` labelled rows of ``described`` (doc_id, features); see :func:`quality_scores`."""
+    known = described.join(label_of(labels, label), "doc_id")
+    sample = bounded_sample(known if usable is None else known.filter(usable), most_rows).select("features", "label").toArrow()
+    rows = (np.concatenate([_feature_rows(c) for c in sample.column(0).chunks]) if len(sample)
+            else np.zeros((0, len(FEATURES)), np.float32))
+    return fit_trees(rows, sample.column(1).to_numpy())
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, least: float) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text and any others) whose quality score is ``least`` or more.
+
+    Every row is judged by its own text where it is read, so no text is shuffled, and ids
+    that are missing or occur twice do no harm.
+    """
+    trees = fit_quality(staged(with_statistics(docs), "text-statistics"), labels)
+    return docs.mapInArrow(_keep(trees, least), docs.schema)
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, usable: Column | None = None, label: str = "quality",
                    most_rows: int = 100_000) -> DataFrame:
     """Probability that a document is of good quality: doc_id and score (0 to 1), one row per input row.
@@ -41,11 +76,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, usable: Column | None = N
     label every score is 0.5.
     """
     described = staged(with_statistics(docs), "text-statistics")
-    known = described.join(label_of(labels, label), "doc_id")
-    sample = bounded_sample(known if usable is None else known.filter(usable), most_rows).select("features", "label").toArrow()
-    rows = (np.concatenate([_feature_rows(c) for c in sample.column(0).chunks]) if len(sample)
-            else np.zeros((0, len(FEATURES)), np.float32))
-    trees = fit_trees(rows, sample.column(1).to_numpy())
+    trees = fit_quality(described, labels, usable, label, most_rows)
     return described.mapInArrow(_score(trees), "doc_id long, score double")
 
 

@@ -176,7 +176,7 @@ def signature_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> Data
     members = distinct_sets(described, "signature")
     # A set links with a different one only if it can miss one shingle of the union.
     able = members.filter(F.col("n_shingles") * 100 >= percent * (F.col("n_shingles") + 1))
-    return confirmed_groups(texts, described, members, signature_links(able, most_differences(percent)), percent, width)
+    return confirmed_groups(texts, described, members, lambda: signature_links(able, most_differences(percent)), percent, width)
 
 
 def document_signature_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import random
 
-from corpus_pipeline import cut_repeated_passages, keep_one_of_each_group
+import pytest
+from pyspark.sql import functions as F
+
+from corpus_pipeline import cut_repeated_passages, keep_good_documents, keep_one_of_each_group, mix_languages, run
+from rillet.llm.row_numbers import with_row_numbers
+from rillet.llm.staging import settled, staged
 
 
 def test_repeated_rows_null_ids_and_shared_ids_keep_their_texts(spark):
@@ -20,3 +25,51 @@ def test_repeated_rows_null_ids_and_shared_ids_keep_their_texts(spark):
     got = [(r.doc_id, r.text, r.n_chars) for r in cut_repeated_passages(spark, single, "").collect()]
     want = [(1, twice), (2, unnamed), (3, one), (3, other), (None, None), (4, ""), (4, "")]
     assert sorted(got, key=str) == sorted(((i, t, None if t is None else len(t)) for i, t in want), key=str)
+
+
+def test_every_row_is_judged_by_its_own_text(spark, scratch):
+    draw = random.Random(1)
+    # Made-up texts for the test: plain words are good, runs of signs are not.
+    texts = [" ".join(draw.choice(["river", "stone", "walks", "under", "quiet"]) for _ in range(40)) if i % 2 else "$$ || " * 40 for i in range(400)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality")).write.parquet(f"{scratch}/labels.parquet")
+    more = spark.createDataFrame([(7, texts[0], "shares its id with a good text"), (None, texts[0], "bad"), (None, texts[1], "good")], docs.schema)
+    kept = keep_good_documents(spark, docs.union(more), scratch)
+    assert sorted(map(str, kept.collect())) == sorted(str(r) for r in docs.union(more).collect() if "$" not in r.text)
+
+
+def test_mixing_keeps_every_document(spark):
+    rows = [(i, ("the house and the garden " if i % 4 else "das haus und der garten ") * 5, "en" if i % 4 else "de") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    mixed = mix_languages(spark, docs, "")
+    assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} == set(rows)
+
+
+def test_whole_run(spark, small_dir):
+    docs = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    rows = run(spark, small_dir).collect()
+    assert rows and {r.doc_id for r in rows} <= set(docs) and all(len(r.ids) == r.n_tokens for r in rows)
+
+
+def test_row_numbers_are_stable_and_distinct(spark, scratch):
+    path = f"{scratch}/t"
+    spark.range(1000).repartition(5).write.parquet(path)
+    numbered = [dict(with_row_numbers(df).select("id", "_row").collect()) for df in (
+        spark.read.parquet(path), spark.read.parquet(path).filter("id % 3 = 0"), spark.range(1000).repartition(3))]
+    assert len(set(numbered[0].values())) == len(set(numbered[2].values())) == 1000
+    assert numbered[1] == {i: n for i, n in numbered[0].items() if i % 3 == 0}
+
+
+def test_tables_staged_on_the_way_are_removed(spark):
+    seen = []
+
+    def build():
+        for n in (5, 7):
+            seen.append(staged(spark.range(n), "part"))
+        return seen[0].union(seen[1])
+
+    before = staged(spark.range(3), "before")
+    assert settled(build, "result").count() == 12 and before.count() == 3
+    for part in seen:
+        with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+            spark.read.parquet(*part.inputFiles()).count()

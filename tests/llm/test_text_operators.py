@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rillet.llm import repeated_passages, signature_join
-from rillet.llm.language import UNDETERMINED, fit_languages, with_language
+from rillet.llm.language import UNDETERMINED, LanguageModel, fit_languages, with_language
 from rillet.llm.mixing import mixing_rates
 from rillet.llm.near_duplicates import near_duplicate_groups
 from rillet.llm.pieces import MODEL_FILE, with_piece_ids
@@ -183,6 +183,47 @@ def test_a_rare_language_is_learned_from_a_large_table(spark):
     assert with_language(table(spark, [(0, "und der garten")]), model).first().lang_pred == "de"
 
 
+def all_segmentations(word, odds, unknown):
+    """The sum over all ways to cut ``word`` into pieces of the product of their probabilities."""
+    if not word:
+        return 1.0
+    return sum((odds.get(word[:n], unknown if n == 1 else 0.0)) * all_segmentations(word[n:], odds, unknown)
+               for n in range(1, len(word) + 1))
+
+
+def test_language_odds_sum_over_all_segmentations():
+    draw = np.random.default_rng(3)
+    pieces = ("▁", "a", "b", "ab", "ba", "▁a", "aba", "▁abab", "bbbbb")
+    odds = draw.random((len(pieces) + 1, 2)) / 9
+    model = LanguageModel(pieces, ("x", "y"), odds)
+    words = ["a", "abab", "bcab", "babababbbbba", "c" * 9, "ab²ba", "²", "a" * 40, "ab" * 20]
+    for word, found in zip(words[:6], model._score_words(words), strict=False):
+        for language in (0, 1):
+            table = dict(zip(pieces, odds[:, language], strict=False))
+            want = sum(np.log(all_segmentations("▁" + run, table, odds[-1, language])) for run in word.split("²") if run)
+            assert found[1 + language] == pytest.approx(want)
+        assert found[0] == len(word.replace("²", ""))
+
+
+def test_forward_and_backward_sums_agree_in_long_runs():
+    pieces = ("▁", "a", "b", "ab", "▁a", "abababab")
+    model = LanguageModel(pieces, ("x",), np.full((len(pieces) + 1, 1), 1e-9))
+    lattice = model.lattice(["ab" * 3000, "a", "b" * 33, "c" * 16, "c" * 17])
+    odds = model.odds[lattice.piece]
+    forward, backward = lattice.forward(odds), lattice.backward(odds)
+    assert forward[lattice.last] == pytest.approx(backward[lattice.first]) and np.isfinite(forward).all()
+    assert forward[lattice.last[3:]].ravel() == pytest.approx(np.array([17, 18]) * np.log(1e-9))
+
+
+def test_language_of_long_unknown_runs_and_signs(spark):
+    rows = [(i, t, lang) for i, (t, lang) in enumerate([("the house and the garden", "en"), ("das haus und der garten", "de")] * 20)]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = ["中" * 10_000, "ж" * 60, "½ ²", "² the house", "x" * 5000]
+    got = [(r.lang_pred, r.score) for r in with_language(table(spark, enumerate(texts)), model).orderBy("doc_id").collect()]
+    assert all(0 <= score <= 1 for _, score in got)
+    assert [name for name, _ in got][2:4] == [UNDETERMINED, "en"] and UNDETERMINED not in (got[0][0], got[1][0], got[4][0])
+
+
 def test_toxic_sentence_is_found(spark):
     draw = random.Random(6)
     # The insult is a word made up for the test.
