@@ -27,7 +27,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Bytes of a row group and of a page.
 ROW_GROUP_BYTES, PAGE_BYTES = 32 << 20, 256 << 10
 #: Bytes of text encoded at a time, words encoded in one piece, and words that a worker remembers.
-_SLICE_BYTES, _TOGETHER, _REMEMBERED = 8_000_000, 2000, 1_500_000
+_SLICE_BYTES, _TOGETHER, _REMEMBERED = 4_000_000, 2000, 700_000
 #: Last bytes of characters after which a blank starts a new word: none that white space can end with.
 _INSIDE = np.ones(256, bool)
 _INSIDE[[*range(33), 127, *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = False
