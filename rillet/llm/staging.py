@@ -29,7 +29,11 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def settled(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
-    """What ``build`` returns, staged; the tables that were staged on the way are then removed, as nothing reads them any more."""
+    """What ``build`` returns, staged; the tables that were staged on the way are then removed, as nothing reads them any more.
+
+    Spark removes the files of a shuffle once its plan has been garbage-collected, which a
+    driver with free memory puts off for long, so a collection is asked for here.
+    """
     outer = _WRITTEN.set([])
     try:
         result, used = build(), _WRITTEN.get()
@@ -40,4 +44,5 @@ def settled(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
     for name in used:
         path = context._jvm.org.apache.hadoop.fs.Path(name)
         path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+    context._jvm.System.gc()
     return result
