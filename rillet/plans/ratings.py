@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillet.functions.sampling import is_held_out
 from rillet.learn.evaluation import root_mean_squared_error
 from rillet.learn.factors import RatingFactors, fit_rating_factors, product, recommend
+from rillet.learn.similarity import similar_items
 from rillet.learn.store import model_root, save_committed, stored_at
 from rillet.operators.mergelog import MergeLog
 from rillet.operators.positions import with_positions
@@ -158,13 +160,19 @@ def ratings_distinct_users_approx(spark: SparkSession, base_dir: str,
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_size)).alias("users_approx")))
 
 
-def rating_median_approx(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
-    """Exact pair count and approximate median pair rating per genre."""
-    genres = title_genres(spark, base_dir).select("item_id", "genre")
-    joined = pairs(spark, base_dir).select("item_id", "rating").join(genres, "item_id")
-    return joined.groupBy("genre").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.percentile_approx("rating", 0.5, accuracy).alias("median_approx"))
+def rating_median_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pair count and median pair rating (the lower one of two) per genre.
+
+    Pairs are counted per title and rating before they meet the genres. Ratings take few
+    distinct values, so the running counts per genre are short and the median is exact.
+    """
+    counts = pairs(spark, base_dir).groupBy("item_id", "rating").agg(F.count(F.lit(1)).alias("n"))
+    per_genre = (counts.join(title_genres(spark, base_dir).select("item_id", "genre"), "item_id")
+                 .groupBy("genre", "rating").agg(F.sum("n").alias("n")))
+    genre = Window.partitionBy("genre")
+    return (per_genre.select("genre", "rating", F.sum("n").over(genre).alias("pairs"), F.sum("n").over(genre.orderBy("rating")).alias("_upto"))
+            .where(F.col("_upto") * 2 >= F.col("pairs"))
+            .groupBy("genre").agg(F.max("pairs").alias("pairs"), F.min("rating").alias("median_approx")))
 
 
 def most_rated(spark: SparkSession, base_dir: str, n: int) -> DataFrame:
@@ -287,6 +295,57 @@ def title_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def similar_titles(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """For every title, the ``n`` titles most alike by the ratings of the users they share."""
+    catalogue = titles(spark, base_dir).select("item_id", "title")
+    known = factor_input(spark, base_dir).join(catalogue, "item_id", "left_semi")
+    return (similar_items(known, n).join(catalogue.toDF("similar_item_id", "similar_title"), "similar_item_id")
+            .select("item_id", "rank", "similar_item_id", "similar_title", "similarity"))
+
+
+# --- choosing the settings of the factor model ------------------------------------------
+
+CHOICE_RANKS = (5, 10, 20)
+CHOICE_REGULARISATIONS = (0.05, 0.1, 0.2)
+CHOICE_SCHEMA = "rank int, regularisation double, scored_pairs bigint, rmse double, chosen boolean"
+
+
+def chosen_model_root(spark: SparkSession, base_dir: str) -> str:
+    """Where the factor models with the settings chosen for these ratings are stored."""
+    return model_root(spark, "chosen-rating-factors", [table_path(base_dir, "ratings")],
+                      CHOICE_RANKS, CHOICE_REGULARISATIONS, ALS_ITERATIONS, ALS_SEED)
+
+
+def rating_model_choice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error on held-out pairs of factor models with each rank and regularisation, and which is best.
+
+    A tenth of the pairs is held out by key. Those whose user and title both have other pairs are scored.
+    The best setting is fitted again on all pairs and stored under :func:`chosen_model_root`. Without a
+    scored pair there is no error, so no setting is chosen and none is stored.
+    """
+    path = work_dir(spark, "rating-split")
+    held_out = is_held_out(F.concat_ws(":", *PAIR), 10)
+    factor_input(spark, base_dir).withColumn("held_out", held_out).write.parquet(path)
+    known = spark.read.parquet(path)
+    train = known.where(~F.col("held_out")).drop("held_out")
+    scored = known.where("held_out").drop("held_out")
+    for key in PAIR:
+        scored = scored.join(train.select(key).distinct(), key, "left_semi")
+    scored.write.parquet(f"{path}-scored")
+    scored = spark.read.parquet(f"{path}-scored")
+    count = scored.count()
+    settings = [(rank, regularisation) for rank in CHOICE_RANKS for regularisation in CHOICE_REGULARISATIONS]
+    if not count:
+        return spark.createDataFrame([(*s, 0, None, False) for s in settings], CHOICE_SCHEMA)
+    errors = {(rank, regularisation): root_mean_squared_error(
+        fit_rating_factors(train, rank, ALS_ITERATIONS, regularisation, ALS_SEED).transform(scored), "rating", "prediction")
+        for rank, regularisation in settings}
+    best = min(settings, key=lambda s: (errors[s], s[0], -s[1]))
+    save_committed(spark, fit_rating_factors(known.drop("held_out"), best[0], ALS_ITERATIONS, best[1], ALS_SEED),
+                   chosen_model_root(spark, base_dir))
+    return spark.createDataFrame([(*s, count, errors[s], s == best) for s in settings], CHOICE_SCHEMA)
+
+
 # --- merging rating batches ----------------------------------------------------------
 
 STATE_SCHEMA = T.StructType([
@@ -407,6 +466,25 @@ SELECT p.user_id, count(*) AS titles, avg(p.rating) AS mean_rating, times.f AS f
 FROM pairs p JOIN times ON p.user_id = times.user_id GROUP BY p.user_id, times.f, times.l
 """
 
+RATING_MEDIAN_SQL = _PAIRS_SQL + """
+, g AS (SELECT DISTINCT item_id, unnest(genres) AS genre FROM titles),
+o AS (SELECT genre, rating, row_number() OVER (PARTITION BY genre ORDER BY rating) AS r, count(*) OVER (PARTITION BY genre) AS pairs
+      FROM pairs JOIN g ON pairs.item_id = g.item_id)
+SELECT genre, pairs, rating AS median_approx FROM o WHERE r = (pairs + 1) // 2
+"""
+
+SIMILAR_TITLES_SQL = _PAIRS_SQL + """
+, k AS (SELECT p.user_id, p.item_id, p.rating FROM pairs p JOIN titles t ON p.item_id = t.item_id),
+q AS (SELECT item_id, sum(rating * rating) AS squares FROM k GROUP BY item_id),
+d AS (SELECT a.item_id, b.item_id AS other, sum(a.rating * b.rating) AS shared
+      FROM k a JOIN k b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL),
+s AS (SELECT d.item_id, other, round(shared / sqrt(q.squares * o.squares), 6) AS similarity
+      FROM d JOIN q ON d.item_id = q.item_id JOIN q o ON d.other = o.item_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, other) AS rank FROM s)
+SELECT r.item_id, rank, other AS similar_item_id, title AS similar_title, similarity
+FROM r JOIN titles ON other = titles.item_id WHERE rank <= 10
+"""
+
 MOST_RATED_TITLES_SQL = _PAIRS_SQL + """
 , s AS (SELECT p.item_id, t.title, count(*) AS raters FROM pairs p JOIN titles t ON p.item_id = t.item_id
         GROUP BY p.item_id, t.title)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from rillet.functions.csvline import CSV_FIELD_PATTERN, quote_csv_field, split_csv, split_plain
 from rillet.functions.numbers import digits_int, digits_or_zero, floor_div
 from rillet.learn.clustering import kmeans_assign, nearest_centre
+from rillet.learn.group_regression import within_group_estimates
 from rillet.learn.store import latest_committed, model_root, save_committed
 from rillet.operators.stats import column_stats, mean_and_sd, standardize
 from rillet.operators.udf import flat_map_lines
@@ -86,11 +87,11 @@ def listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_listings(vehicle_lines(spark, base_dir))
 
 
-def feature_rows(parsed: DataFrame) -> DataFrame:
-    """The five clustering features of listings with hp, rpm and city mpg."""
+def feature_rows(parsed: DataFrame, *also: str) -> DataFrame:
+    """The five features of listings with hp, rpm and city mpg, and the columns ``also`` as they are."""
     return (parsed.where(F.col("hp").isNotNull() & F.col("rpm").isNotNull()
                          & F.col("mpg_city").isNotNull())
-            .select(*LINE_ID,
+            .select(*LINE_ID, *also,
                     F.when(F.col("doors") == "two", 1.0).otherwise(2.0).alias("doors_code"),
                     F.when(F.col("body") == "sedan", 1.0).otherwise(2.0).alias("body_code"),
                     F.col("hp").cast("double").alias("hp"),
@@ -261,6 +262,20 @@ def vehicle_kmeans_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return assigned
 
 
+def vehicle_price_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every listing's price as its make and features suggest it, and how its own price compares.
+
+    A least-squares fit with a constant for each make (compared lower-cased) and coefficients that all makes share.
+    The estimate is null for makes without a price, the ratio also for estimates that are not above 0.
+    """
+    checkpoint_root(spark)
+    rows = (feature_rows(listings(spark, base_dir), "make", "price").withColumn("_make", F.lower("make"))
+            .checkpoint(eager=True))
+    estimated = within_group_estimates(rows, "_make", FEATURES, "price")
+    ratio = F.when(F.col("estimate") > 0, F.col("price") / F.col("estimate"))
+    return estimated.select(*LINE_ID, "make", "price", "estimate", ratio.alias("price_ratio"))
+
+
 def field_pairs(lines: DataFrame) -> DataFrame:
     """Apply the listing-line flat-map function to every line, in Arrow batches."""
     return flat_map_lines(lines, LINE_ID, "line", listing_line_fields,

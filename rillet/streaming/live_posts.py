@@ -16,10 +16,11 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillet.functions.texts import plain_words
 from rillet.operators.mergelog import DEFAULT_MAX_PARTS, MergeLog
 from rillet.operators.positions import running_total
 from rillet.plans.texts import trained_sentiment_model
@@ -128,6 +129,39 @@ def live_post_sliding_window_counts(spark: SparkSession, base_dir: str) -> DataF
     return sliding_window_counts(spark, base_dir, work_dir(spark, "live-sliding"))
 
 
+def trending_words(spark: SparkSession, source_dir: str, root: str, glob: str | None = TABLE_GLOB,
+                   files_per_batch: int = 1, n: int = 10) -> DataFrame:
+    """For every clock hour of arrival but the first, the ``n`` words that gained most posts on the hour before.
+
+    A gain is divided by the square root of the earlier number of posts plus one, so that a common word
+    needs a larger one. A post counts once for each of its words, however often it arrives.
+    """
+    def post_words(posts: DataFrame) -> DataFrame:
+        said = F.array_distinct(F.coalesce(plain_words(F.col("text")), F.array().cast("array<string>")))
+        return one_per_post(posts.where(F.col("received_at").isNotNull())
+                            .select("post_id", F.window("received_at", "1 hour").start.alias("hour_start"), said.alias("words")))
+
+    posts = run_reduced(spark, post_stream(spark, source_dir, glob, files_per_batch), root, post_words, one_per_post)
+    counts = (posts.select("hour_start", F.explode("words").alias("word"))
+              .groupBy("hour_start", "word").agg(F.count(F.lit(1)).alias("posts")))
+    # An hour's counts are also the next hour's counts of before.
+    both = counts.select("hour_start", "word", "posts", F.lit(0).cast("bigint").alias("posts_before")).unionByName(
+        counts.select((F.col("hour_start") + F.lit(timedelta(hours=1))).alias("hour_start"), "word",
+                      F.lit(0).cast("bigint").alias("posts"), F.col("posts").alias("posts_before")))
+    gain = F.round((F.col("posts") - F.col("posts_before")) / F.sqrt(F.col("posts_before") + 1), 6)
+    rank = F.row_number().over(Window.partitionBy("hour_start").orderBy(F.desc("score"), "word"))
+    return (both.groupBy("hour_start", "word").agg(F.sum("posts").alias("posts"), F.sum("posts_before").alias("posts_before"))
+            .withColumn("score", gain)
+            .where((F.col("score") > 0) & (F.col("hour_start") > posts.select(F.min("hour_start")).scalar()))
+            .withColumn("rank", rank).where(F.col("rank") <= n)
+            .select("hour_start", "rank", "word", "posts", "posts_before", "score"))
+
+
+def live_post_trending_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hour by hour, the ten words whose use in posts has risen most."""
+    return trending_words(spark, base_dir, work_dir(spark, "live-trends"))
+
+
 def with_posting_window(posts: DataFrame, minutes: int = 10) -> DataFrame:
     """Posts that have a posting time, with the start of their window of it."""
     return (posts.where(F.col("posted_at").isNotNull())
@@ -277,6 +311,18 @@ SELECT to_timestamp(s * 3) AS window_start, to_timestamp(s * 3 + 6) AS window_en
 FROM w GROUP BY s
 """
 
+LIVE_POST_TRENDING_WORDS_SQL = r"""
+WITH p AS (SELECT DISTINCT post_id, date_trunc('hour', received_at) AS h, text FROM live_posts),
+w AS (SELECT h, word, count(*) AS posts
+      FROM (SELECT DISTINCT post_id, h, unnest(regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+')) AS word FROM p) GROUP BY h, word),
+s AS (SELECT w.h, w.word, w.posts, coalesce(b.posts, 0) AS before,
+             round((w.posts - coalesce(b.posts, 0)) / sqrt(coalesce(b.posts, 0) + 1), 6) AS score
+      FROM w LEFT JOIN w b ON b.word = w.word AND b.h = w.h - INTERVAL 1 HOUR),
+r AS (SELECT *, row_number() OVER (PARTITION BY h ORDER BY score DESC, word) AS rank
+      FROM s WHERE score > 0 AND h > (SELECT min(h) FROM p))
+SELECT h AS hour_start, rank, word, posts, before AS posts_before, score FROM r WHERE rank <= 10
+"""
+
 LIVE_POST_EVENT_TIME_COUNTS_SQL = """
 SELECT to_timestamp(floor(epoch_us(posted_at) / 600000000) * 600) AS window_start, count(*) AS posts
 FROM (SELECT DISTINCT ON (post_id) post_id, posted_at FROM live_posts WHERE posted_at IS NOT NULL)

@@ -16,8 +16,9 @@ from table_comparison import assert_same_rows
 @pytest.mark.parametrize("query,sql,tables", [
     (employee_history.employee_department_moves, employee_history.EMPLOYEE_DEPARTMENT_MOVES_SQL, ["employees", "departments"]),
     (employee_history.employee_monthly_headcount, employee_history.EMPLOYEE_MONTHLY_HEADCOUNT_SQL, ["employees", "departments"]),
+    (employee_history.employee_history_table, employee_history.EMPLOYEE_HISTORY_SQL, ["employees"]),
     (scorecards.scorecard_player_form, scorecards.SCORECARD_PLAYER_FORM_SQL, ["scorecards"]),
-], ids=["moves", "headcount", "form"])
+], ids=["moves", "headcount", "history", "form"])
 def test_matches_sql(spark, request, which, query, sql, tables):
     base = request.getfixturevalue(which)
     assert_same_rows(query(spark, base), sql, base, tables)

@@ -22,6 +22,8 @@ CASES = [
     (r.titles_first_n, r.TITLES_FIRST_N_SQL),
     (r.ratings_stream_replay, r.RATINGS_STREAM_REPLAY_SQL),
     (r.ratings_upsert_merge, r.RATINGS_UPSERT_MERGE_SQL),
+    (r.rating_median_approx, r.RATING_MEDIAN_SQL),
+    (r.similar_titles, r.SIMILAR_TITLES_SQL),
 ]
 
 

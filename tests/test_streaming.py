@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from table_comparison import assert_same_rows, duck_rows, normalised
+from rillet.plans import employee_history as history
 from rillet.plans import scorecards as sc
 from rillet.plans import texts as tx
 from rillet.streaming import live_posts as lp
@@ -24,6 +25,7 @@ CASES = [
     (lp.live_post_sliding_window_counts, lp.LIVE_POST_SLIDING_WINDOW_COUNTS_SQL),
     (lp.live_post_event_time_counts, lp.LIVE_POST_EVENT_TIME_COUNTS_SQL),
     (lp.live_post_late_rows, lp.LIVE_POST_LATE_ROWS_SQL),
+    (lp.live_post_trending_words, lp.LIVE_POST_TRENDING_WORDS_SQL),
 ]
 
 
@@ -235,3 +237,29 @@ def test_scorecard_stream_stopped_between_its_two_logs(spark, scratch, monkeypat
     assert sorted(scs.stream_player_totals(spark, src + "/*", root, glob=None).collect()) == want
     ledger = scs.MergeLog(spark, f"{root}/ledger")
     assert ledger.part_count() == 1 and ledger.read(scs.LEDGER_SCHEMA).count() == 5
+
+
+def test_trending_words_do_not_depend_on_arrival(spark, small_dir, scratch):
+    posts = spark.read.parquet(f"{small_dir}/live_posts.parquet")
+    src, root = os.path.join(scratch, "posts"), os.path.join(scratch, "state")
+    _arrivals(posts.where("post_id % 3 > 0"), src, 3, F.desc("received_at"))
+    lp.trending_words(spark, src + "/*", root, glob=None)
+    # After a stop, the other posts come with copies of earlier ones.
+    posts.where("post_id % 3 = 0 OR post_id % 5 = 0").coalesce(1).write.parquet(os.path.join(src, "later"))
+    got = lp.trending_words(spark, src + "/*", root, glob=None)
+    assert normalised(got.collect()) == normalised(duck_rows(lp.LIVE_POST_TRENDING_WORDS_SQL, small_dir, ["live_posts"]))
+
+
+def test_late_versions_correct_the_history(spark, scratch):
+    src, root = os.path.join(scratch, "feed"), os.path.join(scratch, "state")
+
+    # Made-up employee versions: (day of January, department) of one person.
+    def deliver(name, *versions):
+        rows = ", ".join(f"(1L, 'Ann', 'female', '{dept}', '40', CAST(NULL AS STRING), TIMESTAMP '2024-01-{day:02d}')" for day, dept in versions)
+        spark.sql(f"SELECT * FROM VALUES {rows}").toDF(*history.COLUMNS).coalesce(1).write.parquet(os.path.join(src, name))
+        found = history.merge_history(spark, src + "/*", root).orderBy("valid_from").collect()
+        return [(x.valid_from.day, x.valid_to and x.valid_to.day, x.deptid) for x in found]
+
+    assert deliver("a", (2, "10"), (6, "10")) == [(2, None, "10")]
+    assert deliver("b", (4, "20")) == [(2, 4, "10"), (4, 6, "20"), (6, None, "10")]
+    assert deliver("c", (1, "10"), (4, "20"), (8, "10")) == [(1, 4, "10"), (4, 6, "20"), (6, None, "10")]
