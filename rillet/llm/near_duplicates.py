@@ -203,38 +203,49 @@ def _candidate_sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For every set, the position of the first set in its group of linked sets.
 
-    Spreads from one set at a time: its elements are marked, and one pass over
-    the sets not yet reached counts the shared elements of all of them.
+    Spreads from one set at a time. Linked sets share ``percent`` % of either one's
+    elements at least, so if each set's elements are sorted from rare to frequent, they have one
+    in common among the first that are left over by that share. Only sets
+    that have such an element in common and were not yet reached are compared.
     """
     sizes = np.array([len(s) for s in sets])
-    ids = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    _, ids, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(times), np.int64)
+    rank[np.argsort(times, kind="stable")] = np.arange(len(times))
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    ids = np.sort(owner * len(times) + rank[ids]) - owner * len(times)
     first = np.cumsum(sizes) - sizes
-    marks = np.zeros(int(ids.max(initial=0)) + 1, np.int32)
+    leading = np.minimum(sizes + percent * sizes // -100 + 1, sizes)
+    key = ids[ranges(first, leading)]
+    holders = np.repeat(np.arange(len(sets)), leading)[np.argsort(key, kind="stable")]
+    ends = np.concatenate(([0], np.cumsum(np.bincount(key, minlength=len(times)))))
+    marks = np.zeros(len(times), np.int32)
     group = np.full(len(sets), -1)
-    left = np.arange(len(sets))
-    flat = ids
-    while len(left):
-        root, queue = left[0], [left[0]]
-        group[root] = root
-        keep = np.ones(len(left), bool)
-        keep[0] = False
-        while queue:
+    listed = left = len(sets)
+    for root in range(len(sets)):
+        if group[root] >= 0:
+            continue
+        group[root], queue = root, [root]
+        left -= 1
+        while queue and left:
+            if 2 * left < listed:
+                kept = group[holders] < 0
+                ends = np.concatenate(([0], np.cumsum(kept)))[ends]
+                holders, listed = holders[kept], left
             one = queue.pop()
-            if not keep.all():
-                flat = flat[np.repeat(keep, sizes[left])]
-                left = left[keep]
-            if not len(left):
-                break
             own = ids[first[one]:first[one] + sizes[one]]
+            rare = own[:leading[one]]
+            near = holders[ranges(ends[rare], ends[rare + 1] - ends[rare])]
+            near = np.unique(near[(group[near] < 0) & (100 * np.minimum(sizes[near], sizes[one]) >= percent * np.maximum(sizes[near], sizes[one]))])
+            if not len(near):
+                continue
             marks[own] = 1
-            shared = np.add.reduceat(marks[flat], np.cumsum(sizes[left]) - sizes[left])
+            shared = np.add.reduceat(marks[ids[ranges(first[near], sizes[near])]], np.cumsum(sizes[near]) - sizes[near])
             marks[own] = 0
-            near = 100 * shared >= percent * (sizes[one] + sizes[left] - shared)
-            group[left[near]] = root
-            queue.extend(left[near])
-            keep = ~near
-        if len(left) and not keep.all():
-            flat, left = flat[np.repeat(keep, sizes[left])], left[keep]
+            near = near[100 * shared >= percent * (sizes[one] + sizes[near] - shared)]
+            group[near] = root
+            left -= len(near)
+            queue.extend(near.tolist())
     return group
 
 

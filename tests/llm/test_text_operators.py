@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 from rillet.llm import repeated_passages, signature_join
 from rillet.llm.language import UNDETERMINED, LanguageModel, fit_languages, with_language
 from rillet.llm.mixing import mixing_rates
-from rillet.llm.near_duplicates import near_duplicate_groups
+from rillet.llm.near_duplicates import linked_groups, near_duplicate_groups
 from rillet.llm.pieces import MODEL_FILE, with_piece_ids
 from rillet.llm.quality import quality_scores
 from rillet.llm.repeated_passages import anchors, surroundings, without_repeated_passages
@@ -260,3 +261,14 @@ def test_empty_tables(spark):
     results = [near_duplicate_groups(none), without_repeated_passages(none), with_piece_ids(none), quality_scores(none, labels),
                with_language(none, fit_languages(none)), with_toxicity(none, fit_toxicity(none, labels)), mixing_rates(none, labels, {"a": 1})]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_linking_many_unlike_sets_takes_no_time_for_each_pair():
+    rng = np.random.default_rng(5)
+    # Shingles made up for the test: a third of each set is frequent, and only every 1000th set has a near copy.
+    sets = [np.unique(np.concatenate([rng.integers(0, 3000, 33), rng.integers(10**6, 10**12, 67)])).astype(np.uint64) for _ in range(12_000)]
+    copies = [np.append(s[:-5], s[-1]) for s in sets[::1000]]
+    start = time.process_time()
+    group = linked_groups(sets + copies, 80)
+    assert time.process_time() - start < 20
+    assert group.tolist() == [*range(12_000), *range(0, 12_000, 1000)]
