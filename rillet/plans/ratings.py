@@ -26,7 +26,7 @@ from rillet.operators.mergelog import MergeLog
 from rillet.operators.positions import with_positions
 from rillet.session import work_dir
 from rillet.sources.tables import read_table, table_path
-from rillet.streaming.feeds import file_stream, run_available, run_update_aggregate
+from rillet.streaming.feeds import FILES_PER_BATCH, file_stream, run_available, run_update_aggregate
 
 PAIR = ["user_id", "item_id"]
 RATINGS_SCHEMA = T.StructType([
@@ -408,7 +408,7 @@ def ratings_upsert_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- replaying stored ratings through a streaming aggregate -------------------------
 
 def replay_title_totals(spark: SparkSession, source_dir: str, root: str, glob: str | None = None,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream rating files into per-title totals; return the final totals.
 
     The streaming aggregate keeps running (count, sum) per title in the

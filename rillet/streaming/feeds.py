@@ -21,6 +21,10 @@ from pyspark.sql.types import StructType
 from rillet.operators.latest import latest_per_key
 from rillet.operators.mergelog import MergeLog
 
+#: Files that a micro-batch takes at most. Each batch has a cost of its own (planning, commits), whatever its
+#: size, so a table of many files must not make as many batches.
+FILES_PER_BATCH = 64
+
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing folder in its file system."""
@@ -30,7 +34,7 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: StructType, fmt: str = "parquet",
-                glob: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                glob: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """A streaming DataFrame over the files of ``source_dir``.
 
     ``glob`` limits them by name. If it is the name of a folder in there, such as

@@ -129,6 +129,15 @@ def test_replay_equals_batch_whatever_the_slicing(spark, scratch, small_dir):
     assert normalised(one.collect()) == normalised(want) == normalised(two.collect())
 
 
+def test_a_table_of_many_files_makes_few_batches(spark, scratch):
+    base = os.path.join(scratch, "tables")
+    rows = [(user, user % 3, 5.0, T1) for user in range(40)]
+    spark.createDataFrame(rows, r.RATINGS_SCHEMA).repartition(20, "user_id").write.option("maxRecordsPerFile", 2).parquet(f"{base}/ratings.parquet")
+    for query in (r.ratings_stream_replay,):
+        found = query(spark, base)
+        assert len({os.path.dirname(os.path.dirname(f)) for f in found.inputFiles()}) == 1
+
+
 def test_factor_fit_report(spark, small_dir):
     row = r.ratings_factor_fit(spark, small_dir).first()
     assert row.pairs == r.pairs(spark, small_dir).count() and row.rmse <= 2.0
