@@ -401,7 +401,8 @@ def merge_rating_files(spark: SparkSession, source_dir: str, log_root: str, chec
 def ratings_upsert_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current-ratings table after merging all rating batches by (user, title)."""
     root = work_dir(spark, "ratings-merge")
-    log = merge_rating_files(spark, base_dir, f"{root}/log", f"{root}/checkpoint", glob="ratings.parquet")
+    log = merge_rating_files(spark, base_dir, f"{root}/log", f"{root}/checkpoint", glob="ratings.parquet",
+                             files_per_batch=FILES_PER_BATCH)
     return merged_pairs(log)
 
 

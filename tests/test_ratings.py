@@ -133,9 +133,10 @@ def test_a_table_of_many_files_makes_few_batches(spark, scratch):
     base = os.path.join(scratch, "tables")
     rows = [(user, user % 3, 5.0, T1) for user in range(40)]
     spark.createDataFrame(rows, r.RATINGS_SCHEMA).repartition(20, "user_id").write.option("maxRecordsPerFile", 2).parquet(f"{base}/ratings.parquet")
-    for query in (r.ratings_stream_replay,):
+    for query in (r.ratings_stream_replay, r.ratings_upsert_merge):
         found = query(spark, base)
         assert len({os.path.dirname(os.path.dirname(f)) for f in found.inputFiles()}) == 1
+    assert found.count() == 40
 
 
 def test_factor_fit_report(spark, small_dir):
