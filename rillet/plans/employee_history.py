@@ -9,7 +9,7 @@ from rillet.functions.numbers import plain_decimal
 from rillet.operators.latest import latest_per_key
 from rillet.plans.employees import COLUMNS, FEED_SCHEMA, departments, dept_key, employee_feed
 from rillet.session import work_dir
-from rillet.streaming.feeds import file_stream, run_reduced
+from rillet.streaming.feeds import FILES_PER_BATCH, file_stream, run_reduced
 
 FACTS = ["name", "gender", "deptid", "age", "salary"]
 
@@ -25,7 +25,7 @@ def history_periods(versions: DataFrame) -> DataFrame:
             .select("emp_id", F.col("updated_at").alias("valid_from"), F.lead("updated_at").over(history).alias("valid_to"), *FACTS))
 
 
-def merge_history(spark: SparkSession, feed_dir: str, root: str, glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def merge_history(spark: SparkSession, feed_dir: str, root: str, glob: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Merge feed files that are new since the last run into the history under ``root``; return its periods.
 
     The stored table keeps every version once, also one that changes nothing: a version that arrives

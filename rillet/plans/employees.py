@@ -21,7 +21,7 @@ from rillet.operators.latest import latest_per_key
 from rillet.operators.mergelog import MergeLog
 from rillet.session import work_dir
 from rillet.sources.tables import read_table
-from rillet.streaming.feeds import file_stream, stream_into_log
+from rillet.streaming.feeds import FILES_PER_BATCH, file_stream, stream_into_log
 
 COLUMNS = ["emp_id", "name", "gender", "deptid", "age", "salary", "updated_at"]
 FEED_SCHEMA = T.StructType([
@@ -191,7 +191,7 @@ def compact_snapshot(log: MergeLog) -> str:
 
 
 def merge_feed(spark: SparkSession, feed_dir: str, log_root: str, checkpoint_dir: str,
-               glob: str | None = None, files_per_batch: int = 1) -> MergeLog:
+               glob: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> MergeLog:
     """Stream feed files into the snapshot's merge log, a bounded batch at a time."""
     stream = file_stream(spark, feed_dir, FEED_SCHEMA, glob=glob, max_files_per_trigger=files_per_batch)
     log = stream_into_log(spark, stream.select(*COLUMNS), log_root, checkpoint_dir)

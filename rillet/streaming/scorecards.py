@@ -23,7 +23,7 @@ from rillet.operators.mergelog import DEFAULT_MAX_PARTS, MergeLog
 from rillet.plans.scorecards import distinct_lines, player_totals
 from rillet.session import work_dir
 from rillet.sources.lines import LINE_TABLE_SCHEMA
-from rillet.streaming.feeds import file_stream, run_available
+from rillet.streaming.feeds import FILES_PER_BATCH, file_stream, run_available
 
 TOTALS_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("total", T.LongType())])
 LEDGER_SCHEMA = T.StructType([T.StructField("source", T.StringType()), T.StructField("range", T.LongType()),
@@ -64,7 +64,7 @@ def unseen_lines(lines: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def stream_player_totals(spark: SparkSession, source_dir: str, root: str,
                          glob: str | None = "scorecards.parquet", fmt: str = "parquet",
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Final (key, total) after every available file has been processed."""
     totals, ledger = MergeLog(spark, f"{root}/totals"), MergeLog(spark, f"{root}/ledger")
 
