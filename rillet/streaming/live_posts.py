@@ -25,7 +25,7 @@ from rillet.operators.mergelog import DEFAULT_MAX_PARTS, MergeLog
 from rillet.operators.positions import running_total
 from rillet.plans.texts import trained_sentiment_model
 from rillet.session import work_dir
-from rillet.streaming.feeds import file_stream, logged, run_available, run_reduced, start_stream
+from rillet.streaming.feeds import FILES_PER_BATCH, file_stream, logged, run_available, run_reduced, start_stream
 
 POST_SCHEMA = T.StructType([
     T.StructField("post_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
@@ -39,7 +39,7 @@ POSTING_LATENESS = timedelta(hours=12)
 
 
 def post_stream(spark: SparkSession, source_dir: str, glob: str | None = TABLE_GLOB,
-                files_per_batch: int = 1) -> DataFrame:
+                files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Live posts as a file stream with the post schema."""
     return file_stream(spark, source_dir, POST_SCHEMA, glob=glob, max_files_per_trigger=files_per_batch)
 
@@ -55,7 +55,7 @@ def added_up(*keys: str, count: str):
 
 
 def ingest_posts(spark: SparkSession, source_dir: str, root: str, glob: str | None = TABLE_GLOB,
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream posts into a posts table without redelivered copies."""
     stream = post_stream(spark, source_dir, glob, files_per_batch).select(*COLUMNS)
     return run_reduced(spark, stream, root, one_per_post, one_per_post)
@@ -72,7 +72,7 @@ def words(text: F.Column) -> F.Column:
 
 
 def word_counts_per_batch(spark: SparkSession, source_dir: str, root: str, glob: str | None = TABLE_GLOB,
-                          files_per_batch: int = 1, batch_seconds: int = 3) -> DataFrame:
+                          files_per_batch: int = FILES_PER_BATCH, batch_seconds: int = 3) -> DataFrame:
     """Word counts within each arrival interval, reset every interval."""
     def count(posts: DataFrame) -> DataFrame:
         return (posts.select(F.window("received_at", f"{batch_seconds} seconds").start.alias("batch_start"),
@@ -89,7 +89,7 @@ def live_post_word_counts_per_batch(spark: SparkSession, base_dir: str) -> DataF
 
 
 def batch_line_counts(spark: SparkSession, source_dir: str, root: str, glob: str | None = TABLE_GLOB,
-                      files_per_batch: int = 1, batch_seconds: int = 3) -> DataFrame:
+                      files_per_batch: int = FILES_PER_BATCH, batch_seconds: int = 3) -> DataFrame:
     """Rows per arrival interval, continued across restarts."""
     def count(posts: DataFrame) -> DataFrame:
         return (posts.groupBy(F.window("received_at", f"{batch_seconds} seconds").alias("w"))
@@ -101,7 +101,7 @@ def batch_line_counts(spark: SparkSession, source_dir: str, root: str, glob: str
 
 
 def running_line_count(spark: SparkSession, source_dir: str, root: str, glob: str | None = TABLE_GLOB,
-                       files_per_batch: int = 1) -> DataFrame:
+                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Rows per 3-second arrival batch and the running total so far."""
     counts = batch_line_counts(spark, source_dir, root, glob, files_per_batch)
     return running_total(counts, "batch_start", "lines", "total").select("batch_start", "lines", "total")
@@ -113,7 +113,7 @@ def live_post_running_line_count(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def sliding_window_counts(spark: SparkSession, source_dir: str, root: str, glob: str | None = TABLE_GLOB,
-                          files_per_batch: int = 1, length: int = 6, slide: int = 3) -> DataFrame:
+                          files_per_batch: int = FILES_PER_BATCH, length: int = 6, slide: int = 3) -> DataFrame:
     """Rows per ``length``-second arrival window, sliding every ``slide`` seconds."""
     def count(posts: DataFrame) -> DataFrame:
         return (posts.groupBy(F.window("received_at", f"{length} seconds", f"{slide} seconds").alias("w"))
@@ -130,7 +130,7 @@ def live_post_sliding_window_counts(spark: SparkSession, base_dir: str) -> DataF
 
 
 def trending_words(spark: SparkSession, source_dir: str, root: str, glob: str | None = TABLE_GLOB,
-                   files_per_batch: int = 1, n: int = 10) -> DataFrame:
+                   files_per_batch: int = FILES_PER_BATCH, n: int = 10) -> DataFrame:
     """For every clock hour of arrival but the first, the ``n`` words that gained most posts on the hour before.
 
     A gain is divided by the square root of the earlier number of posts plus one, so that a common word
@@ -180,7 +180,7 @@ class EventTimeResult:
 
 
 def event_time_counts(spark: SparkSession, source_dir: str, root: str, glob: str | None = TABLE_GLOB,
-                      files_per_batch: int = 1, minutes: int = 10,
+                      files_per_batch: int = FILES_PER_BATCH, minutes: int = 10,
                       lateness: timedelta = POSTING_LATENESS) -> EventTimeResult:
     """Distinct posts per window of posting time, late arrivals in their own window.
 
@@ -207,7 +207,7 @@ class LatePosts:
 
 
 def late_posts(spark: SparkSession, source_dir: str, root: str, lateness: timedelta,
-               glob: str | None = TABLE_GLOB, files_per_batch: int = 1) -> LatePosts:
+               glob: str | None = TABLE_GLOB, files_per_batch: int = FILES_PER_BATCH) -> LatePosts:
     """Posts that arrive later than ``lateness`` after the end of their posting-time window.
 
     ``rows`` are those of all runs so far, ``found`` is the number that this run added.
@@ -243,7 +243,7 @@ def score_into(log: MergeLog, model: PipelineModel):
 
 def start_live_scoring(spark: SparkSession, source_dir: str, model_path: str, root: str,
                        every: str = "1 second", glob: str | None = TABLE_GLOB,
-                       files_per_batch: int = 1):
+                       files_per_batch: int = FILES_PER_BATCH):
     """Keep scoring arriving posts every ``every``; returns the running query.
 
     Predictions accumulate in the merge log under ``root``/predictions; read
@@ -268,7 +268,7 @@ def read_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_stream(spark: SparkSession, source_dir: str, model_path: str, root: str,
-                 glob: str | None = TABLE_GLOB, files_per_batch: int = 1) -> DataFrame:
+                 glob: str | None = TABLE_GLOB, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Score arriving posts with a stored text model; write predictions per batch.
 
     The model (features with their stored document frequencies, and the

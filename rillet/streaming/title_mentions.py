@@ -20,7 +20,7 @@ from rillet.functions.texts import plain_words
 from rillet.plans.texts import trained_sentiment_model
 from rillet.session import work_dir
 from rillet.sources.tables import read_table
-from rillet.streaming.feeds import run_reduced
+from rillet.streaming.feeds import FILES_PER_BATCH, run_reduced
 from rillet.streaming.live_posts import TABLE_GLOB, one_per_post, post_stream
 
 
@@ -53,7 +53,7 @@ def phrase_mentions(posts: DataFrame, index: DataFrame, before: int, after: int)
 
 
 def title_sentiment(spark: SparkSession, source_dir: str, titles: DataFrame, model_path: str, root: str,
-                    glob: str | None = TABLE_GLOB, files_per_batch: int = 1) -> DataFrame:
+                    glob: str | None = TABLE_GLOB, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """(item_id, title, posts, positive) over all posts that have arrived, for titles with a post.
 
     ``titles`` (item_id, title) are looked for in posts as they arrive; a title that is new in a
