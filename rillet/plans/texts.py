@@ -37,6 +37,8 @@ SPLIT_SEED = 42
 SMOOTHING = 1.0
 # Every code point there is, so that the vocabulary leaves none out.
 CHAR_FEATURES = 0x110000
+# Characters of text that one task holds as lists of characters.
+PART_CHARS = 2_000_000
 
 
 def code_points(text: Column) -> Column:
@@ -239,10 +241,19 @@ def sentiment_pipeline(max_chars: int = CHAR_FEATURES) -> Pipeline:
     ])
 
 
+def dealt_out(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` in parts of about ``PART_CHARS`` characters.
+
+    Texts are small in a file, but not as lists of characters, so a task must not take a whole file's.
+    """
+    chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
+    return docs.repartition(chars // PART_CHARS + 1, id_col)
+
+
 def fit_sentiment_model(spark: SparkSession, base_dir: str) -> TextModelResult:
     """Fit the sentiment pipeline on the training side; predict the held-out posts."""
     rows = labelled_posts(spark, base_dir)
-    model = fit_cached(sentiment_pipeline(), rows.where(~F.col("_test")))
+    model = fit_cached(sentiment_pipeline(), dealt_out(rows.where(~F.col("_test")), "post_id", "text"))
     predictions = model.transform(rows.where(F.col("_test"))).select("post_id", "label", "prediction")
     return TextModelResult(model, predictions)
 

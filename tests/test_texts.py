@@ -111,3 +111,11 @@ def test_word_weights_by_hand(spark):
     new = spark.createDataFrame([(1, "unknown words"), (2, None), (3, "WIN"), (4, "home win")], "id long, text string")
     score = {3: idf["win"] * weight["win"], 4: idf["win"] * weight["win"] + idf["home"] * weight["home"]}
     assert dict(model.transform(new).collect()) == {1: 0.0, 2: 0.0} | {k: float(v + model.prior > 0) for k, v in score.items()}
+
+
+def test_texts_are_dealt_out_by_their_characters(spark, monkeypatch):
+    monkeypatch.setattr(tx, "PART_CHARS", 1000)
+    docs = spark.createDataFrame([(i, "ab" * 50) for i in range(100)], "post_id long, text string").coalesce(1)
+    parts = tx.dealt_out(docs, "post_id", "text")
+    assert parts.rdd.getNumPartitions() == 11 and sorted(parts.collect()) == sorted(docs.collect())
+    assert tx.dealt_out(docs.limit(0), "post_id", "text").count() == 0
