@@ -191,7 +191,7 @@ def compact_snapshot(log: MergeLog) -> str:
 
 
 def merge_feed(spark: SparkSession, feed_dir: str, log_root: str, checkpoint_dir: str,
-               glob: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> MergeLog:
+               glob: str | None = None, files_per_batch: int = 1) -> MergeLog:
     """Stream feed files into the snapshot's merge log, a bounded batch at a time."""
     stream = file_stream(spark, feed_dir, FEED_SCHEMA, glob=glob, max_files_per_trigger=files_per_batch)
     log = stream_into_log(spark, stream.select(*COLUMNS), log_root, checkpoint_dir)
@@ -202,7 +202,8 @@ def merge_feed(spark: SparkSession, feed_dir: str, log_root: str, checkpoint_dir
 def employee_snapshot_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current employee table after merging the whole change feed by emp_id."""
     root = work_dir(spark, "employee-snapshot")
-    log = merge_feed(spark, base_dir, f"{root}/log", f"{root}/checkpoint", glob="employees.parquet")
+    log = merge_feed(spark, base_dir, f"{root}/log", f"{root}/checkpoint", glob="employees.parquet",
+                     files_per_batch=FILES_PER_BATCH)
     return snapshot(log, FEED_SCHEMA)
 
 
