@@ -38,6 +38,8 @@ ALS_ITERATIONS = 5
 ALS_REG = 0.1
 ALS_SEED = 42
 PROBE_TITLES = 20
+# Rows whose pairs one task adds up.
+PART_ROWS = 500_000
 
 
 def ratings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,6 +89,15 @@ def pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return pair_ratings(ratings(spark, base_dir))
 
 
+def dealt_by_pair(rows: DataFrame) -> DataFrame:
+    """``rows`` in parts of about ``PART_ROWS``, each pair in one of them.
+
+    Pairs hardly repeat, so adding them up before an exchange would hold nearly every row that a task
+    reads and spare the exchange nothing. Here all aggregates per pair share one exchange.
+    """
+    return rows.repartition(rows.count() // PART_ROWS + rows.sparkSession.sparkContext.defaultParallelism, *PAIR)
+
+
 def ratings_latest_per_pair(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current rating of every user and title pair."""
     return pairs(spark, base_dir)
@@ -131,7 +142,7 @@ def user_rating_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     Each pair carries its earliest and latest usable time through the pair
     aggregate, so the per-user step needs no join back to the raw rows.
     """
-    per_time = (usable(ratings(spark, base_dir)).groupBy(*PAIR, "rated_at")
+    per_time = (dealt_by_pair(usable(ratings(spark, base_dir))).groupBy(*PAIR, "rated_at")
                 .agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_rows")))
     per_pair = per_time.groupBy(*PAIR).agg(
         F.min("rated_at").alias("first_at"), F.max("rated_at").alias("last_at"),

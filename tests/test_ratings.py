@@ -94,6 +94,12 @@ def test_probe_predictions(spark, small_dir):
     assert root_mean_squared_error(rated, "rating", "prediction") <= 2.0
 
 
+def test_user_activity_adds_up_after_pairs_have_met(spark, small_dir):
+    plan = r.user_rating_activity(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "Aggregate" not in plan.rsplit("Exchange hashpartitioning", 1)[1]
+
+
 T1, T2 = datetime(2026, 1, 1), datetime(2026, 2, 1)
 
 
