@@ -65,6 +65,16 @@ def test_ids_beyond_32_bits(spark, scratch):
         fa.fit_rating_factors(ratings.limit(0), 4, 5, 0.01, 1)
 
 
+def test_titles_are_fitted_in_few_blocks(spark, monkeypatch):
+    ratings = spark.createDataFrame([(u, t, float(1 + (u + t) % 5)) for u in range(40) for t in range(20)], "user_id long, item_id long, rating double")
+    monkeypatch.setattr(fa, "TITLE_BLOCKS", 1)
+    for size, blocks in ((1000, 1), (400, 2)):
+        monkeypatch.setattr(fa, "BLOCK_RATINGS", size)
+        model = fa.fit_rating_factors(ratings, 3, 2, 0.1, 1)
+        assert model.titles.rdd.getNumPartitions() == blocks
+        assert model.users.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_title_recommendations(spark, small_dir, monkeypatch):
     r.title_rating_factors(spark, small_dir)
     monkeypatch.setattr(r, "fit_factors", None)  # the stored factors must do
