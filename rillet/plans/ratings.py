@@ -38,6 +38,8 @@ ALS_ITERATIONS = 5
 ALS_REG = 0.1
 ALS_SEED = 42
 PROBE_TITLES = 20
+# Titles whose bits share one number.
+PROBE_BITS = 63
 # Rows whose pairs one task adds up.
 PART_ROWS = 500_000
 
@@ -279,20 +281,24 @@ def title_rating_predictions(spark: SparkSession, base_dir: str, n: int = PROBE_
     """Predicted rating of every rating user for each of the ``n`` most rated titles.
 
     The ``n`` titles and their factors are a bounded summary brought to the
-    driver. One aggregate per user tells which of them the user has rated.
+    driver. One aggregate per user tells which of them the user has rated, a bit for each.
     """
     model = stored_factors(spark, base_dir)
     top = most_rated(spark, base_dir, n).join(model.titles, "item_id").select("item_id", "features").collect()
     catalogue = titles(spark, base_dir).select("item_id")
-    known = pairs(spark, base_dir).join(catalogue, "item_id", "left_semi")
-    users = known.groupBy("user_id").agg(
-        F.collect_set(F.when(F.col("item_id").isin([r.item_id for r in top]), F.col("item_id"))).alias("_rated"))
+    # A pair is rated if any of its rows is usable, so the rows need not be made one per pair.
+    known = usable(ratings(spark, base_dir)).join(catalogue, "item_id", "left_semi")
     if not top:
-        return users.select("user_id", F.lit(0).cast("bigint").alias("item_id"), F.lit(False).alias("rated"),
+        return known.select("user_id", F.lit(0).cast("bigint").alias("item_id"), F.lit(False).alias("rated"),
                             F.lit(0.0).alias("prediction")).limit(0)
-    probes = F.array(*(F.struct(F.lit(r.item_id).alias("item_id"), F.array(*map(F.lit, r.features)).alias("_title")) for r in top))
-    return (users.join(model.users, "user_id").select("user_id", "features", "_rated", F.inline(probes))
-            .select("user_id", "item_id", F.array_contains("_rated", F.col("item_id")).alias("rated"),
+    bits = [(r, k // PROBE_BITS, 1 << k % PROBE_BITS) for k, r in enumerate(top)]
+    own = [F.coalesce(*(F.when(F.col("item_id") == r.item_id, F.lit(bit).cast("bigint")) for r, at, bit in bits if at == word),
+                      F.lit(0).cast("bigint")) for word in range(bits[-1][1] + 1)]
+    users = known.groupBy("user_id").agg(*(F.bit_or(x).alias(f"_rated_{word}") for word, x in enumerate(own)))
+    probes = F.array(*(F.struct(F.lit(r.item_id).alias("item_id"), F.array(*map(F.lit, r.features)).alias("_title"),
+                                F.col(f"_rated_{word}").bitwiseAND(F.lit(bit).cast("bigint")).alias("_rated")) for r, word, bit in bits))
+    return (users.join(model.users, "user_id").select("user_id", "features", F.inline(probes))
+            .select("user_id", "item_id", (F.col("_rated") != 0).alias("rated"),
                     product(F.col("features"), F.col("_title"), ALS_RANK).alias("prediction")))
 
 

@@ -94,6 +94,21 @@ def test_probe_predictions(spark, small_dir):
     assert root_mean_squared_error(rated, "rating", "prediction") <= 2.0
 
 
+def test_rated_probes_are_told_from_others(spark, scratch):
+    """More titles than one number has bits, titles outside the catalogue, unusable and repeated ratings."""
+    rows = [(u, t, 1.0 + (u * t) % 10, T1) for u in range(40) for t in range(80) if (u * 7 + t * 3) % 5 < 3]
+    rows += rows[:50] + [(u, t, None, T1) for u in range(40) for t in range(80) if (u * 7 + t * 3) % 5 == 3] + [(99, 500, 5.0, T1)]
+    spark.createDataFrame(rows, r.RATINGS_SCHEMA).write.parquet(f"{scratch}/ratings.parquet")
+    spark.createDataFrame([(t, str(t)) for t in range(75)], "item_id long, title string").write.parquet(f"{scratch}/titles.parquet")
+    found = r.title_rating_predictions(spark, scratch, 70)
+    rated = {(u, t) for u, t, rating, _ in rows if rating}
+    got = found.collect()
+    assert len(got) == 40 * 70 == len({(x.user_id, x.item_id) for x in got})
+    assert all(x.rated == ((x.user_id, x.item_id) in rated) for x in got)
+    # Sets of titles per user would be sorted, and spilled, once a task has more than a few users.
+    assert "ObjectHashAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_user_activity_adds_up_after_pairs_have_met(spark, small_dir):
     plan = r.user_rating_activity(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2
