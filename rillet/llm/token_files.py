@@ -31,16 +31,31 @@ _SLICE_BYTES, _TOGETHER, _REMEMBERED = 4_000_000, 2000, 700_000
 #: Last bytes of characters after which a blank starts a new word: none that white space can end with.
 _INSIDE = np.ones(256, bool)
 _INSIDE[[*range(33), 127, *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = False
+#: First bytes of characters of two bytes that are not white space, whatever their last byte is.
+_TWO_BYTES = np.zeros(256, bool)
+_TWO_BYTES[0xC3:0xE0] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+#: Signs that start a new word after a letter (an apostrophe can belong to both), and the end of a line.
+_SIGNS = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~\n'
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def word_starts(data: np.ndarray, offsets: np.ndarray, signs: bytes = _SIGNS) -> np.ndarray:
     """Where words start, and the end of the data.
 
     Words are the parts of a text that a byte-level BPE tokenizer encodes
-    independently: each starts with a blank after a character other than white space.
+    independently: each starts with a blank after a character other than white space,
+    with one of ``signs`` after a letter, or with a letter after a single line end.
     """
+    apart = np.zeros(256, bool)
+    apart[list(signs)] = True
     new = np.zeros(len(data) + 1, bool)
-    new[1:-1] = (data[1:] == 32) & _INSIDE[data[:-1]]
+    inside = _INSIDE[data]
+    inside[1:] |= _TWO_BYTES[data[:-1]]
+    letter = _LETTER[data]
+    new[1:-1] = (data[1:] == 32) & inside[:-1] | apart[data[1:]] & letter[:-1]
+    if apart[10]:
+        new[2:-1] |= letter[2:] & (data[1:-1] == 10) & inside[:-2]
     new[offsets] = True
     return np.flatnonzero(new)
 
@@ -55,6 +70,8 @@ class WordIds:
         self.lengths = np.zeros(max([*words.values(), *special], default=0) + 1, np.int64)
         self.lengths[list(words.values())] = [len(word) for word in words]  # one character for each byte
         self.lengths[list(special)] = list(special.values())
+        used = {byte for token in self.tokenizer.get_added_tokens_decoder().values() for byte in token.content.encode()}
+        self.signs = bytes(sign for sign in _SIGNS if sign not in used)  # others could split a special token
         self.known: dict[bytes, bytes] = {}
 
     def _encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -62,8 +79,9 @@ class WordIds:
 
     def learn(self, words: list[bytes]) -> None:
         """Encode words not seen before. Most are put together to one text, whose ids are dealt out by their lengths in bytes."""
-        alone = [word for word in words if word[:1] != b" " or not _INSIDE[word[-1]]]
-        joined = [word for word in words if word[:1] == b" " and _INSIDE[word[-1]]]
+        alone, joined = [], []
+        for word in words:
+            (joined if word[0] == 32 and (_INSIDE[word[-1]] or _TWO_BYTES[word[-2:][0]]) else alone).append(word)
         groups = [joined[i:i + _TOGETHER] for i in range(0, len(joined), _TOGETHER)]
         for group, ids in zip(groups, self._encode([b"".join(group) for group in groups]), strict=True):
             ends, wanted = np.cumsum(self.lengths[ids]), np.cumsum([len(word) for word in group])
@@ -77,14 +95,17 @@ class WordIds:
 
     def of_texts(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, each closed by ``end_id``, and how many each text has."""
-        starts = word_starts(data, offsets)
+        starts = word_starts(data, offsets, self.signs)
         words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        letters, bounds = text_buffer(coded.dictionary)
+        letters, bounds = letters.tobytes(), bounds.tolist()
+        distinct = [letters[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        self.learn([word for word in distinct if word not in self.known])
-        found = [self.known[word] for word in distinct] + [np.int32(end_id).tobytes()]
+        found = [self.known.get(word) for word in distinct]
+        self.learn([word for word, ids in zip(distinct, found, strict=True) if ids is None])
+        found = [self.known[word] if ids is None else ids for word, ids in zip(distinct, found, strict=True)] + [np.int32(end_id).tobytes()]
         sizes = np.array([len(x) // 4 for x in found])
         last = np.searchsorted(starts, offsets[1:])
         codes = np.insert(coded.indices.to_numpy(), last, len(distinct))

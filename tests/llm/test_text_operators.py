@@ -9,19 +9,21 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rillet.llm import repeated_passages, signature_join
+from rillet.llm.arrays import text_buffer
 from rillet.llm.language import UNDETERMINED, LanguageModel, fit_languages, with_language
 from rillet.llm.mixing import mixing_rates
 from rillet.llm.near_duplicates import linked_groups, near_duplicate_groups
 from rillet.llm.pieces import MODEL_FILE, with_piece_ids
 from rillet.llm.quality import quality_scores
 from rillet.llm.repeated_passages import anchors, surroundings, without_repeated_passages
-from rillet.llm.token_files import TOKENIZER_FILE, read_token_files, with_starts, write_token_files
+from rillet.llm.token_files import TOKENIZER_FILE, WordIds, read_token_files, with_starts, write_token_files
 from rillet.llm.toxicity import fit_toxicity, with_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, rate double, cluster string"
@@ -156,6 +158,22 @@ def test_pieces_equal_the_library(spark):
         assert (row.ids, row.decoded) == (ids, library.decode(ids) if ids else "")
 
 
+def test_words_of_token_files():
+    """Signs and accents do not make new words of known ones, and ids stay those of the library on odd mixtures made up here."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+        words = WordIds(file.read())
+    draw = random.Random(5)
+    bits = ["a", "B", "\u00e9", "word", " ", "  ", "\n", "\n\n", "\t", "'s", "'re", "'", ".", ",", "!!", "<|endoftext|>", "text|>", "|", "\u0085",
+            "\u00a0", "\u2009", "\u3000", "1", "\u4e2d", "\u00e0", "(", "_", "\x1f", "\u03a9"]
+    texts = ["".join(draw.choices(bits, k=draw.randrange(14))) for _ in range(5000)]
+    ids, sizes = words.of_texts(*text_buffer(pa.array(texts)), 0)
+    wanted = [[*x.ids, 0] for x in words.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == wanted
+    words.known.clear()
+    words.of_texts(*text_buffer(pa.array(["caf\u00e9 noir, caf\u00e9 noir. caf\u00e9 noir!\ncaf\u00e9 noir"])), 0)
+    assert set(words.known) == {x.encode() for x in ("caf\u00e9", " noir", ",", " caf\u00e9", ".", "!\n")}
+
+
 def test_token_files_round_trip(spark, scratch):
     draw = random.Random(5)
     parts = ["a", " ", "\n", "'s", "1", "é", "!", "\t", "the", "<|endoftext|>", "\0"]
