@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ def with_row_numbers(docs: DataFrame, name: str = "_row") -> DataFrame:
     except AnalysisException:
         placed = staged(docs, "numbered-rows").select("*", *place)
     files = sorted(x[0] for x in placed.select("_file").distinct().collect())
-    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "_number long, _file string")
+    # Read from an Arrow table, which needs no Python workers on the executors.
+    numbers = docs.sparkSession.createDataFrame(pa.table({"_number": pa.array(range(len(files)), pa.int64()), "_file": pa.array(files, pa.string())}))
     if len(files) <= MAX_BROADCAST_PARTITIONS:
         numbers = F.broadcast(numbers)
     return placed.join(numbers, "_file").withColumn(name, F.shiftleft("_number", _ROW_BITS) + F.col("_place")).drop("_file", "_place", "_number")

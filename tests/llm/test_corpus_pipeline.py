@@ -73,3 +73,11 @@ def test_tables_staged_on_the_way_are_removed(spark):
     for part in seen:
         with pytest.raises(Exception, match="PATH_NOT_FOUND"):
             spark.read.parquet(*part.inputFiles()).count()
+
+
+def test_row_numbers_need_no_python_workers(spark, scratch):
+    """Every row gets a number of its own, and the list of files is part of the plan instead of a job in Python."""
+    spark.range(50).repartition(3).write.parquet(f"{scratch}/rows")
+    numbered = with_row_numbers(spark.read.parquet(f"{scratch}/rows"))
+    assert numbered.select("_row").distinct().count() == 50
+    assert "ExistingRDD" not in numbered._jdf.queryExecution().toString()
