@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import cut_repeated_passages, keep_good_documents, keep_one_of_each_group, mix_languages, run
+from rillet.llm.repeated_passages import without_repeated_passages
 from rillet.llm.row_numbers import with_row_numbers
 from rillet.llm.staging import settled, staged
 
@@ -75,6 +78,40 @@ def test_tables_staged_on_the_way_are_removed(spark):
             spark.read.parquet(*part.inputFiles()).count()
 
 
+def test_shuffle_files_are_removed_once_a_result_is_settled(spark):
+    """The files of the shuffles behind a stored result go soon after, without waiting for the driver to run short of memory."""
+    folders = [Path(str(f)) for f in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+
+    def files():
+        return {f for folder in folders for f in folder.rglob("shuffle_*.data")}
+
+    before = files()
+
+    def build():
+        shuffled = staged(spark.range(20_000).repartition(3, "id"), "shuffled")
+        assert files() - before
+        return shuffled.repartition(4, "id")
+
+    rows = settled(build, "result")
+    late = time.monotonic() + 5
+    while (left := files() - before) and time.monotonic() < late:
+        time.sleep(0.2)
+    assert not left and rows.count() == 20_000
+
+
+def test_what_finds_repeated_passages_is_gone_before_texts_are_cut(spark):
+    """The tables of repeated anchors and their surroundings do not take up space while the texts are cut."""
+    def tables():
+        return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("repeated-anchors-*"))
+
+    before = tables()
+    passage = " ".join(str(n) for n in range(200))
+    docs = spark.createDataFrame([(1, f"one {passage}"), (2, f"two {passage}")], "doc_id long, text string")
+    cut = without_repeated_passages(docs)
+    assert tables() == before
+    assert {r.doc_id: bytes(r.kept) for r in cut.collect()} == {1: b"one", 2: b"two"}
+
+
 def test_row_numbers_need_no_python_workers(spark, scratch):
     """Every row gets a number of its own, and the list of files is part of the plan instead of a job in Python."""
     spark.range(50).repartition(3).write.parquet(f"{scratch}/rows")
