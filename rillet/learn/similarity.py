similar_titles: each rating goes to fewer tasks, and norms join without an exchange

Symptom: similar_titles shuffled about 25 times the size of the ratings it reads.
Evidence: Over ten times sf0.1, 1,060 MB were written to shuffles and 1,197 MB read. Sums for pairs of titles made 727 MB of that, because they were sent once for every 2 million ratings and twice more to join the titles' norms. Ratings went to every pair of title blocks in both orders, and were worked out twice.
Fix: Pair ratings and norms are stored once. A rating goes once to each pair of blocks, users are split only as far as a block's ratings need it, and the sums are exchanged by title. Spark sees the size of the stored norms, so it broadcasts them only while they are small and joins them by a shuffle otherwise.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1644 -> 1018 s, shuffle 6.45 -> 2.44 GB, spill 0.03 -> 0.00 GB, read 0.91 -> 0.66 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 1342 -> 504 MB; at 6 GB of input CPU 8537 -> 3710 s, shuffle 41.48 -> 15.54 GB, spill 5.23 -> 0.00 GB, read 5.46 -> 4.01 GB, longest task 88 -> 20 s, peak JVM execution memory of a task 2282 -> 370 MB; with hot keys, at 1 GB of input CPU 1324 -> 745 s, shuffle 4.94 -> 2.02 GB, spill 0.07 -> 0.00 GB, read 0.89 -> 0.60 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 1342 -> 605 MB.

@@ -1,28 +1,39 @@
 """Items alike by the ratings that the same users gave them.
 
 The similarity of two items is the cosine of their columns in the matrix of users
-and items. The sums of products it needs are taken block by block: users are dealt
-into parts and items into blocks, and a task multiplies the ratings that one
-part of the users gave to two blocks. No user's pairs of items are ever rows
-of a table, and a task sends on one sum for each pair of items.
+and items. The sums of products it needs are taken block by block: items are dealt
+into blocks and users into parts, and a task multiplies the ratings that one
+part of the users gave to two blocks. There are only as many parts as keep such a
+task small, since every part sends on one sum for each pair of items. No user's pairs
+of items are ever rows of a table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Items in a block, and ratings of one part of the users.
+from rillet.session import work_dir
+
+#: Items in a block, and ratings that one part of the users gave to a block.
 BLOCK_ITEMS, PART_RATINGS = 2048, 2_000_000
 #: Products that are in memory at once.
 _PRODUCTS = 4_000_000
+#: Sums sent to Spark at once.
+_SENT_ROWS = 100_000
 _SUMS = pa.schema([("item_id", pa.int64()), ("other_id", pa.int64()), ("shared", pa.float64())])
 
 
 def shared_products(one: pa.Table, other: pa.Table) -> pa.Table:
-    """(item_id, other_id, shared): for items of ``one`` and larger ones of ``other``, the sum of products of the same users' ratings."""
+    """(item_id, other_id, shared): for items of ``one`` and ``other``, the sum of products of the same users' ratings.
+
+    The tables have either the same items, whose pairs are then given once, or none in common.
+    """
     one, other = one.sort_by("user_id"), other.sort_by("user_id")
     if not len(one) or not len(other):
         return _SUMS.empty_table()
@@ -44,8 +55,19 @@ def shared_products(one: pa.Table, other: pa.Table) -> pa.Table:
         start = stop
     cell = np.nonzero(sums)[0]
     item, partner = items[cell // len(others)], others[cell % len(others)]
-    larger = partner > item
-    return pa.table([item[larger], partner[larger], sums[cell[larger]]], schema=_SUMS)
+    once = (partner > item) | ~np.isin(items, others)[cell // len(others)]
+    return pa.table([item[once], partner[once], sums[cell[once]]], schema=_SUMS)
+
+
+def _block_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums of one pair of blocks, whose rows are all in ``batches``."""
+    held = list(batches)
+    if held:
+        rows = pa.Table.from_batches(held)
+        ratings = rows.select(["user_id", "item_id", "rating"])
+        one = ratings.filter(pc.less_equal(rows["block"], rows["partner_block"]))
+        other = ratings.filter(pc.greater_equal(rows["block"], rows["partner_block"]))
+        yield from shared_products(one, other).to_batches(max_chunksize=_SENT_ROWS)
 
 
 def similar_items(ratings: DataFrame, n: int = 10) -> DataFrame:
@@ -54,20 +76,24 @@ def similar_items(ratings: DataFrame, n: int = 10) -> DataFrame:
     ``ratings`` (user_id, item_id, rating) has one row per pair and only ratings above 0. Similarities are rounded
     to six decimals; equal ones go to the smaller id. Items without a common user are not alike.
     """
-    squares = ratings.groupBy("item_id").agg(F.sum(F.col("rating") ** 2).alias("squares"), F.count(F.lit(1)).alias("rows"))
-    items, rows = squares.agg(F.count(F.lit(1)), F.coalesce(F.sum("rows"), F.lit(0))).first()
-    blocks, parts = max(1, -(-items // BLOCK_ITEMS)), max(1, -(-rows // PART_RATINGS))
-    dealt = ratings.select("user_id", "item_id", F.col("rating").cast("double").alias("rating"),
-                           F.pmod(F.xxhash64("user_id"), F.lit(parts)).alias("part"),
-                           F.pmod(F.xxhash64("item_id"), F.lit(blocks)).alias("block"))
-    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
-    one = dealt.withColumn("partner_block", every).groupBy("part", "block", "partner_block")
-    # New column names tell the two sides of the same table apart.
-    other = (dealt.select(*(F.col(c).alias(c) for c in ("user_id", "item_id", "rating", "part")), F.col("block").alias("partner_block"),
-                          every.alias("block")).groupBy("part", "block", "partner_block"))
-    sums = (one.cogroup(other).applyInArrow(shared_products, "item_id long, other_id long, shared double")
-            .groupBy("item_id", "other_id").agg(F.sum("shared").alias("shared")))
-    norms = squares.select("item_id", "squares")
+    spark, path = ratings.sparkSession, work_dir(ratings.sparkSession, "similar-items")
+    ratings.select("user_id", "item_id", F.col("rating").cast("double").alias("rating")).write.parquet(f"{path}/ratings")
+    known = spark.read.parquet(f"{path}/ratings")
+    # Once written, the table has a known size, by which Spark chooses how to join it.
+    known.groupBy("item_id").agg(F.sum(F.col("rating") ** 2).alias("squares"), F.count(F.lit(1)).alias("rows")).write.parquet(f"{path}/items")
+    items = spark.read.parquet(f"{path}/items")
+    blocks = max(1, -(-items.count() // BLOCK_ITEMS))
+    block = F.pmod(F.xxhash64("item_id"), F.lit(blocks)).cast("int")
+    largest = items.groupBy(block.alias("block")).agg(F.sum("rows").alias("rows")).agg(F.max("rows")).first()[0] or 0
+    parts, pairs = max(1, -(-largest // PART_RATINGS)), blocks * (blocks + 1) // 2
+    # Each rating goes once to every pair of blocks that its own one is in.
+    dealt = known.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("partner_block"))
+    low, high = F.least("block", "partner_block"), F.greatest("block", "partner_block")
+    task = F.pmod(F.xxhash64("user_id"), F.lit(parts)) * pairs + F.floor(high * (high + 1) / 2) + low
+    sums = (dealt.repartitionById(parts * pairs, task.cast("int")).mapInArrow(_block_products, "item_id long, other_id long, shared double")
+            # A task has each pair once, so there is nothing to add up before the exchange.
+            .repartition("item_id").groupBy("item_id", "other_id").agg(F.sum("shared").alias("shared")))
+    norms = items.select("item_id", "squares")
     alike = (sums.join(norms, "item_id").join(norms.toDF("other_id", "other_squares"), "other_id")
              .select("item_id", "other_id", F.round(F.col("shared") / F.sqrt(F.col("squares") * F.col("other_squares")), 6).alias("similarity")))
     ways = F.array(F.struct(F.col("item_id"), F.col("other_id").alias("similar_item_id")),

@@ -55,6 +55,20 @@ def test_similar_items_do_not_depend_on_blocks(spark, small_dir, monkeypatch):
     assert similarity.similar_items(known.limit(0)).count() == 0
 
 
+def test_similar_items_are_exchanged_three_times(spark, small_dir):
+    """Ratings to their blocks, sums to their item and the best of them to be ranked; norms are few and join in place."""
+    plan = similarity.similar_items(r.factor_input(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange" in line and "BroadcastExchange" not in line for line in plan.splitlines()) == 3
+
+
+@pytest.mark.parametrize("block_items", [1, 2048])
+def test_ratings_without_a_user_count_as_one_users(spark, monkeypatch, block_items):
+    monkeypatch.setattr(similarity, "BLOCK_ITEMS", block_items)
+    rows = spark.createDataFrame([(1, 10, 8.0), (1, 20, 6.0), (None, 10, 6.0), (None, 30, 2.0), (2, 40, 5.0)], "user_id long, item_id long, rating double")
+    got = {(x.item_id, x.rank, x.similar_item_id, x.similarity) for x in similarity.similar_items(rows).collect()}
+    assert got == {(10, 1, 20, 0.8), (20, 1, 10, 0.8), (10, 2, 30, 0.6), (30, 1, 10, 0.6)}
+
+
 def test_products_in_small_steps(monkeypatch):
     rng = np.random.default_rng(1)
     user, item = np.unique(rng.integers(0, 12, (90, 2)), axis=0).T
