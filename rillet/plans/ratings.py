ratings_upsert_merge: a batch is merged in one exchange, a single part in none

Symptom: ratings_upsert_merge shuffled about seven times the size of the ratings it reads.
Evidence: Over ten times sf0.1, it wrote and read 308 MB in four exchanges: ratings were grouped by user, title and time, and then again by user and title, once for the batch and once more to read the merged table, though a single batch has each pair once already.
Fix: Every task drops ratings that it knows a later one of; the others meet by user and title, and are ranked and added up there. The merged table is only merged again if the log has more than one part.
Effect: at 1 GB of input CPU 513 -> 556 s, shuffle 3.15 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.84 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 570 -> 738 MB; at 6 GB of input CPU 1935 -> 1986 s, shuffle 19.04 -> 7.08 GB, spill 0.00 -> 0.00 GB, read 5.50 -> 5.05 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 738 -> 839 MB; with hot keys, at 1 GB of input CPU 413 -> 468 s, shuffle 2.51 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.74 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 403 -> 570 MB.

@@ -57,15 +57,17 @@ def usable(df: DataFrame) -> DataFrame:
     return df.where(F.col("rating").isNotNull() & (F.col("rating") >= 1) & (F.col("rating") <= 10))
 
 
-def pair_state(rows: DataFrame) -> DataFrame:
+def pair_state(rows: DataFrame, ranked: bool = False) -> DataFrame:
     """Per pair: latest rated_at with the sum and count of ratings at that time.
 
     Sums and counts (not the mean) are kept so states of separately merged
-    batches combine exactly.
+    batches combine exactly. ``ranked`` finds the latest rows before they are added
+    up, which takes one exchange instead of two but sends every repeat of them.
     """
-    per_time = (rows.groupBy(*PAIR, "rated_at")
-                .agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_rows")))
-    return latest_time_state(per_time)
+    rating_rows = F.count(F.lit(1)).alias("rating_rows")
+    if ranked:
+        return newest_rows_state(rows, F.sum(timed("rating")).alias("rating_sum"), rating_rows)
+    return latest_time_state(rows.groupBy(*PAIR, "rated_at").agg(F.sum("rating").alias("rating_sum"), rating_rows))
 
 
 def latest_time_state(per_time: DataFrame) -> DataFrame:
@@ -80,6 +82,21 @@ def latest_time_state(per_time: DataFrame) -> DataFrame:
         F.max_by("rating_rows", "rated_at").alias("rating_rows"))
 
 
+def newest_rows_state(rows: DataFrame, *sums: F.Column) -> DataFrame:
+    """Per pair: its latest rated_at, and ``sums`` over its rows of that time.
+
+    Every task drops older rows before the exchange, which the ranks and the sums share.
+    """
+    newest_first = Window.partitionBy(*PAIR).orderBy(F.desc_nulls_last("rated_at"))
+    return (rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
+            .groupBy(*PAIR, "rated_at").agg(*sums))
+
+
+def timed(column: str) -> F.Column:
+    """``column``, or null without a ``rated_at``: a pair that was never rated at a known time has no current rating."""
+    return F.when(F.col("rated_at").isNotNull(), F.col(column))
+
+
 def pair_ratings(raw: DataFrame) -> DataFrame:
     """(user_id, item_id, rating, rated_at): the current rating of each pair."""
     return (pair_state(usable(raw))
@@ -382,10 +399,8 @@ def merge_states(states: DataFrame) -> DataFrame:
     Associative and commutative, so batches and snapshots merge in any order
     and grouping.
     """
-    per_time = (states.groupBy(*PAIR, "rated_at")
-                .agg(F.sum("rating_sum").alias("rating_sum"),
-                     F.sum("rating_rows").cast("bigint").alias("rating_rows")))
-    return latest_time_state(per_time).select(*STATE_SCHEMA.fieldNames())
+    return newest_rows_state(states, F.sum(timed("rating_sum")).alias("rating_sum"),
+                             F.sum("rating_rows").cast("bigint").alias("rating_rows")).select(*STATE_SCHEMA.fieldNames())
 
 
 def state_ratings(states: DataFrame) -> DataFrame:
@@ -394,8 +409,9 @@ def state_ratings(states: DataFrame) -> DataFrame:
 
 
 def merged_pairs(log: MergeLog) -> DataFrame:
-    """The current-ratings table over the newest snapshot and later batches."""
-    return state_ratings(merge_states(log.read(STATE_SCHEMA)))
+    """The current-ratings table over the newest snapshot and later batches; a single part has each pair once."""
+    states = log.read(STATE_SCHEMA)
+    return state_ratings(merge_states(states) if log.part_count() > 1 else states)
 
 
 def compact_ratings(log: MergeLog) -> str:
@@ -414,7 +430,7 @@ def merge_rating_files(spark: SparkSession, source_dir: str, log_root: str, chec
                                 max_files_per_trigger=files_per_batch))
     log = MergeLog(spark, log_root)
     run_available(stream, checkpoint_dir,
-                  lambda batch, batch_id: log.append(batch_id, pair_state(batch).select(*STATE_SCHEMA.fieldNames())))
+                  lambda batch, batch_id: log.append(batch_id, pair_state(batch, ranked=True).select(*STATE_SCHEMA.fieldNames())))
     log.maybe_compact(STATE_SCHEMA, merge_states)
     return log
 

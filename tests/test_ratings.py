@@ -118,6 +118,28 @@ def test_user_activity_adds_up_after_pairs_have_met(spark, small_dir):
 T1, T2 = datetime(2026, 1, 1), datetime(2026, 2, 1)
 
 
+def exchanges(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_batches_are_merged_in_one_exchange(spark, small_dir, scratch):
+    assert exchanges(r.pair_state(r.ratings(spark, small_dir), ranked=True)) == 1
+    assert exchanges(r.merge_states(spark.createDataFrame([], r.STATE_SCHEMA).union(spark.createDataFrame([(1, 1, T1, 5.0, 1)], r.STATE_SCHEMA)))) == 1
+    log = r.merge_rating_files(spark, small_dir, f"{scratch}/log", f"{scratch}/checkpoint", glob="ratings.parquet")
+    assert exchanges(r.merged_pairs(log)) == 0
+
+
+def test_pairs_with_repeated_rows_and_without_a_time(spark):
+    rows = [(1, 1, 5.0, T2), (1, 1, 5.0, T2), (1, 1, 8.0, T2), (1, 1, 9.0, T1), (1, 1, 9.0, None), (2, 1, 4.0, None), (2, 1, 6.0, None),
+            (None, 1, 3.0, T1), (None, 1, 7.0, T2), (3, None, 2.0, T1), (3, 1, None, T2), (3, 1, 11.0, T2)]
+    table = spark.createDataFrame(rows, r.RATINGS_SCHEMA)
+    want = {(1, 1, 6.0, T2), (2, 1, None, None), (None, 1, 7.0, T2), (3, None, 2.0, T1)}
+    assert {tuple(x) for x in r.pair_ratings(table).collect()} == want
+    # The same in batches, which are merged after each was reduced on its own.
+    halves = [r.pair_state(r.usable(table.where(F.pmod(F.xxhash64("rating", "rated_at"), F.lit(2)) == k)), ranked=True).select(*r.STATE_SCHEMA.fieldNames()) for k in range(2)]
+    assert {tuple(x) for x in r.state_ratings(r.merge_states(halves[0].union(halves[1]))).collect()} == want
+
+
 def test_merge_laws(spark, scratch):
     src = os.path.join(scratch, "in")
     batches = [[(1, 10, 5.0, T2), (1, 10, 7.0, T2)], [(1, 10, 9.0, T1), (2, 10, 11.0, T1)],
