@@ -96,6 +96,15 @@ def test_index_finds_every_pair_within_the_differences():
     assert not (keys[0][1:] == keys[1][:-1]).any()
 
 
+def test_shared_entries_are_found_in_one_exchange(spark):
+    rows = [(1, 10), (1, 11), (1, 12), (2, 10), (3, 11), (3, 11), (4, 12), (4, 10)]
+    found = signature_join.shared_entries(spark.createDataFrame(rows, "entry long, set_a long"))
+    assert sorted(map(tuple, found.collect())) == [(1, 10), (1, 11), (1, 12), (4, 10), (4, 12)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # Sums of entries in every task would be held in memory, or spilled, without making the exchange smaller.
+    assert "Aggregate" not in plan and "Join" not in plan
+
+
 @pytest.mark.parametrize("groups", [near_duplicate_groups, signature_join.signature_groups])
 def test_groups_of_rows_without_an_id(spark, groups):
     text = " ".join(f"w{i}" for i in range(90))
